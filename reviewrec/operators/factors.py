@@ -90,7 +90,7 @@ def predict(
     scored = split_join(scored, itf, item_col, how, hot_keys(rows, item_col))
     score = dot(F.col("_uf"), F.col("_if")).cast("float")
     pred = F.when(F.col("_uf").isNull() | F.col("_if").isNull(), F.lit(float("nan")).cast("float")).otherwise(score)
-    return scored.withColumn(out_col, pred).drop("_uf", "_if")
+    return scored.withColumn(out_col, pred).select(*rows.columns, out_col)
 
 
 def rmse(predictions: DataFrame, label_col: str = RATING, prediction_col: str = "prediction") -> DataFrame:
@@ -112,26 +112,29 @@ def top_k(
 ) -> DataFrame:
     """The k best items per user as rows (user_idx, rank, item_idx, score).
 
-    Users without factors give no row; repeated users collapse.  MLlib breaks
-    score ties arbitrarily, so a few extra candidates are fetched and the
-    order is fixed as score descending, then the smaller item index.
+    Users without factors give no row; repeated users collapse.  MLlib
+    scores candidates in single precision and breaks ties arbitrarily, so a
+    few extra candidates are fetched, rescored exactly (double-precision dot
+    product, rounded to float once) and ordered by score descending, then
+    the smaller item index.
     """
     extra = k if pad is None else pad
     subset = users.select(F.col(user_col).cast("int").alias(model.getUserCol())).distinct()
     recs = model.recommendForUserSubset(subset, k + extra)
-    exploded = recs.select(
+    candidates = recs.select(
         F.col(model.getUserCol()).cast("bigint").alias("user_idx"),
         F.explode("recommendations").alias("_r"),
-    ).select(
-        "user_idx",
-        F.col(f"_r.{model.getItemCol()}").cast("bigint").alias("item_idx"),
-        F.col("_r.rating").alias("score"),
-    )
-    w = Window.partitionBy("user_idx").orderBy(F.col("score").desc(), F.col("item_idx").asc())
+    ).select("user_idx", F.col(f"_r.{model.getItemCol()}").cast("bigint").alias("item_idx"))
+    uf = model.userFactors.select(F.col("id").cast("bigint").alias("user_idx"), F.col("features").alias("_uf"))
+    itf = model.itemFactors.select(F.col("id").cast("bigint").alias("item_idx"), F.col("features").alias("_if"))
+    scored = candidates.join(uf, "user_idx")
+    scored = split_join(scored, itf, "item_idx", "inner", hot_keys(candidates, "item_idx"))
+    scored = scored.select("user_idx", "item_idx", dot(F.col("_uf"), F.col("_if")).alias("_exact"))
+    w = Window.partitionBy("user_idx").orderBy(F.col("_exact").desc(), F.col("item_idx").asc())
     return (
-        exploded.withColumn("rank", F.row_number().over(w))
+        scored.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
-        .select("user_idx", F.col("rank").cast("int").alias("rank"), "item_idx", "score")
+        .select("user_idx", F.col("rank").cast("int").alias("rank"), "item_idx", F.col("_exact").cast("float").alias("score"))
     )
 
 

@@ -128,3 +128,69 @@ def decode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = tables.read(spark, tables_dir, "features")
     items = tables.read(spark, tables_dir, "item_factors").select(F.col("id").alias("item_idx"))
     return lookup.decode_items(items, features)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# jobs above return; the tests compare the jobs with it.
+FIT_USER_DICTIONARY_SQL = """
+SELECT reviewerID AS user_id, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, reviewerID) - 1 AS INTEGER) AS user_idx
+FROM reviews
+WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL
+GROUP BY reviewerID
+"""
+
+FIT_ITEM_DICTIONARY_SQL = """
+SELECT asin AS item_id, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, asin) - 1 AS INTEGER) AS item_idx
+FROM reviews
+WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL
+GROUP BY asin
+"""
+
+ENCODE_IDS_SQL = f"""
+WITH r AS (SELECT asin, reviewerID, overall FROM reviews
+           WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL),
+     u AS ({FIT_USER_DICTIONARY_SQL}),
+     i AS ({FIT_ITEM_DICTIONARY_SQL})
+SELECT r.asin, r.reviewerID, r.overall, i.item_idx AS asin_index, u.user_idx AS reviewerID_index
+FROM r JOIN i ON r.asin = i.item_id JOIN u ON r.reviewerID = u.user_id
+"""
+
+RESOLVE_USERS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT json_extract_string(trim(value, ' ' || chr(9) || chr(10) || chr(13)), '$') AS user_id
+  FROM request_log
+  WHERE json_valid(trim(value, ' ' || chr(9) || chr(10) || chr(13)))
+    AND json_type(trim(value, ' ' || chr(9) || chr(10) || chr(13))) = 'VARCHAR'
+)
+SELECT ids.user_id, (SELECT min(reviewerID_index) FROM features f WHERE f.reviewerID = ids.user_id) AS user_idx
+FROM ids
+"""
+
+FEATURES_FOR_ITEMS_SQL = """
+SELECT asin_index, asin FROM features WHERE asin_index IN (SELECT id FROM item_factors)
+"""
+
+DECODE_ITEMS_SQL = """
+SELECT i.id AS item_idx, min(f.asin) AS item_id
+FROM item_factors i JOIN features f ON f.asin_index = i.id
+GROUP BY i.id
+"""
+
+CHECK_FEATURE_DICTIONARY_SQL = """
+WITH ip AS (SELECT DISTINCT asin, asin_index FROM features),
+     up AS (SELECT DISTINCT reviewerID, reviewerID_index FROM features)
+SELECT 'item' AS kind, 'id_with_many_indices' AS problem, asin AS value, count(*) AS variants
+FROM ip GROUP BY asin HAVING count(*) > 1
+UNION ALL
+SELECT 'item', 'index_with_many_ids', CAST(asin_index AS VARCHAR), count(*) FROM ip GROUP BY asin_index HAVING count(*) > 1
+UNION ALL
+SELECT 'user', 'id_with_many_indices', reviewerID, count(*) FROM up GROUP BY reviewerID HAVING count(*) > 1
+UNION ALL
+SELECT 'user', 'index_with_many_ids', CAST(reviewerID_index AS VARCHAR), count(*) FROM up GROUP BY reviewerID_index HAVING count(*) > 1
+"""
+
+WRITE_FEATURE_STORE_SQL = """
+SELECT asin, reviewerID, overall, asin_index, reviewerID_index FROM features
+"""

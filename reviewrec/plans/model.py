@@ -10,7 +10,6 @@ from .. import tables
 from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import factors, sampling, stats
-from ..operators.dictionary import dictionary_from_store
 from ..schema import FEATURE_COLUMNS
 from ..sources import models
 from ..tables import ROW_ID
@@ -27,9 +26,13 @@ def _factors(spark: SparkSession, tables_dir: str):
 
 
 def store_dictionaries(features: DataFrame):
-    """(reviewerID, reviewerID_index) and (asin, asin_index) pairs of a feature store."""
-    users = dictionary_from_store(features, "reviewerID", "reviewerID_index")
-    items = dictionary_from_store(features, "asin", "asin_index")
+    """The distinct (reviewerID, reviewerID_index) and (asin, asin_index) pairs of a feature store.
+
+    A consistent store has one pair per id and per index; all pairs are kept
+    so that a saved bundle decodes exactly as its feature store does.
+    """
+    users = features.select("reviewerID", "reviewerID_index").distinct()
+    items = features.select("asin", "asin_index").distinct()
     return users, items
 
 
@@ -108,12 +111,12 @@ def save_model(spark: SparkSession, tables_dir: str, path: str | None = None) ->
 def decoded_factors(bundle: models.ModelBundle) -> DataFrame:
     """(side, idx, id_text, features) for every factor row of a bundle."""
     users = bundle.user_factors.select(F.lit("user").alias("side"), F.col("id").cast("bigint").alias("idx"), "features").join(
-        bundle.user_dictionary.select(F.col("reviewerID_index").cast("bigint").alias("idx"), F.col("reviewerID").alias("id_text")),
+        bundle.user_dictionary.groupBy(F.col("reviewerID_index").cast("bigint").alias("idx")).agg(F.min("reviewerID").alias("id_text")),
         "idx",
         "left",
     )
     items = bundle.item_factors.select(F.lit("item").alias("side"), F.col("id").cast("bigint").alias("idx"), "features").join(
-        bundle.item_dictionary.select(F.col("asin_index").cast("bigint").alias("idx"), F.col("asin").alias("id_text")),
+        bundle.item_dictionary.groupBy(F.col("asin_index").cast("bigint").alias("idx")).agg(F.min("asin").alias("id_text")),
         "idx",
         "left",
     )
@@ -184,3 +187,80 @@ def retrain_from_store(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
     out = evaluate_split(spark, stored, f"{location}/model", users, items, seed)
     feature_rows = stored.select(F.count("*")).scalar()
     return out.select(feature_rows.alias("feature_rows"), *out.columns)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# jobs above return; the tests compare the jobs with it.
+_DOT = "list_sum(list_transform(list_zip(u.features, i.features), lambda p: CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE)))"
+
+PREDICT_RATINGS_SQL = f"""
+SELECT f.asin, f.reviewerID, f.overall, f.asin_index, f.reviewerID_index,
+       CASE WHEN u.id IS NULL OR i.id IS NULL THEN CAST('NaN' AS FLOAT) ELSE CAST({_DOT} AS FLOAT) END AS prediction
+FROM features f
+LEFT JOIN user_factors u ON u.id = f.reviewerID_index
+LEFT JOIN item_factors i ON i.id = f.asin_index
+"""
+
+PREDICT_DROP_COLD_SQL = f"""
+SELECT f.asin, f.reviewerID, f.overall, f.asin_index, f.reviewerID_index, CAST({_DOT} AS FLOAT) AS prediction
+FROM features f
+JOIN user_factors u ON u.id = f.reviewerID_index
+JOIN item_factors i ON i.id = f.asin_index
+"""
+
+LOAD_MODEL_SQL = f"""
+SELECT f.reviewerID_index, f.asin_index, CAST({_DOT} AS FLOAT) AS prediction
+FROM features f
+JOIN user_factors u ON u.id = f.reviewerID_index
+JOIN item_factors i ON i.id = f.asin_index
+"""
+
+RMSE_SAVED_MODEL_SQL = f"""
+WITH p AS ({PREDICT_DROP_COLD_SQL})
+SELECT count(*) AS scored_rows,
+       (SELECT count(*) FROM features) - count(*) AS dropped_rows,
+       sqrt(avg(power(overall - CAST(prediction AS DOUBLE), 2))) AS rmse
+FROM p
+"""
+
+COLD_START_REPORT_SQL = """
+WITH t AS (
+  SELECT f.reviewerID_index AS u, f.asin_index AS i,
+         f.reviewerID_index NOT IN (SELECT id FROM user_factors) AS cu,
+         f.asin_index NOT IN (SELECT id FROM item_factors) AS ci
+  FROM features f)
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE cu) AS cold_user_rows,
+       count(*) FILTER (WHERE ci) AS cold_item_rows,
+       count(*) FILTER (WHERE cu OR ci) AS cold_rows,
+       count(DISTINCT u) FILTER (WHERE cu) AS cold_users,
+       count(DISTINCT i) FILTER (WHERE ci) AS cold_items,
+       (SELECT count(*) FROM user_factors WHERE id IN (SELECT reviewerID_index FROM features)) AS trained_users,
+       (SELECT count(*) FROM item_factors WHERE id IN (SELECT asin_index FROM features)) AS trained_items
+FROM t
+"""
+
+TOP_ITEMS_SQL = f"""
+WITH s AS (
+  SELECT u.id AS user_idx, i.id AS item_idx, CAST({_DOT} AS FLOAT) AS score,
+         row_number() OVER (PARTITION BY u.id ORDER BY {_DOT} DESC, i.id) AS rank
+  FROM user_factors u, item_factors i
+  WHERE u.id IN (SELECT reviewerID_index FROM features))
+SELECT user_idx, CAST(rank AS INTEGER) AS rank, item_idx, score FROM s WHERE rank <= 3
+"""
+
+TOP_ITEMS_ALL_USERS_SQL = f"""
+WITH s AS (
+  SELECT u.id AS user_idx, i.id AS item_idx, CAST({_DOT} AS FLOAT) AS score,
+         row_number() OVER (PARTITION BY u.id ORDER BY {_DOT} DESC, i.id) AS rank
+  FROM user_factors u, item_factors i)
+SELECT user_idx, CAST(rank AS INTEGER) AS rank, item_idx, score FROM s WHERE rank <= 10
+"""
+
+SAVE_MODEL_SQL = """
+SELECT 'user' AS side, u.id AS idx, (SELECT min(reviewerID) FROM features f WHERE f.reviewerID_index = u.id) AS id_text, u.features
+FROM user_factors u
+UNION ALL
+SELECT 'item', i.id, (SELECT min(asin) FROM features f WHERE f.asin_index = i.id), i.features
+FROM item_factors i
+"""

@@ -96,3 +96,27 @@ def spread_rows(spark: SparkSession, tables_dir: str, partitions: int = 100) ->
     """Feature rows spread round-robin over ``partitions`` and persisted."""
     df = tables.read(spark, tables_dir, "features").select(*FEATURE_COLUMNS)
     return sampling.spread_rows(df, partitions, StorageLevel.MEMORY_AND_DISK)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# jobs above return; the tests compare the jobs with it.
+SPLIT_BY_CLASS_SQL = """
+SELECT CASE WHEN overall = 5.0 THEN 'majority' ELSE 'minority' END AS side, asin, reviewerID, overall
+FROM reviews WHERE overall IS NOT NULL
+"""
+
+COMBINE_CLASSES_SQL = "SELECT asin, reviewerID, overall FROM reviews WHERE overall IS NOT NULL"
+
+IMBALANCE_RATIO_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE overall = 5.0) AS majority_rows,
+                  count(*) FILTER (WHERE overall IS NOT NULL AND (overall <> 5.0 OR isnan(overall))) AS minority_rows
+           FROM reviews)
+SELECT majority_rows, minority_rows,
+       CASE WHEN minority_rows = 0 THEN 1 ELSE majority_rows // minority_rows + 1 END AS ratio
+FROM c
+"""
+
+RATING_DISTRIBUTION_SQL = """
+SELECT overall, count(*) AS count, count(*) / (SELECT count(*) FROM reviews) AS share
+FROM reviews GROUP BY overall
+"""

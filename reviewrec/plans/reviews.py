@@ -134,3 +134,39 @@ def ingest_and_sample(
     store = Store(new_location(spark, "review_store"))
     ingest_lines(spark, review_lines(spark, tables_dir), store)
     return sample_store(spark, store, new_location(spark, "sample"), n, seed)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# jobs above return; the tests compare the jobs with it.
+_REVIEW_FIELDS = "asin, reviewerID, reviewerName, reviewText, summary, overall, unixReviewTime, verified, vote, image, style"
+
+REVIEW_COLUMNS_SQL = f"SELECT {_REVIEW_FIELDS} FROM reviews"
+
+WRITE_REVIEW_STORE_SQL = REVIEW_COLUMNS_SQL
+
+READ_REVIEWS_WITH_ITEM_SQL = f"SELECT {_REVIEW_FIELDS} FROM reviews WHERE asin IS NOT NULL"
+
+REQUIRE_FIELDS_SQL = """
+SELECT asin, reviewerID, overall FROM reviews
+WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL
+"""
+
+TO_RATINGS_SQL = "SELECT asin, reviewerID, overall FROM reviews"
+
+WRITE_SAMPLE_SQL = TO_RATINGS_SQL
+
+READ_SAMPLE_SQL = TO_RATINGS_SQL
+
+CAST_FEATURES_SQL = """
+SELECT asin, reviewerID,
+       CASE WHEN isnan(overall) OR overall >= 2147483648 OR overall <= -2147483649 THEN NULL
+            ELSE CAST(trunc(overall) AS INTEGER) END AS overall
+FROM reviews
+"""
+
+RENAME_STYLE_FIELDS_SQL = """
+SELECT asin, reviewerID, reviewerName, reviewText, summary, overall, unixReviewTime, verified, vote, image,
+       CASE WHEN style IS NULL THEN NULL ELSE map_from_entries(list_transform(map_entries(style),
+            lambda e: {'key': CASE WHEN e.key = 'style name' THEN 'style_name' ELSE e.key END, 'value': e.value})) END AS _style
+FROM reviews
+"""

@@ -125,3 +125,56 @@ def show_recommendations(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     """Per user, the first usable response laid out as ranked slots with match percentages."""
     first = responses.first_usable(decoded_responses(spark, tables_dir))
     return responses.show_slots(first, k)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# jobs above return; the tests compare the jobs with it.
+_TRIMMED = "trim(value, ' ' || chr(9) || chr(10) || chr(13))"
+_REQUEST_USER = f"CASE WHEN json_valid({_TRIMMED}) AND json_type({_TRIMMED}) = 'VARCHAR' THEN json_extract_string({_TRIMMED}, '$') END"
+_DOT = "list_sum(list_transform(list_zip(uf.features, itf.features), lambda p: CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE)))"
+_PCT = "CASE WHEN {s} IS NULL OR isnan({s}) THEN NULL ELSE least(abs(round_even(CAST({s} AS DOUBLE) * 10, 1)), 100.0) END"
+
+DECODE_REQUESTS_SQL = f"SELECT topic_partition, msg_offset, ts, {_REQUEST_USER} AS user_id FROM request_log"
+
+RECOMMEND_USERS_SQL = f"""
+WITH users AS (SELECT DISTINCT reviewerID AS user_id FROM reviews WHERE reviewerID IS NOT NULL),
+     dict AS (SELECT reviewerID, min(reviewerID_index) AS idx FROM features GROUP BY reviewerID),
+     names AS (SELECT asin_index, min(asin) AS item_id FROM features GROUP BY asin_index),
+     cls AS (
+       SELECT users.user_id, dict.idx,
+              CASE WHEN dict.idx IS NULL THEN 'unknown_user'
+                   WHEN dict.idx NOT IN (SELECT id FROM user_factors) THEN 'cold_user' ELSE 'ok' END AS status
+       FROM users LEFT JOIN dict ON dict.reviewerID = users.user_id),
+     scored AS (
+       SELECT cls.user_id, names.item_id, CAST({_DOT} AS FLOAT) AS score,
+              row_number() OVER (PARTITION BY cls.user_id ORDER BY {_DOT} DESC, itf.id) AS rank
+       FROM cls JOIN user_factors uf ON uf.id = cls.idx
+       CROSS JOIN item_factors itf JOIN names ON names.asin_index = itf.id
+       WHERE cls.status = 'ok')
+SELECT user_id, 'ok' AS status, CAST(rank AS INTEGER) AS rank, item_id, score, {_PCT.format(s="score")} AS match_pct
+FROM scored WHERE rank <= 3
+UNION ALL
+SELECT user_id, status, NULL, NULL, NULL, NULL FROM cls WHERE status <> 'ok'
+"""
+
+REQUEST_STATUS_COUNTS_SQL = f"""
+WITH req AS (SELECT DISTINCT topic_partition, msg_offset, {_REQUEST_USER} AS user_id FROM request_log),
+     dict AS (SELECT reviewerID, min(reviewerID_index) AS idx FROM features GROUP BY reviewerID),
+     s AS (SELECT req.user_id,
+                  CASE WHEN req.user_id IS NULL THEN 'invalid'
+                       WHEN dict.idx IS NULL THEN 'unknown_user'
+                       WHEN dict.idx NOT IN (SELECT id FROM user_factors) THEN 'cold_user' ELSE 'ok' END AS status
+           FROM req LEFT JOIN dict ON dict.reviewerID = req.user_id)
+SELECT status, count(*) AS requests, count(DISTINCT user_id) AS users FROM s GROUP BY status
+"""
+
+MATCH_PERCENT_SQL = f"""
+WITH r AS (SELECT topic_partition, msg_offset, CAST(value AS JSON) AS j FROM response_log
+           WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.scores') = 'ARRAY'),
+     e AS (SELECT topic_partition, msg_offset, unnest(range(CAST(json_array_length(j, '$.scores') AS BIGINT))) AS p, j FROM r),
+     v AS (SELECT topic_partition, msg_offset, CAST(p + 1 AS INTEGER) AS position,
+                  CASE WHEN json_type(j, '$.scores[' || p || ']') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                       THEN CAST(json_extract(j, '$.scores[' || p || ']') AS DOUBLE) END AS score
+           FROM e)
+SELECT topic_partition, msg_offset, position, score, {_PCT.format(s="score")} AS match_pct FROM v
+"""
