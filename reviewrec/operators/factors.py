@@ -109,32 +109,44 @@ def top_k(
     k: int,
     user_col: str = USER,
     pad: int | None = None,
+    items: DataFrame | None = None,
 ) -> DataFrame:
-    """The k best items per user as rows (user_idx, rank, item_idx, score).
+    """The k best items per user as rows (user_idx, rank, item_idx, score, ...).
 
     Users without factors give no row; repeated users collapse.  MLlib
     scores candidates in single precision and breaks ties arbitrarily, so a
     few extra candidates are fetched, rescored exactly (double-precision dot
     product, rounded to float once) and ordered by score descending, then
-    the smaller item index.
+    the smaller item index.  ``items`` (id, features, extra columns) may
+    replace the model's item factors in the rescoring join, so extra item
+    columns (such as the product id) come along without another join.  The
+    candidates are checkpointed: they are the expensive part, and popular
+    items among them are found before the join so they are joined map-side.
     """
     extra = k if pad is None else pad
     subset = users.select(F.col(user_col).cast("int").alias(model.getUserCol())).distinct()
+    ensure_checkpointing(users.sparkSession)
     recs = model.recommendForUserSubset(subset, k + extra)
-    candidates = recs.select(
-        F.col(model.getUserCol()).cast("bigint").alias("user_idx"),
-        F.explode("recommendations").alias("_r"),
-    ).select("user_idx", F.col(f"_r.{model.getItemCol()}").cast("bigint").alias("item_idx"))
+    candidates = (
+        recs.select(
+            F.col(model.getUserCol()).cast("bigint").alias("user_idx"),
+            F.explode("recommendations").alias("_r"),
+        )
+        .select("user_idx", F.col(f"_r.{model.getItemCol()}").cast("bigint").alias("item_idx"))
+        .checkpoint(eager=True)
+    )
+    item_table = model.itemFactors if items is None else items
     uf = model.userFactors.select(F.col("id").cast("bigint").alias("user_idx"), F.col("features").alias("_uf"))
-    itf = model.itemFactors.select(F.col("id").cast("bigint").alias("item_idx"), F.col("features").alias("_if"))
+    itf = item_table.withColumn("id", F.col("id").cast("bigint")).withColumnsRenamed({"id": "item_idx", "features": "_if"})
     scored = candidates.join(uf, "user_idx")
     scored = split_join(scored, itf, "item_idx", "inner", hot_keys(candidates, "item_idx"))
-    scored = scored.select("user_idx", "item_idx", dot(F.col("_uf"), F.col("_if")).alias("_exact"))
+    extras = [c for c in itf.columns if c not in ("item_idx", "_if")]
+    scored = scored.select("user_idx", "item_idx", *extras, dot(F.col("_uf"), F.col("_if")).alias("_exact"))
     w = Window.partitionBy("user_idx").orderBy(F.col("_exact").desc(), F.col("item_idx").asc())
     return (
         scored.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
-        .select("user_idx", F.col("rank").cast("int").alias("rank"), "item_idx", F.col("_exact").cast("float").alias("score"))
+        .select("user_idx", F.col("rank").cast("int").alias("rank"), "item_idx", F.col("_exact").cast("float").alias("score"), *extras)
     )
 
 

@@ -20,7 +20,6 @@ from ..functions.scores import match_percent
 from ..sources.models import from_factors
 from .dictionary import dictionary_from_store, index_to_id
 from .factors import top_k
-from .joins import hot_keys, split_join
 
 OK, UNKNOWN, COLD = "ok", "unknown_user", "cold_user"
 RESULT_COLUMNS = ("user_id", "status", "rank", "item_id", "score", "match_pct")
@@ -75,10 +74,12 @@ class Recommender:
         self.names = index_to_id(features, "asin", "asin_index").select(
             F.col("asin_index").cast("bigint").alias("item_idx"), F.col("asin").alias("item_id")
         )
+        candidates = candidate_items(item_factors, features)
+        self.items = candidates.join(self.names.withColumnRenamed("item_idx", "id"), "id")
         if persist:
             self.users = self.users.persist()
-            self.names = self.names.persist()
-        self.model = model or from_factors(spark, user_factors, candidate_items(item_factors, features))
+            self.items = self.items.persist()
+        self.model = model or from_factors(spark, user_factors, candidates)
 
     def classify(self, ids: DataFrame, user_col: str = "user_id") -> DataFrame:
         resolved = ids.join(self.users.withColumnRenamed("user_id", user_col), user_col, "left")
@@ -99,9 +100,9 @@ class Recommender:
         ids = users.select(user_col).filter(F.col(user_col).isNotNull()).distinct()
         classified = self.classify(ids, user_col)
         ok_users = classified.filter(F.col("status") == OK).select(user_col, "user_idx")
-        ranked = top_k(self.model, ok_users.select(F.col("user_idx").alias(self.model.getUserCol())), self.k)
-        decoded = split_join(ranked, self.names, "item_idx", "inner", hot_keys(ranked, "item_idx"))
-        answered = ok_users.join(decoded, "user_idx", "inner").select(
+        model_users = ok_users.select(F.col("user_idx").alias(self.model.getUserCol()))
+        ranked = top_k(self.model, model_users, self.k, user_col=self.model.getUserCol(), items=self.items)
+        answered = ok_users.join(ranked, "user_idx", "inner").select(
             user_col,
             F.lit(OK).alias("status"),
             "rank",

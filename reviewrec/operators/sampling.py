@@ -111,6 +111,8 @@ def stratum_quotas(df: DataFrame, by: str, n: int, seed: int = DEFAULT_SEED) ->
         "base", ((scaled - F.col("_rem")) / whole).cast("bigint")
     )
     leftover = take - (with_base.agg(F.sum("base")).first()[0] or 0)
+    if leftover == 0:
+        return with_base.select(by, "rows", "base", F.col("base").alias("quota"))
     ranked = index_in_order(
         with_base.withColumn("_tie", F.xxhash64(F.lit(f"quota:{seed}"), F.col(by))),
         [F.col("_rem").desc(), F.col("_tie").asc(), F.col(by).asc()],
@@ -190,6 +192,8 @@ def sample_by_quota(
 def stratified_sample(df: DataFrame, by: str, n: int, id_col: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, rows) rows with per-stratum largest-remainder quotas."""
     eligible = df.filter(F.col(by).isNotNull())
+    if n >= eligible.count():
+        return eligible
     quotas = stratum_quotas(eligible, by, n, seed)
     return sample_by_quota(eligible, by, quotas, id_col, seed)
 
