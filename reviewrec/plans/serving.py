@@ -115,6 +115,11 @@ def response_slots(spark: SparkSession, tables_dir: str, k: int = 3, reverse: bo
     return responses.slots(decoded, k, reverse).select("topic_partition", "msg_offset", "slot", "item_id", "score")
 
 
+def response_slots_reversed(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The results page's own layout: the last k positions of each response, last first."""
+    return response_slots(spark, tables_dir, k, reverse=True)
+
+
 def first_usable_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, the first response whose score and product lists are both non-empty."""
     first = responses.first_usable(decoded_responses(spark, tables_dir))
