@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import hot_keys_from_counts, hot_threshold, split_join
+from .joins import hot_keys_from_counts, split_join
 from .ranking import index_in_order
 
 
@@ -44,10 +44,7 @@ def encode(
     table = dictionary.select(F.col(id_name).alias(col), F.col(idx_name).alias(out_col))
     hot = None
     if rows_name and rows_name in dictionary.columns:
-        total = dictionary.agg(F.sum(rows_name)).first()[0] or 0
-        hot = hot_keys_from_counts(
-            dictionary.withColumnRenamed(id_name, col), col, rows_name, hot_threshold(total)
-        )
+        hot = hot_keys_from_counts(dictionary.withColumnRenamed(id_name, col), col, rows_name)
     out = split_join(df, table, col, "left", hot)
     if on_unknown == "error":
         out = out.withColumn(

@@ -86,8 +86,10 @@ def predict(
     how = "left" if cold_start == "nan" else "inner"
     uf = user_factors.select(F.col("id").cast(rows.schema[user_col].dataType).alias(user_col), F.col("features").alias("_uf"))
     itf = item_factors.select(F.col("id").cast(rows.schema[item_col].dataType).alias(item_col), F.col("features").alias("_if"))
-    scored = split_join(rows, uf, user_col, how, hot_keys(rows, user_col))
-    scored = split_join(scored, itf, item_col, how, hot_keys(rows, item_col))
+    # Products are the heavily skewed key: split them first (each branch scans
+    # ``rows`` once), then join users, whose skew AQE's skew-join handling splits.
+    scored = split_join(rows, itf, item_col, how, hot_keys(rows, item_col))
+    scored = scored.join(uf, user_col, how)
     score = dot(F.col("_uf"), F.col("_if")).cast("float")
     pred = F.when(F.col("_uf").isNull() | F.col("_if").isNull(), F.lit(float("nan")).cast("float")).otherwise(score)
     return scored.withColumn(out_col, pred).select(*rows.columns, out_col)
@@ -138,8 +140,8 @@ def top_k(
     item_table = model.itemFactors if items is None else items
     uf = model.userFactors.select(F.col("id").cast("bigint").alias("user_idx"), F.col("features").alias("_uf"))
     itf = item_table.withColumn("id", F.col("id").cast("bigint")).withColumnsRenamed({"id": "item_idx", "features": "_if"})
-    scored = candidates.join(uf, "user_idx")
-    scored = split_join(scored, itf, "item_idx", "inner", hot_keys(candidates, "item_idx"))
+    scored = split_join(candidates, itf, "item_idx", "inner", hot_keys(candidates, "item_idx"))
+    scored = scored.join(uf, "user_idx")
     extras = [c for c in itf.columns if c not in ("item_idx", "_if")]
     scored = scored.select("user_idx", "item_idx", *extras, dot(F.col("_uf"), F.col("_if")).alias("_exact"))
     w = Window.partitionBy("user_idx").orderBy(F.col("_exact").desc(), F.col("item_idx").asc())

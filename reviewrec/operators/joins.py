@@ -2,41 +2,45 @@
 
 One product can hold a third of all reviews.  A plain shuffle join sends all
 of that product's rows to one task.  ``split_join`` instead takes the keys
-known to be hot, joins their rows map-side against a broadcast copy of just
+that are hot, joins their rows map-side against a broadcast copy of just
 those keys' partner rows, and shuffles only the remaining rows, where no key
-is hot.  The broadcast side is bounded: a key is hot only if it holds at
-least ``total / max_keys`` rows, so at most ``max_keys`` keys qualify.
+is hot.
+
+Hot keys are found lazily, inside the same plan: a map-side-combined count
+per key, keeping keys with at least ``MIN_HOT_ROWS`` rows, and at most the
+``MAX_HOT_KEYS`` largest of them.  The broadcast side is therefore bounded by
+construction (``MAX_HOT_KEYS`` keys and their partner rows), whatever the
+data.  Any remaining heavy key (below the cut) holds fewer rows than each of
+the ``MAX_HOT_KEYS`` hot ones, so at most a 1/MAX_HOT_KEYS share.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this many rows (and at least
-# 1/MAX_HOT_KEYS of all rows): below that one task handles it comfortably.
+# A key is hot when it holds at least this many rows: below that one task
+# handles it comfortably.
 MIN_HOT_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_threshold(total_rows: int, min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> int:
-    return max(int(min_rows), math.ceil(total_rows / max_keys), 1)
-
-
-def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str, threshold: int) -> DataFrame:
-    """Keys whose count reaches ``threshold`` (at most total/threshold keys)."""
-    return counts.filter(F.col(count_col) >= F.lit(threshold)).select(key)
+def hot_keys_from_counts(
+    counts: DataFrame, key: str, count_col: str, min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS
+) -> DataFrame:
+    """The (at most ``max_keys``) largest keys holding at least ``min_rows`` rows."""
+    return (
+        counts.filter(F.col(count_col) >= F.lit(int(min_rows)))
+        .orderBy(F.col(count_col).desc(), F.col(key).asc())
+        .limit(int(max_keys))
+        .select(key)
+    )
 
 
-def hot_keys(
-    df: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS
-) -> DataFrame:
-    """Hot keys of ``df`` by a partial (map-side combined) count."""
-    counts = df.groupBy(key).agg(F.count("*").alias("_key_rows"))
-    total = counts.agg(F.sum("_key_rows")).first()[0] or 0
-    return hot_keys_from_counts(counts, key, "_key_rows", hot_threshold(total, min_rows, max_keys))
+def hot_keys(df: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Hot keys of ``df`` by a partial (map-side combined) count; null keys excluded."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_key_rows"))
+    return hot_keys_from_counts(counts, key, "_key_rows", min_rows, max_keys)
 
 
 def split_join(
@@ -49,7 +53,9 @@ def split_join(
     """``df.join(table, key, how)`` with the rows of ``hot`` keys joined map-side.
 
     ``table`` should hold few rows per key (a dictionary or factor table);
-    ``hot`` is a small DataFrame with the single column ``key``.
+    ``hot`` is a small DataFrame with the single column ``key``.  Apply
+    further joins to the result rather than before it: each branch scans
+    ``df`` once, so a join computed before this one would run twice.
     """
     if hot is None:
         return df.join(table, key, how)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.random import DEFAULT_SEED, DRAW_BITS, draw, uniform
-from .joins import hot_keys_from_counts, hot_threshold, split_join
+from .joins import MIN_HOT_ROWS, hot_keys_from_counts, split_join
 from .ranking import index_in_order
 
 SPAN = 1 << DRAW_BITS
@@ -145,14 +145,14 @@ def sample_by_quota(
     id_col: str,
     seed: int = DEFAULT_SEED,
     purpose: str = "stratified",
+    hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """For each stratum, the ``quota`` rows with the smallest draws.
 
     ``quotas`` has columns (by, rows, quota).  Rows of strata absent from
     ``quotas`` or with quota 0 are never drawn.
     """
-    total = quotas.agg(F.sum("rows")).first()[0] or 0
-    hot = hot_keys_from_counts(quotas, by, "rows", hot_threshold(total))
+    hot = hot_keys_from_counts(quotas, by, "rows", hot_rows)
     lo_t, hi_t = _group_bounds(F.col("rows"), F.col("quota"))
     params = quotas.filter(F.col("quota") > 0).select(by, "quota", lo_t.alias("_lo"), hi_t.alias("_hi"))
 
@@ -189,13 +189,15 @@ def sample_by_quota(
     return accepted.select(*cols).unionByName(chosen.select(*cols))
 
 
-def stratified_sample(df: DataFrame, by: str, n: int, id_col: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, by: str, n: int, id_col: str, seed: int = DEFAULT_SEED, hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
     """Exactly min(n, rows) rows with per-stratum largest-remainder quotas."""
     eligible = df.filter(F.col(by).isNotNull())
     if n >= eligible.count():
         return eligible
     quotas = stratum_quotas(eligible, by, n, seed)
-    return sample_by_quota(eligible, by, quotas, id_col, seed)
+    return sample_by_quota(eligible, by, quotas, id_col, seed, hot_rows=hot_rows)
 
 
 def approx_stratified_sample(df: DataFrame, by: str, n: int, id_col: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -46,8 +46,12 @@ def fit_item_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_ratings(ratings: DataFrame, user_dict: DataFrame, item_dict: DataFrame, on_unknown: str = "error") -> DataFrame:
     """Add asin_index and reviewerID_index from the two dictionaries."""
+    # Products first, with their hot ids joined map-side; then reviewers with a
+    # plain join (splitting it too would compute the product join twice).
     out = dictionary.encode(ratings, "asin", item_dict, "item_id", "item_idx", "asin_index", on_unknown)
-    return dictionary.encode(out, "reviewerID", user_dict, "user_id", "user_idx", "reviewerID_index", on_unknown)
+    return dictionary.encode(
+        out, "reviewerID", user_dict, "user_id", "user_idx", "reviewerID_index", on_unknown, rows_name=None
+    )
 
 
 def encode_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from ..functions.messages import decode_request, decode_response, encode_request
 from ..functions.scores import match_percent as percent
 from ..operators import recommend as rec
 from ..operators import responses
-from ..operators.joins import hot_keys, split_join
 
 COORDS = ("topic_partition", "msg_offset", "ts")
 
@@ -64,16 +63,20 @@ def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests and distinct reviewers per outcome: ok, unknown_user, cold_user, invalid."""
+    """Requests and distinct reviewers per outcome: ok, unknown_user, cold_user, invalid.
+
+    Requests are counted per reviewer first (combined map-side, so a reviewer
+    sending a large share of requests costs nothing extra); only one row per
+    reviewer meets the feature store and the factors.
+    """
     features, uf, _ = _model_tables(spark, tables_dir)
     log = tables.read(spark, tables_dir, "request_log").dropDuplicates(["topic_partition", "msg_offset"])
-    decoded = log.select(decode_request(F.col("value")).alias("user_id"))
-    ids = decoded.filter(F.col("user_id").isNotNull()).distinct()
-    status = rec.classify_users(ids, features, uf).select("user_id", "status")
-    joined = split_join(decoded, status, "user_id", "left", hot_keys(decoded, "user_id"))
+    per_user = log.select(decode_request(F.col("value")).alias("user_id")).groupBy("user_id").agg(F.count("*").alias("_n"))
+    status = rec.classify_users(per_user.filter(F.col("user_id").isNotNull()).select("user_id"), features, uf)
+    joined = per_user.join(status.select("user_id", "status"), "user_id", "left")
     outcome = F.when(F.col("user_id").isNull(), F.lit("invalid")).otherwise(F.col("status"))
     return joined.withColumn("status", outcome).groupBy("status").agg(
-        F.count("*").alias("requests"), F.countDistinct("user_id").alias("users")
+        F.sum("_n").cast("bigint").alias("requests"), F.count("user_id").alias("users")
     )
 
 

@@ -84,15 +84,11 @@ def test_stratified_sample_meets_quotas(spark, n):
     assert per == {k: v for k, v in quotas.items() if v > 0}
 
 
-def test_stratified_sample_with_hot_products(spark, monkeypatch):
+def test_stratified_sample_with_hot_products(spark):
     # Treat every product with 50+ rows as hot to run the map-side path.
-    from reviewrec.operators import joins
-
-    monkeypatch.setattr(sampling, "hot_threshold", lambda total: 50)
     df = _reviews(spark)
-    got = sampling.stratified_sample(df, "asin", 700, ROW_ID, seed=2)
+    got = sampling.stratified_sample(df, "asin", 700, ROW_ID, seed=2, hot_rows=50)
     assert got.count() == 700
-    monkeypatch.setattr(sampling, "hot_threshold", joins.hot_threshold)
     again = sampling.stratified_sample(df, "asin", 700, ROW_ID, seed=2)
     assert _bag(got.select(ROW_ID)) == _bag(again.select(ROW_ID))
 
