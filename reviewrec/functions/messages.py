@@ -9,7 +9,7 @@ not discard the rest of a message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RESPONSE_FIELDS = ("request_id", "user_id", "status", "scores", "asin_list")
@@ -25,10 +25,19 @@ def encode_request(user_id: Column) -> Column:
     return F.when(user_id.isNotNull(), wrapped.substr(F.lit(2), F.length(wrapped) - F.lit(2)))
 
 
+def parsed(value: Column) -> Column:
+    """The message text parsed once as a variant (null when it is not JSON)."""
+    return F.try_parse_json(value)
+
+
+def request_user(v: Column) -> Column:
+    """The user id from a parsed request: the string if ``v`` is one JSON string, else null."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
 def decode_request(value: Column) -> Column:
     """The user id if ``value`` is exactly one JSON string (white space around it allowed), else null."""
-    v = F.try_parse_json(value)
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+    return request_user(parsed(value))
 
 
 def _is_numeric(v: Column) -> Column:
@@ -41,13 +50,12 @@ def _string_field(obj: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(f) == F.lit("STRING"), F.variant_get(f, "$", "string"))
 
 
-def decode_response(value: Column) -> Column:
-    """A struct of the five response fields; all null unless ``value`` is a JSON object.
+def response_fields(v: Column) -> Column:
+    """The five response fields of a parsed message; all null unless it is a JSON object.
 
     ``scores`` keeps its length and order, non-numbers becoming null;
     ``asin_list`` keeps string elements, others becoming null.
     """
-    v = F.try_parse_json(value)
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
 
     def array_of(name: str, convert) -> Column:
@@ -65,8 +73,24 @@ def decode_response(value: Column) -> Column:
         "scores": scores,
         "asin_list": asins,
     }
-    return F.when(
-        is_obj, F.struct(*[c.alias(k) for k, c in fields.items()])
+    return F.when(is_obj, F.struct(*[c.alias(k) for k, c in fields.items()]))
+
+
+def decode_response(value: Column) -> Column:
+    """``response_fields`` of the message text (see ``decode_responses`` to parse once per row)."""
+    return response_fields(parsed(value))
+
+
+def decode_requests(df: DataFrame, value_col: str = "value", out_col: str = "user_id") -> DataFrame:
+    """Add the decoded user id, parsing each message once."""
+    return df.withColumn("_msg", parsed(F.col(value_col))).withColumn(out_col, request_user(F.col("_msg"))).drop("_msg")
+
+
+def decode_responses(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the five response fields as columns, parsing each message once."""
+    with_v = df.withColumn("_msg", parsed(F.col(value_col)))
+    return with_v.withColumn("_resp", response_fields(F.col("_msg"))).select(
+        *[c for c in df.columns], *[F.col(f"_resp.{k}").alias(k) for k in RESPONSE_FIELDS]
     )
 
 

@@ -10,6 +10,8 @@ recommendation, which never materialises the user-by-item score table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from ..functions.scores import dot
 from .joins import hot_keys, split_join
 
 USER, ITEM, RATING = "reviewerID_index", "asin_index", "overall"
+# Ratings per ALS block when the block count is chosen from the data.
+RATINGS_PER_BLOCK = 200_000
 
 
 def train(
@@ -33,19 +37,28 @@ def train(
     rating_col: str = RATING,
     cold_start: str = "drop",
     checkpoint_interval: int = 10,
+    num_blocks: int | None = None,
 ) -> ALSModel:
     """Fit explicit-feedback ALS; indices must fit in 32 bits.
 
     Repeated (user, item) ratings are all kept.  The lineage of the
     iterations is cut every ``checkpoint_interval`` steps in the shared
-    checkpoint folder, so a lost executor does not replay all iterations.
+    checkpoint folder, so a lost executor does not replay all iterations
+    (and thirty iterations do not overflow the task stack).  The ratings are
+    split into ``num_blocks`` user and item blocks; by default one block per
+    ``RATINGS_PER_BLOCK`` ratings, at most the shuffle partition count, so
+    small inputs do not pay for many tiny tasks and large ones use the cluster.
     """
-    ensure_checkpointing(ratings.sparkSession)
+    spark = ratings.sparkSession
+    ensure_checkpointing(spark)
     data = ratings.select(
         F.col(user_col).cast("int").alias(user_col),
         F.col(item_col).cast("int").alias(item_col),
         F.col(rating_col).cast("float").alias(rating_col),
     )
+    if num_blocks is None:
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_blocks = max(1, min(most, math.ceil(data.count() / RATINGS_PER_BLOCK)))
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -58,6 +71,8 @@ def train(
         coldStartStrategy=cold_start,
         seed=seed,
         checkpointInterval=checkpoint_interval,
+        numUserBlocks=num_blocks,
+        numItemBlocks=num_blocks,
     )
     return als.fit(data)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..config import new_location
-from ..functions.messages import decode_request
+from ..functions.messages import decode_requests
 from ..functions.random import DEFAULT_SEED
 from ..operators import classes, dictionary, lookup
 from ..operators.columns import cast_features, require_fields
@@ -111,7 +111,7 @@ def check_feature_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requested_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct reviewer ids decoded from the request log."""
     log = tables.read(spark, tables_dir, "request_log")
-    return log.select(decode_request(F.col("value")).alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
+    return decode_requests(log.select("value")).select("user_id").filter(F.col("user_id").isNotNull()).distinct()
 
 
 def resolve_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..functions.messages import decode_request, decode_response, encode_request, encode_response
+from ..functions.messages import decode_requests as decode_request_columns
+from ..functions.messages import decode_responses as decode_response_columns
+from ..functions.messages import encode_request, encode_response
 from ..functions.scores import match_percent as percent
 from ..operators import recommend as rec
 from ..operators import responses
@@ -52,8 +54,8 @@ def recommend_one_user(spark: SparkSession, tables_dir: str, user_id: str | None
 
 def decode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request message with its decoded reviewer id (null when not a JSON string)."""
-    log = tables.read(spark, tables_dir, "request_log")
-    return log.select(*COORDS, decode_request(F.col("value")).alias("user_id"))
+    log = tables.read(spark, tables_dir, "request_log").select(*COORDS, "value")
+    return decode_request_columns(log).drop("value")
 
 
 def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def request_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     features, uf, _ = _model_tables(spark, tables_dir)
     log = tables.read(spark, tables_dir, "request_log").dropDuplicates(["topic_partition", "msg_offset"])
-    per_user = log.select(decode_request(F.col("value")).alias("user_id")).groupBy("user_id").agg(F.count("*").alias("_n"))
+    per_user = decode_request_columns(log.select("value")).groupBy("user_id").agg(F.count("*").alias("_n"))
     status = rec.classify_users(per_user.filter(F.col("user_id").isNotNull()).select("user_id"), features, uf)
     joined = per_user.join(status.select("user_id", "status"), "user_id", "left")
     outcome = F.when(F.col("user_id").isNull(), F.lit("invalid")).otherwise(F.col("status"))
@@ -81,8 +83,8 @@ def request_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = tables.read(spark, tables_dir, "response_log")
-    return log.select(*COORDS, decode_response(F.col("value")).alias("_d")).select(*COORDS, "_d.*")
+    log = tables.read(spark, tables_dir, "response_log").select(*COORDS, "value")
+    return decode_response_columns(log).drop("value")
 
 
 def decode_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

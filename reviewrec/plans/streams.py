@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..config import new_location
-from ..functions.messages import decode_request, decode_response, encode_request
+from ..functions.messages import decode_request, decode_requests, decode_response, encode_request
 from ..operators.recommend import Recommender
 from ..streaming import jobs
 from ..streaming.channels import Channel, publish, replay, subscribe
@@ -27,7 +27,7 @@ def read_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request topic read from its start, each message decoded to a reviewer id."""
     out, ckpt = new_location(spark, "requests"), new_location(spark, "requests-checkpoint")
     stream = subscribe(spark, log_channel(tables_dir, "request_log"), starting="earliest")
-    decoded = stream.select(*COORDS, decode_request(F.col("value")).alias("user_id"))
+    decoded = decode_requests(stream.select(*COORDS, "value")).drop("value")
     jobs.run_to_end(decoded.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(out))
     return spark.read.parquet(out)
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.messages import decode_request, decode_response, encode_response
+from ..functions.messages import decode_requests, decode_responses, encode_response
 from ..operators import responses
 from ..operators.joins import hot_keys, split_join
 from ..operators.recommend import Recommender, as_lists
@@ -64,13 +64,9 @@ def ingest_stream(lines: DataFrame, store_path: str, checkpoint: str, available_
 def decoded_requests(stream: DataFrame) -> DataFrame:
     """Requests with request_id '<partition>-<offset>' and the decoded user id; copies dropped."""
     unique = stream.dropDuplicates(["topic_partition", "msg_offset"])
-    return unique.select(
-        F.concat_ws("-", F.col("topic_partition").cast("string"), F.col("msg_offset").cast("string")).alias("request_id"),
-        "topic_partition",
-        "msg_offset",
-        "ts",
-        decode_request(F.col("value")).alias("user_id"),
-    )
+    decoded = decode_requests(unique.select("topic_partition", "msg_offset", "ts", "value")).drop("value")
+    request_id = F.concat_ws("-", F.col("topic_partition").cast("string"), F.col("msg_offset").cast("string"))
+    return decoded.select(request_id.alias("request_id"), "topic_partition", "msg_offset", "ts", "user_id")
 
 
 def answer(requests: DataFrame, recommender: Recommender) -> DataFrame:
@@ -119,10 +115,7 @@ def serve(
 
 
 def decoded_responses_stream(stream: DataFrame) -> DataFrame:
-    coords = ("topic_partition", "msg_offset", "ts")
-    return stream.select(*coords, decode_response(F.col("value")).alias("_d")).select(
-        *coords, "_d.request_id", "_d.user_id", "_d.status", "_d.scores", "_d.asin_list"
-    )
+    return decode_responses(stream.select("topic_partition", "msg_offset", "ts", "value")).drop("value")
 
 
 def first_usable_stream(decoded: DataFrame, out: str, checkpoint: str, available_now: bool = True):
