@@ -68,7 +68,7 @@ def balance(
     ``id_col`` identifies rows (copies must differ) so the draw is fixed per
     row whatever the partitioning.  Null ratings are dropped.
     """
-    ratio = class_counts(df, col, majority).select("ratio").scalar()
+    ratio = class_counts(df.select(col), col, majority).select("ratio").scalar()
     c = F.col(col)
     keep_major = (c == F.lit(majority)) & (uniform("balance", seed, id_col) < F.lit(1.0) / ratio)
     keep_minor = (c != F.lit(majority)) & c.isNotNull()

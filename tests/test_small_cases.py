@@ -93,3 +93,36 @@ def test_recommend_statuses(spark):
     ok = sorted((r["rank"], r["item_id"]) for r in rows if r["status"] == "ok")
     assert ok == [(1, "P3"), (2, "P2"), (3, "P1")]
     assert {r["user_id"]: r["status"] for r in rows if r["status"] != "ok"} == {"C": "cold_user", "X": "unknown_user"}
+
+
+def test_rename_style_fields_and_collisions(spark):
+    from reviewrec.operators.columns import rename_style_fields
+
+    df = spark.createDataFrame(
+        [({"style name": " Oak", "Size:": " L"},), (None,), ({"Style Name": "x"},)], "style map<string,string>"
+    )
+    rows = rename_style_fields(df).collect()
+    assert rows[0]["_style"] == {"style_name": " Oak", "Size:": " L"}
+    assert rows[1]["_style"] is None
+    assert rows[2]["_style"] == {"Style Name": "x"}
+    both = spark.createDataFrame([({"style name": "a", "style_name": "b"},)], "style map<string,string>")
+    with pytest.raises(Exception):
+        rename_style_fields(both).collect()
+    with pytest.raises(ValueError):
+        rename_style_fields(df.withColumn("_style", F.lit(1)))
+
+
+def test_cast_features_never_fails(spark):
+    from reviewrec.operators.columns import cast_features
+
+    df = spark.createDataFrame([(4.9,), (5.0,), (float("nan"),), (0.0,), (-4.9,), (3e10,), (None,)], "overall double")
+    assert [r[0] for r in cast_features(df).collect()] == [4, 5, None, 0, -4, None, None]
+
+
+def test_match_percent_examples(spark):
+    from reviewrec.functions.scores import match_percent
+
+    vals = [4.5, 5.0, 0.125, 0.375, -2.5, 12.0, None, float("nan")]
+    df = spark.createDataFrame([(v,) for v in vals], "s double")
+    got = [r[0] for r in df.select(match_percent(F.col("s"))).collect()]
+    assert got == [45.0, 50.0, 1.2, 3.8, 25.0, 100.0, None, None]
