@@ -11,15 +11,15 @@ from ..functions.messages import decode_requests
 from ..functions.random import DEFAULT_SEED
 from ..operators import classes, dictionary, lookup
 from ..operators.columns import cast_features, require_fields
-from ..schema import FEATURE_COLUMNS, RATING_COLUMNS
+from ..schema import FEATURE_COLUMNS, RATING_COLUMNS, REVIEW_ID
 from ..sources.features import read_features, write_features
 from ..sources.store import Store
 from ..tables import ROW_ID
 
 
-def usable_ratings(reviews: DataFrame, keep_nan: bool = True) -> DataFrame:
+def usable_ratings(reviews: DataFrame, keep_nan: bool = True, id_col: str = ROW_ID) -> DataFrame:
     """Reviews with product, reviewer and rating (and, unless ``keep_nan``, a non-NaN rating)."""
-    cols = list(RATING_COLUMNS) + ([ROW_ID] if ROW_ID in reviews.columns else [])
+    cols = list(RATING_COLUMNS) + ([id_col] if id_col in reviews.columns else [])
     rated = reviews.filter(
         F.col("asin").isNotNull() & F.col("reviewerID").isNotNull() & F.col("overall").isNotNull()
     ).select(*cols)
@@ -62,21 +62,22 @@ def encode_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_features_from(
-    spark: SparkSession, reviews: DataFrame, location: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, reviews: DataFrame, location: str, seed: int = DEFAULT_SEED, id_col: str = ROW_ID
 ) -> DataFrame:
     """Ratings to a stored feature table with its dictionaries, under ``location``.
 
     Dictionaries are fitted on all usable ratings before five-star rows are
     undersampled, so every feature row's ids are encoded.  ``reviews`` needs
-    a row-id column for the seeded undersampling.  Writes
+    a row-id column ``id_col`` for the seeded undersampling; it is stored as
+    the feature rows' review id.  Writes
     ``<location>/features``, ``user_dictionary`` and ``item_dictionary``,
     failing if they exist, and returns the stored features.
     """
-    ratings = usable_ratings(reviews, keep_nan=False)
+    ratings = usable_ratings(reviews, keep_nan=False, id_col=id_col)
     user_dict = fit_user_dictionary_on(ratings)
     item_dict = fit_item_dictionary_on(ratings)
-    balanced = classes.balance(ratings, ROW_ID, seed=seed)
-    encoded = encode_ratings(cast_features(balanced), user_dict, item_dict)
+    balanced = classes.balance(ratings, id_col, seed=seed)
+    encoded = encode_ratings(cast_features(balanced), user_dict, item_dict).withColumnRenamed(id_col, REVIEW_ID)
     write_features(encoded, Store(f"{location}/features"))
     user_dict.select(
         F.col("user_id").alias("reviewerID"), F.col("user_idx").cast("bigint").alias("reviewerID_index")

@@ -10,7 +10,7 @@ from .. import tables
 from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import factors, sampling, stats
-from ..schema import FEATURE_COLUMNS
+from ..schema import FEATURE_COLUMNS, REVIEW_ID
 from ..sources import models
 from ..tables import ROW_ID
 from .features import build_features_from
@@ -136,14 +136,20 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_split(
-    spark: SparkSession, features: DataFrame, model_path: str, user_dict: DataFrame, item_dict: DataFrame, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    features: DataFrame,
+    model_path: str,
+    user_dict: DataFrame,
+    item_dict: DataFrame,
+    seed: int = DEFAULT_SEED,
+    id_col: str = ROW_ID,
 ) -> DataFrame:
     """Split 80/20, train on train, save the bundle, score test with the saved model.
 
-    ``features`` needs a row-id column.  One row: train_rows, test_rows,
-    scored_rows, dropped_rows, rmse.
+    ``features`` needs a row-id column ``id_col``.  One row: train_rows,
+    test_rows, scored_rows, dropped_rows, rmse.
     """
-    sides = sampling.split(features, ROW_ID, (0.8, 0.2), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    sides = sampling.split(features, id_col, (0.8, 0.2), seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = sides.filter(F.col("side") == "train")
     test = sides.filter(F.col("side") == "test")
     model = factors.train(train, seed=seed)
@@ -181,10 +187,10 @@ def retrain_from_store(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
     reviews = tables.read(spark, tables_dir, "reviews", row_id=True)
     location = new_location(spark, "retrain")
     build_features_from(spark, reviews, location, seed)
-    stored = tables.with_file_row_id(spark.read.parquet(f"{location}/features"))
+    stored = spark.read.parquet(f"{location}/features")
     users = spark.read.parquet(f"{location}/user_dictionary")
     items = spark.read.parquet(f"{location}/item_dictionary")
-    out = evaluate_split(spark, stored, f"{location}/model", users, items, seed)
+    out = evaluate_split(spark, stored, f"{location}/model", users, items, seed, id_col=REVIEW_ID)
     feature_rows = stored.select(F.count("*")).scalar()
     return out.select(feature_rows.alias("feature_rows"), *out.columns)
 

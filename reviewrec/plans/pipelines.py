@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import tables
 from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators.recommend import Recommender
+from ..schema import REVIEW_ID
 from ..sources.models import load_bundle
 from ..sources.store import Store
 from .features import build_features_from
@@ -30,12 +30,12 @@ def reviews_to_recommendations(
     store = Store(f"{root}/reviews")
     ingest_lines(spark, review_lines(spark, tables_dir), store)
     sample = sample_store(spark, store, f"{root}/sample", n, seed)
-    sampled = tables.with_file_row_id(spark.read.parquet(f"{root}/sample"))
-    build_features_from(spark, sampled, f"{root}/features", seed)
-    features = tables.with_file_row_id(spark.read.parquet(f"{root}/features/features"))
+    sampled = spark.read.parquet(f"{root}/sample")
+    build_features_from(spark, sampled, f"{root}/features", seed, id_col=REVIEW_ID)
+    features = spark.read.parquet(f"{root}/features/features")
     users = spark.read.parquet(f"{root}/features/user_dictionary")
     items = spark.read.parquet(f"{root}/features/item_dictionary")
-    evaluate_split(spark, features, f"{root}/model", users, items, seed).collect()
+    evaluate_split(spark, features, f"{root}/model", users, items, seed, id_col=REVIEW_ID).collect()
     bundle = load_bundle(spark, f"{root}/model")
     stored = spark.read.parquet(f"{root}/features/features")
     recommender = Recommender(stored, bundle.user_factors, bundle.item_factors, k, model=bundle.model)

@@ -10,7 +10,7 @@ from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import columns
 from ..operators.sampling import sample_n as draw_n
-from ..schema import RATING_COLUMNS, REVIEW_COLUMNS
+from ..schema import RATING_COLUMNS, REVIEW_COLUMNS, REVIEW_ID
 from ..sources import reviews as src
 from ..sources.store import Store
 from ..sources.store import read as read_store
@@ -57,7 +57,8 @@ def cast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_review_store(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Store every review with all eleven fields in a new store and read it back."""
     store = Store(location or new_location(spark, "review_store"))
-    src.write_reviews(reviews(spark, tables_dir), store)
+    source = tables.read(spark, tables_dir, "reviews", row_id=True).withColumnRenamed(ROW_ID, REVIEW_ID)
+    src.write_reviews(source, store)
     return src.read_reviews(spark, store)
 
 
@@ -79,7 +80,8 @@ def read_sample(spark: SparkSession, tables_dir: str, location: str | None = Non
 
 
 def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read(spark, tables_dir, "review_lines")
+    """The captured feed, with each captured line's position as ``_row_id``."""
+    return tables.read(spark, tables_dir, "review_lines", row_id=True)
 
 
 def parse_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +94,13 @@ def parse_reviews_lenient_vote(spark: SparkSession, tables_dir: str) -> DataFram
     return src.parse_reviews(review_lines(spark, tables_dir), lenient_vote=True, keep=LINE_KEYS)
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, store: Store) -> DataFrame:
-    """Parse lines, write every surviving review to ``store`` (failing if it exists), read it back."""
-    src.write_reviews(src.parse_reviews(lines), store)
+def ingest_lines(spark: SparkSession, lines: DataFrame, store: Store, id_col: str = ROW_ID) -> DataFrame:
+    """Parse lines, write every surviving review to ``store`` (failing if it exists), read it back.
+
+    Each stored review keeps its line's identity (``id_col``) as its review id.
+    """
+    parsed = src.parse_reviews(lines, keep=(id_col,)).withColumnRenamed(id_col, REVIEW_ID)
+    src.write_reviews(parsed, store)
     return src.read_reviews(spark, store)
 
 
@@ -112,11 +118,13 @@ def sample_store(
     The asin filter reaches the store's scan; rows are identified by their
     position in the stored files, so the draw does not depend on partitioning.
     """
-    stored = tables.with_file_row_id(read_store(spark, store))
+    stored = read_store(spark, store)
+    if REVIEW_ID not in stored.columns:
+        stored = tables.with_file_row_id(stored).withColumnRenamed(ROW_ID, REVIEW_ID)
     eligible = columns.with_item(stored)
-    chosen = draw_n(eligible, n, ROW_ID, seed).select(*RATING_COLUMNS)
+    chosen = draw_n(eligible, n, REVIEW_ID, seed).select(*RATING_COLUMNS, REVIEW_ID)
     src.write_sample(chosen, out)
-    return src.read_sample(spark, out)
+    return src.read_sample(spark, out).select(*RATING_COLUMNS)
 
 
 def sample_review_store(

@@ -37,6 +37,11 @@ REVIEW_SCHEMA = T.StructType(
 
 RATING_COLUMNS = ("asin", "reviewerID", "overall")
 
+# A stable identity for a stored review (its source line, or its row in the
+# table it came from).  Stores carry it beside the review fields so that
+# seeded draws over stored rows are reproducible run after run.
+REVIEW_ID = "review_id"
+
 FEATURE_COLUMNS = ("asin", "reviewerID", "overall", "asin_index", "reviewerID_index")
 
 # Column names used by the model side: the two index columns of ratings.

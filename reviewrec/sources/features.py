@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schema import FEATURE_COLUMNS
+from ..schema import FEATURE_COLUMNS, REVIEW_ID
 from .store import Store, read, write
 
 
 def write_features(df: DataFrame, store: Store, mode: str = "errorifexists") -> None:
-    """Store the five feature columns; fail if the store exists unless appending."""
-    write(df.select(*FEATURE_COLUMNS), store, mode)
+    """Store the five feature columns (and the review id when present); fail if the store exists unless appending."""
+    extra = [REVIEW_ID] if REVIEW_ID in df.columns else []
+    write(df.select(*FEATURE_COLUMNS, *extra), store, mode)
 
 
 def read_features(spark: SparkSession, store: Store) -> DataFrame:

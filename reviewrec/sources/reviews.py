@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import REVIEW_COLUMNS, REVIEW_SCHEMA
+from ..schema import REVIEW_COLUMNS, REVIEW_ID, REVIEW_SCHEMA
 from .store import Store, read, write
 
 _CORRUPT = "_corrupt_record"
@@ -108,13 +108,14 @@ def read_reviews_json(spark: SparkSession, path: str, lenient_vote: bool = False
 
 
 def write_reviews(df: DataFrame, store: Store, mode: str = "errorifexists") -> None:
-    """Store all eleven review fields, map included."""
-    write(df.select(*REVIEW_COLUMNS), store, mode)
+    """Store all eleven review fields, map included, and the review id when present."""
+    extra = [REVIEW_ID] if REVIEW_ID in df.columns else []
+    write(df.select(*REVIEW_COLUMNS, *extra), store, mode)
 
 
-def read_reviews(spark: SparkSession, store: Store) -> DataFrame:
-    """Scan the review store; the eleven fields in store order."""
-    return read(spark, store).select(*REVIEW_COLUMNS)
+def read_reviews(spark: SparkSession, store: Store, with_id: bool = False) -> DataFrame:
+    """Scan the review store; the eleven fields in store order (and the review id if asked)."""
+    return read(spark, store).select(*REVIEW_COLUMNS, *([REVIEW_ID] if with_id else []))
 
 
 def write_sample(df: DataFrame, path: str) -> None:

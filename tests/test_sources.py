@@ -60,3 +60,14 @@ def test_sample_review_store_exact_size(spark):
     got = reviews.sample_review_store(spark, d, n=500)
     assert got.count() == 500
     assert got.filter(F.col("asin").isNull()).count() == 0
+
+
+def test_ingest_and_sample_is_reproducible(spark):
+    d = data_dir("sf0.01")
+    a = reviews.ingest_and_sample(spark, d, n=300)
+    b = reviews.ingest_and_sample(spark, d, n=300)
+    bag = lambda df: sorted(repr(tuple(r)) for r in df.collect())
+    assert a.count() == 300
+    assert bag(a) == bag(b)
+    parsed = {repr(tuple(r)) for r in reviews.parse_reviews(spark, d).select("asin", "reviewerID", "overall").collect()}
+    assert all(repr(tuple(r)) in parsed for r in a.collect())
