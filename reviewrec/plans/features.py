@@ -10,8 +10,8 @@ from ..config import new_location
 from ..functions.messages import decode_requests
 from ..functions.random import DEFAULT_SEED
 from ..operators import classes, dictionary, lookup
-from ..operators.columns import cast_features, require_fields
-from ..schema import FEATURE_COLUMNS, RATING_COLUMNS, REVIEW_ID
+from ..operators.columns import cast_features
+from ..schema import RATING_COLUMNS, REVIEW_ID
 from ..sources.features import read_features, write_features
 from ..sources.store import Store
 from ..tables import ROW_ID

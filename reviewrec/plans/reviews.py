@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import tables
 from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import columns
 from ..operators.sampling import sample_n as draw_n
-from ..schema import RATING_COLUMNS, REVIEW_COLUMNS, REVIEW_ID
+from ..schema import RATING_COLUMNS, REVIEW_ID
 from ..sources import reviews as src
 from ..sources.store import Store
 from ..sources.store import read as read_store

@@ -32,7 +32,7 @@ from ..operators.joins import hot_keys, split_join
 from ..operators.recommend import Recommender, as_lists
 from ..schema import REVIEW_LINE_SCHEMA
 from ..sources.reviews import parse_reviews
-from .channels import Channel, publish, subscribe
+from .channels import Channel, publish
 
 LINE_KEYS = ("file_name", "line_no")
 
