@@ -4,10 +4,17 @@ A channel is either a Kafka topic (format ``kafka``, with the usual
 ``kafka.bootstrap.servers`` and ``topic``/``subscribe`` options) or a folder
 of message files.  Both yield the same columns: ``topic_partition``,
 ``msg_offset``, ``ts`` and the text ``value``.  Messages carry no key.
+
+A folder channel keeps each publish in its own sub-folder.  Publishing again
+under the same name replaces that sub-folder, so a streaming micro-batch that
+is replayed after a failure publishes its messages once, not twice.  It is a
+stand-in for a topic on shared storage: numbering new messages reads the
+highest offset already in the folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +56,7 @@ def subscribe(spark: SparkSession, channel: Channel, starting: str = "latest", m
         reader = spark.readStream.format("kafka").options(**channel.options).option("startingOffsets", starting)
         return _from_kafka(reader.load())
     reader = spark.readStream.format(channel.format).options(**channel.options).schema(REQUEST_LOG_SCHEMA)
+    reader = reader.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(channel.path).select(*MESSAGE_COLUMNS)
@@ -59,14 +67,17 @@ def replay(spark: SparkSession, channel: Channel) -> DataFrame:
     if channel.is_kafka:
         df = spark.read.format("kafka").options(**channel.options).option("startingOffsets", "earliest").load()
         return _from_kafka(df)
-    return spark.read.format(channel.format).options(**channel.options).schema(REQUEST_LOG_SCHEMA).load(channel.path)
+    reader = spark.read.format(channel.format).options(**channel.options).schema(REQUEST_LOG_SCHEMA)
+    return reader.option("recursiveFileLookup", "true").load(channel.path)
 
 
-def publish(values: DataFrame, channel: Channel) -> None:
+def publish(values: DataFrame, channel: Channel, name: str | None = None) -> None:
     """Append messages (a ``value`` column) to the channel.
 
     A folder channel numbers the new messages after the ones it holds, in
-    partition 0, stamped with the current time.
+    partition 0, stamped with the current time, and writes them to the
+    sub-folder ``name`` (replacing an earlier publish of that name; a fresh
+    name by default).
     """
     if channel.is_kafka:
         values.select(F.col("value").cast("string").alias("value")).write.format("kafka").options(**channel.options).save()
@@ -83,4 +94,5 @@ def publish(values: DataFrame, channel: Channel) -> None:
         F.current_timestamp().alias("ts"),
         F.col("value").cast("string").alias("value"),
     )
-    numbered.write.format(channel.format).options(**channel.options).mode("append").save(channel.path)
+    target = f"{channel.path}/{name or uuid.uuid4().hex}"
+    numbered.write.format(channel.format).options(**channel.options).mode("overwrite").save(target)

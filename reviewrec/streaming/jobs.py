@@ -107,7 +107,7 @@ def serve(
             value = encode_response(
                 F.col("scores"), F.col("asin_list"), F.col("request_id"), F.col("user_id"), F.col("status")
             )
-            publish(stored.select(value.alias("value")), channel)
+            publish(stored.select(value.alias("value")), channel, name=f"batch-{batch_id}")
 
     writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -75,3 +75,24 @@ def test_ingest_stream_restart_adds_nothing(spark):
     expected = reviews.parse_reviews(spark, d).dropDuplicates(["file_name", "line_no"])
     assert final.count() == expected.count()
     assert final.select("file_name", "line_no").distinct().count() == final.count()
+
+
+def test_folder_channel_republish_replaces(spark):
+    from reviewrec.streaming.channels import Channel, publish, replay
+
+    channel = Channel(new_location(spark, "test-channel"))
+    # Made-up message values for the test.
+    msgs = spark.createDataFrame([('"U1"',), ('"U2"',)], "value string")
+    publish(msgs, channel, name="batch-0")
+    publish(msgs, channel, name="batch-0")
+    publish(msgs, channel)
+    got = replay(spark, channel).collect()
+    assert len(got) == 4
+    assert len({(r["topic_partition"], r["msg_offset"]) for r in got}) == 4
+
+
+def test_publish_responses_once_per_request(spark):
+    d = data_dir("odd")
+    sent = streams.publish_responses(spark, d)
+    ids = [r["request_id"] for r in sent.collect()]
+    assert len(ids) == len(set(ids)) > 0
