@@ -18,7 +18,7 @@ separators ("1,234") become ints instead of dropping the review.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,24 +82,30 @@ def parse_reviews(
 
 
 def read_review_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """(file_name, line_no, value) from gzip JSON-lines files.
-
-    A gzip file cannot be split, so each is read by one task; line numbers
-    follow file order, and the lines are then spread over ``partitions``
-    (default: the shuffle partition count) so parsing runs in parallel.
+    """(file_name, line_no, value) from JSON-lines files, gzip or plain.
+
+    Line numbers follow file order even when a plain file is split across
+    tasks: lines are counted per split (identified by the file and the
+    split's starting byte), a per-file running total of those counts gives
+    each split its first line number, and a line's number is that plus its
+    position in the split.  A gzip file cannot be split, so it is read by
+    one task; the lines are then spread over ``partitions`` (default: the
+    shuffle partition count) so parsing runs in parallel.
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value"),
     )
-    firsts = raw.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    return (
-        raw.join(firsts, "file_name")
-        .select("file_name", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "value")
-        .repartition(n)
+    splits = raw.groupBy("file_name", "_split").agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "file_name", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
     )
+    line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
+    return raw.join(starts, ["file_name", "_split"]).select("file_name", line_no.alias("line_no"), "value").repartition(n)
 
 
 def read_reviews_json(spark: SparkSession, path: str, lenient_vote: bool = False) -> DataFrame:

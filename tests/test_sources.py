@@ -71,3 +71,18 @@ def test_ingest_and_sample_is_reproducible(spark):
     assert bag(a) == bag(b)
     parsed = {repr(tuple(r)) for r in reviews.parse_reviews(spark, d).select("asin", "reviewerID", "overall").collect()}
     assert all(repr(tuple(r)) in parsed for r in a.collect())
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
+    # Made-up lines for the test: a plain file large enough to be split into several tasks.
+    lines = [f'{{"asin": "P{i:06d}", "overall": {i % 5 + 1}}}' for i in range(20000)]
+    (tmp_path / "big.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        raw = src.read_review_lines(spark, str(tmp_path / "big.json"))
+        assert spark.read.text(str(tmp_path / "big.json")).rdd.getNumPartitions() > 1
+        got = {r["line_no"]: r["value"] for r in raw.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i + 1: v for i, v in enumerate(lines)}
