@@ -1,10 +1,11 @@
-"""Run one job from the command line, for example under spark-submit.
+"""Run one job from the command line.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/checkpoints \\
-        -m reviewrec recommend_users /data/tables /data/out/recommendations
+    python -m reviewrec recommend_users /data/tables /data/out/recommendations
 
-The job reads the tables folder and its result is written as Parquet to the
-output path (failing if it exists, unless --mode says otherwise).
+The session takes its master and settings from the environment
+(``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).  The job reads the tables
+folder and its result is written as Parquet to the output path (failing if
+it exists, unless --mode says otherwise).
 """
 
 from __future__ import annotations
