@@ -81,6 +81,11 @@ class Recommender:
             self.items = self.items.persist()
         self.model = model or from_factors(spark, user_factors, candidates)
 
+    def release(self) -> None:
+        """Drop the persisted lookup tables."""
+        self.users.unpersist()
+        self.items.unpersist()
+
     def classify(self, ids: DataFrame, user_col: str = "user_id") -> DataFrame:
         resolved = ids.join(self.users.withColumnRenamed("user_id", user_col), user_col, "left")
         status = (

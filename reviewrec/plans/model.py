@@ -160,13 +160,17 @@ def evaluate_split(
         F.count_if(F.col("side") == "train").alias("train_rows"),
         F.count_if(F.col("side") == "test").alias("test_rows"),
     )
-    return counts.select(
+    report = counts.select(
         "train_rows",
         "test_rows",
         scored.select("scored_rows").scalar().alias("scored_rows"),
         (F.col("test_rows") - scored.select("scored_rows").scalar()).alias("dropped_rows"),
         scored.select("rmse").scalar().alias("rmse"),
     )
+    # The report is one row: compute it now so the split can be released.
+    row = report.first()
+    sides.unpersist()
+    return spark.createDataFrame([row], report.schema)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

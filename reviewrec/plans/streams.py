@@ -60,7 +60,10 @@ def serve_requests_to(spark: SparkSession, tables_dir: str, channel: Channel | N
         persist=True,
     )
     requests = jobs.decoded_requests(subscribe(spark, log_channel(tables_dir, "request_log"), starting="earliest"))
-    jobs.run_to_end(jobs.serve(requests, recommender, out, ckpt, channel))
+    try:
+        jobs.run_to_end(jobs.serve(requests, recommender, out, ckpt, channel))
+    finally:
+        recommender.release()
     return spark.read.parquet(out)
 
 
