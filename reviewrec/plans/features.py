@@ -135,7 +135,7 @@ def decode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup.decode_items(items, features)
 
 
-# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# SQL (DuckDB, with the tables as views by name) stating exactly what the
 # jobs above return; the tests compare the jobs with it.
 FIT_USER_DICTIONARY_SQL = """
 SELECT reviewerID AS user_id, count(*) AS rows,

@@ -199,7 +199,7 @@ def retrain_from_store(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
     return out.select(feature_rows.alias("feature_rows"), *out.columns)
 
 
-# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# SQL (DuckDB, with the tables as views by name) stating exactly what the
 # jobs above return; the tests compare the jobs with it.
 _DOT = "list_sum(list_transform(list_zip(u.features, i.features), lambda p: CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE)))"
 

@@ -98,7 +98,7 @@ def spread_rows(spark: SparkSession, tables_dir: str, partitions: int = 100) ->
     return sampling.spread_rows(df, partitions, StorageLevel.MEMORY_AND_DISK)
 
 
-# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# SQL (DuckDB, with the tables as views by name) stating exactly what the
 # jobs above return; the tests compare the jobs with it.
 SPLIT_BY_CLASS_SQL = """
 SELECT CASE WHEN overall = 5.0 THEN 'majority' ELSE 'minority' END AS side, asin, reviewerID, overall

@@ -143,7 +143,7 @@ def ingest_and_sample(
     return sample_store(spark, store, new_location(spark, "sample"), n, seed)
 
 
-# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# SQL (DuckDB, with the tables as views by name) stating exactly what the
 # jobs above return; the tests compare the jobs with it.
 _REVIEW_FIELDS = "asin, reviewerID, reviewerName, reviewText, summary, overall, unixReviewTime, verified, vote, image, style"
 

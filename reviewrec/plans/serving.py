@@ -137,7 +137,7 @@ def show_recommendations(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     return responses.show_slots(first, k)
 
 
-# Reference SQL (DuckDB, tables as views by name) stating exactly what the
+# SQL (DuckDB, with the tables as views by name) stating exactly what the
 # jobs above return; the tests compare the jobs with it.
 _TRIMMED = "trim(value, ' ' || chr(9) || chr(10) || chr(13))"
 _REQUEST_USER = f"CASE WHEN json_valid({_TRIMMED}) AND json_type({_TRIMMED}) = 'VARCHAR' THEN json_extract_string({_TRIMMED}, '$') END"

@@ -1,4 +1,4 @@
-"""Each job compared with reference SQL (DuckDB) over the same tables."""
+"""Each job compared with SQL (DuckDB) stating its result over the same tables."""
 
 import pytest
 
@@ -44,7 +44,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_result_sql(spark, name, scale):
     job, sql = CASES[name]
     d = data_dir(scale)
     df = job(spark, d)
