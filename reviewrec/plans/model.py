@@ -274,3 +274,9 @@ UNION ALL
 SELECT 'item', i.id, (SELECT min(asin) FROM features f WHERE f.asin_index = i.id), i.features
 FROM item_factors i
 """
+
+UNZIP_RECOMMENDATIONS_SQL = f"""
+WITH t AS ({TOP_ITEMS_SQL})
+SELECT user_idx, list(item_idx ORDER BY rank) AS item_idxs, list(score ORDER BY rank) AS scores
+FROM t GROUP BY user_idx
+"""

@@ -188,3 +188,8 @@ WITH r AS (SELECT topic_partition, msg_offset, CAST(value AS JSON) AS j FROM res
            FROM e)
 SELECT topic_partition, msg_offset, position, score, {_PCT.format(s="score")} AS match_pct FROM v
 """
+
+RECOMMEND_ONE_USER_SQL = RECOMMEND_USERS_SQL.replace(
+    "users AS (SELECT DISTINCT reviewerID AS user_id FROM reviews WHERE reviewerID IS NOT NULL)",
+    "users AS (SELECT reviewerID AS user_id FROM features GROUP BY reviewerID ORDER BY count(*) DESC, reviewerID LIMIT 1)",
+)

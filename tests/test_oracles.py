@@ -35,6 +35,8 @@ CASES = {
     "top_items": (model.top_items, model.TOP_ITEMS_SQL),
     "top_items_all_users": (model.top_items_all_users, model.TOP_ITEMS_ALL_USERS_SQL),
     "save_model": (model.save_model, model.SAVE_MODEL_SQL),
+    "unzip_recommendations": (model.unzip_recommendations, model.UNZIP_RECOMMENDATIONS_SQL),
+    "recommend_one_user": (serving.recommend_one_user, serving.RECOMMEND_ONE_USER_SQL),
     "decode_requests": (serving.decode_requests, serving.DECODE_REQUESTS_SQL),
     "recommend_users": (serving.recommend_users, serving.RECOMMEND_USERS_SQL),
     "request_status_counts": (serving.request_status_counts, serving.REQUEST_STATUS_COUNTS_SQL),
