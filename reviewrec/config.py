@@ -8,6 +8,7 @@ the loss of any one of them.  The library never picks a machine-local folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,32 @@ def ensure_checkpointing(spark: SparkSession) -> None:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one output."""
     return f"{shared_dir(spark)}/reviewrec/{name}-{uuid.uuid4().hex}"
+
+
+# Target bytes per task for scans and shuffles on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:
+    """Session settings suited to these jobs on a large cluster.
+
+    Adaptive execution re-plans joins at run time, splits skewed shuffle
+    partitions and merges small ones; the initial shuffle partition count is
+    sized so each partition of the largest input holds about 256 MB (before
+    adaptive merging); streaming state lives in RocksDB so de-duplication
+    state can exceed executor memory; Kryo serialises MLlib's ALS blocks.
+    Apply with ``SparkSession.builder.config(map=cluster_settings(...))``.
+    """
+    partitions = 200 if not input_bytes else max(200, math.ceil(input_bytes / PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    }
