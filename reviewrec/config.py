@@ -48,17 +48,24 @@ def new_location(spark: SparkSession, name: str) -> str:
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:
+MAX_SHUFFLE_PARTITIONS = 65_536
+
+
+def cluster_settings(shuffle_bytes: int | None = None) -> dict[str, str]:
     """Session settings suited to these jobs on a large cluster.
 
+    ``shuffle_bytes`` is the expected size of the largest shuffle (the jobs
+    shuffle narrow projections: ids, ratings and draws, not review text).
     Adaptive execution re-plans joins at run time, splits skewed shuffle
-    partitions and merges small ones; the initial shuffle partition count is
-    sized so each partition of the largest input holds about 256 MB (before
-    adaptive merging); streaming state lives in RocksDB so de-duplication
-    state can exceed executor memory; Kryo serialises MLlib's ALS blocks.
-    Apply with ``SparkSession.builder.config(map=cluster_settings(...))``.
+    partitions and merges small ones; the initial shuffle partition count
+    gives about 256 MB per partition before adaptive merging (between 200 and
+    65,536); scans read about 256 MB per task; streaming state lives in
+    RocksDB so de-duplication state can exceed executor memory; Kryo
+    serialises MLlib's ALS blocks.  Apply with
+    ``SparkSession.builder.config(map=cluster_settings(...))``.
     """
-    partitions = 200 if not input_bytes else max(200, math.ceil(input_bytes / PARTITION_BYTES))
+    wanted = math.ceil(shuffle_bytes / PARTITION_BYTES) if shuffle_bytes else 200
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, wanted))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
