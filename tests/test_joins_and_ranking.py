@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec.operators import joins
 from reviewrec.operators.ranking import index_in_order
 

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec.plans import serving
 
 

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec.config import new_location
 from reviewrec.operators import factors
 from reviewrec.plans import model

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, duck, duck_rows, same_bag, spark_rows
+from support import data_dir, duck, duck_rows, same_bag, spark_rows
 from reviewrec.plans import features, model, ratings, reviews, serving
 
 CASES = {

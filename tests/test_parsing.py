@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec.plans import reviews
 from reviewrec.sources.reviews import parse_reviews
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec.plans import pipelines, reviews
 
 

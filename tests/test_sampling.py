@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec import tables
 from reviewrec.operators import classes, sampling
 from reviewrec.plans import ratings

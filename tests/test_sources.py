@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec.config import new_location
 from reviewrec.plans import features, reviews
 from reviewrec.sources import reviews as src

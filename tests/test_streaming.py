@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from reviewrec.config import new_location
 from reviewrec.plans import reviews, serving, streams
 from reviewrec.streaming import jobs
