@@ -23,6 +23,9 @@ from .joins import hot_keys, split_join
 USER, ITEM, RATING = "reviewerID_index", "asin_index", "overall"
 # Ratings per ALS block when the block count is chosen from the data.
 RATINGS_PER_BLOCK = 200_000
+# Bound on |single-precision score - exact score| per unit of |u|*|v|: five
+# products summed in float carry at most about 6 * 2**-24 relative error.
+SINGLE_PRECISION_SLACK = 1e-6
 
 
 def train(
@@ -120,6 +123,10 @@ def rmse(predictions: DataFrame, label_col: str = RATING, prediction_col: str =
     )
 
 
+def _norm(a):
+    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+
+
 def top_k(
     model: ALSModel,
     users: DataFrame,
@@ -130,40 +137,80 @@ def top_k(
 ) -> DataFrame:
     """The k best items per user as rows (user_idx, rank, item_idx, score, ...).
 
-    Users without factors give no row; repeated users collapse.  MLlib
-    scores candidates in single precision and breaks ties arbitrarily, so a
-    few extra candidates are fetched, rescored exactly (double-precision dot
-    product, rounded to float once) and ordered by score descending, then
-    the smaller item index.  ``items`` (id, features, extra columns) may
-    replace the model's item factors in the rescoring join, so extra item
-    columns (such as the product id) come along without another join.  The
-    candidates are checkpointed: they are the expensive part, and popular
-    items among them are found before the join so they are joined map-side.
+    Users without factors give no row; repeated users collapse.  Scores are
+    the double-precision dot product rounded to float once; ties go to the
+    smaller item index.
+
+    MLlib's blocked top-k proposes candidates: it scores in single precision
+    and breaks ties arbitrarily, so it is asked for k + ``pad`` items, which
+    are rescored exactly and ranked.  The result is then checked per user:
+    any item MLlib left out scores at most the lowest single-precision score
+    it returned plus the single-precision error bound, so when the k-th
+    exact score lies above that, the top k is exact.  Users failing the check
+    (near-ties at the boundary) are asked again with eight times as many
+    candidates, until the check passes or every item is a candidate.
+
+    ``items`` (id, features, extra columns) may replace the model's item
+    factors in the rescoring join, so extra item columns (such as the
+    product id) come along without another join.  Candidates are
+    checkpointed (they are the expensive part), and popular items among
+    them are joined map-side.
     """
-    extra = k if pad is None else pad
-    subset = users.select(F.col(user_col).cast("int").alias(model.getUserCol())).distinct()
-    ensure_checkpointing(users.sparkSession)
-    recs = model.recommendForUserSubset(subset, k + extra)
-    candidates = (
-        recs.select(
-            F.col(model.getUserCol()).cast("bigint").alias("user_idx"),
-            F.explode("recommendations").alias("_r"),
-        )
-        .select("user_idx", F.col(f"_r.{model.getItemCol()}").cast("bigint").alias("item_idx"))
-        .checkpoint(eager=True)
-    )
+    spark = users.sparkSession
+    ensure_checkpointing(spark)
+    width = k + (k if pad is None else pad)
+    item_count = model.itemFactors.count()
     item_table = model.itemFactors if items is None else items
-    uf = model.userFactors.select(F.col("id").cast("bigint").alias("user_idx"), F.col("features").alias("_uf"))
+    uf = model.userFactors.select(
+        F.col("id").cast("bigint").alias("user_idx"), F.col("features").alias("_uf"), _norm(F.col("features")).alias("_unorm")
+    )
     itf = item_table.withColumn("id", F.col("id").cast("bigint")).withColumnsRenamed({"id": "item_idx", "features": "_if"})
-    scored = split_join(candidates, itf, "item_idx", "inner", hot_keys(candidates, "item_idx"))
-    scored = scored.join(uf, "user_idx")
     extras = [c for c in itf.columns if c not in ("item_idx", "_if")]
-    scored = scored.select("user_idx", "item_idx", *extras, dot(F.col("_uf"), F.col("_if")).alias("_exact"))
-    w = Window.partitionBy("user_idx").orderBy(F.col("_exact").desc(), F.col("item_idx").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("user_idx", F.col("rank").cast("int").alias("rank"), "item_idx", F.col("_exact").cast("float").alias("score"), *extras)
+    widest = model.itemFactors.select(F.max(_norm(F.col("features")))).scalar()
+    todo = users.select(F.col(user_col).cast("int").alias(model.getUserCol())).distinct()
+    done = []
+    while True:
+        width = min(width, max(item_count, 1))
+        complete = width >= item_count
+        recs = model.recommendForUserSubset(todo, width)
+        candidates = (
+            recs.select(F.col(model.getUserCol()).cast("bigint").alias("user_idx"), F.explode("recommendations").alias("_r"))
+            .select(
+                "user_idx",
+                F.col(f"_r.{model.getItemCol()}").cast("bigint").alias("item_idx"),
+                F.col("_r.rating").alias("_single"),
+            )
+            .checkpoint(eager=True)
+        )
+        scored = split_join(candidates, itf, "item_idx", "inner", hot_keys(candidates, "item_idx")).join(uf, "user_idx")
+        scored = scored.select(
+            "user_idx", "item_idx", "_single", "_unorm", *extras, dot(F.col("_uf"), F.col("_if")).alias("_exact")
+        )
+        w = Window.partitionBy("user_idx").orderBy(F.col("_exact").desc(), F.col("item_idx").asc())
+        ranked = scored.withColumn("rank", F.row_number().over(w))
+        best = ranked.filter(F.col("rank") <= k)
+        if complete:
+            done.append(best)
+            break
+        per_user = ranked.groupBy("user_idx").agg(
+            F.count("*").alias("_returned"),
+            F.min("_single").cast("double").alias("_floor"),
+            F.max(F.when(F.col("rank") == k, F.col("_exact"))).alias("_kth"),
+            F.first("_unorm").alias("_unorm"),
+        )
+        bound = F.col("_floor") + F.lit(SINGLE_PRECISION_SLACK) * F.col("_unorm") * widest
+        exact = (F.col("_returned") < width) | (F.col("_kth") > bound)
+        flagged = per_user.filter(~exact).select("user_idx").checkpoint(eager=True)
+        done.append(best.join(flagged, "user_idx", "left_anti"))
+        if flagged.isEmpty():
+            break
+        todo = flagged.select(F.col("user_idx").cast("int").alias(model.getUserCol()))
+        width *= 8
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out.select(
+        "user_idx", F.col("rank").cast("int").alias("rank"), "item_idx", F.col("_exact").cast("float").alias("score"), *extras
     )
 
 

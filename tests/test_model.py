@@ -100,3 +100,15 @@ def test_retrain_from_store_laws(spark):
     r = model.retrain_from_store(spark, d).first()
     assert r["train_rows"] + r["test_rows"] == r["feature_rows"]
     assert r["scored_rows"] + r["dropped_rows"] == r["test_rows"]
+
+
+def test_top_k_is_exact_under_massive_ties(spark):
+    # Made-up factors for the test: forty identical item vectors, forty more
+    # at half the score, and a zero user vector that ties with every item.
+    items = [(i, [1.0, 0.0, 0.0, 0.0, 0.0]) for i in range(40)] + [(40 + i, [0.5, 0.0, 0.0, 0.0, 0.0]) for i in range(40)]
+    users = [(0, [1.0, 0.0, 0.0, 0.0, 0.0]), (1, [0.0, 0.0, 0.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0, 0.0, 0.0])]
+    uf = spark.createDataFrame(users, "id long, features array<float>")
+    itf = spark.createDataFrame(items, "id long, features array<float>")
+    m = models.from_factors(spark, uf, itf)
+    got = factors.top_k(m, uf.select(F.col("id").alias("reviewerID_index")), 3).collect()
+    assert sorted((r["user_idx"], r["rank"], r["item_idx"]) for r in got) == [(u, r + 1, r) for u in range(3) for r in range(3)]
