@@ -4,6 +4,8 @@ import json
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from support import data_dir
 from reviewrec.plans import serving
@@ -125,3 +127,18 @@ def test_encode_requests_round_trip(spark):
     d = data_dir("odd")
     for r in serving.encode_requests(spark, d).collect():
         assert json.loads(r["value"]) == r["user_id"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(st.characters(blacklist_categories=("Cs",)), min_size=0, max_size=12), min_size=1, max_size=40))
+def test_request_codec_round_trips_any_text(spark, ids):
+    # Made-up ids for the test: arbitrary Unicode, quotes, backslashes and control characters.
+    from pyspark.sql import functions as F
+
+    from reviewrec.functions.messages import decode_request, encode_request
+
+    df = spark.createDataFrame([(i,) for i in ids], "u string")
+    rows = df.select("u", encode_request(F.col("u")).alias("v")).select("u", "v", decode_request(F.col("v")).alias("b")).collect()
+    for r in rows:
+        assert r["b"] == r["u"]
+        assert json.loads(r["v"]) == r["u"]
