@@ -112,3 +112,29 @@ def test_top_k_is_exact_under_massive_ties(spark):
     m = models.from_factors(spark, uf, itf)
     got = factors.top_k(m, uf.select(F.col("id").alias("reviewerID_index")), 3).collect()
     assert sorted((r["user_idx"], r["rank"], r["item_idx"]) for r in got) == [(u, r + 1, r) for u in range(3) for r in range(3)]
+
+
+def test_dictionary_matches_string_indexer(spark):
+    from pyspark.ml.feature import StringIndexer
+
+    from reviewrec.plans import features
+
+    d = data_dir("odd")
+    ratings = features.usable_ratings(spark.read.parquet(f"{d}/reviews.parquet"))
+    ours = {r["user_id"]: r["user_idx"] for r in features.fit_user_dictionary_on(ratings).collect()}
+    indexer = StringIndexer(inputCol="reviewerID", outputCol="idx", stringOrderType="frequencyDesc").fit(ratings)
+    theirs = {label: i for i, label in enumerate(indexer.labels)}
+    assert ours == theirs
+
+
+def test_rmse_matches_regression_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    d = data_dir("sf0.01")
+    feats = spark.read.parquet(f"{d}/features.parquet")
+    uf = spark.read.parquet(f"{d}/user_factors.parquet")
+    itf = spark.read.parquet(f"{d}/item_factors.parquet")
+    scored = factors.predict(feats, uf, itf, cold_start="drop").withColumn("overall", F.col("overall").cast("double"))
+    ours = factors.rmse(scored).first()["rmse"]
+    theirs = RegressionEvaluator(metricName="rmse", labelCol="overall", predictionCol="prediction").evaluate(scored)
+    assert abs(ours - theirs) < 1e-9
