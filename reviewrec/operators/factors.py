@@ -127,6 +127,12 @@ def _norm(a):
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+def item_statistics(model: ALSModel) -> tuple[int, float]:
+    """(number of items, largest item-vector norm) of a model, in one pass."""
+    row = model.itemFactors.agg(F.count("*").alias("n"), F.max(_norm(F.col("features"))).alias("w")).first()
+    return int(row["n"]), float(row["w"] or 0.0)
+
+
 def top_k(
     model: ALSModel,
     users: DataFrame,
@@ -134,6 +140,7 @@ def top_k(
     user_col: str = USER,
     pad: int | None = None,
     items: DataFrame | None = None,
+    item_stats: tuple[int, float] | None = None,
 ) -> DataFrame:
     """The k best items per user as rows (user_idx, rank, item_idx, score, ...).
 
@@ -154,19 +161,20 @@ def top_k(
     factors in the rescoring join, so extra item columns (such as the
     product id) come along without another join.  Candidates are
     checkpointed (they are the expensive part), and popular items among
-    them are joined map-side.
+    them are joined map-side.  ``item_stats`` (the model's item count and
+    largest item-vector norm, see ``item_statistics``) may be passed in when
+    the same model answers many calls.
     """
     spark = users.sparkSession
     ensure_checkpointing(spark)
     width = k + (k if pad is None else pad)
-    item_count = model.itemFactors.count()
+    item_count, widest = item_stats or item_statistics(model)
     item_table = model.itemFactors if items is None else items
     uf = model.userFactors.select(
         F.col("id").cast("bigint").alias("user_idx"), F.col("features").alias("_uf"), _norm(F.col("features")).alias("_unorm")
     )
     itf = item_table.withColumn("id", F.col("id").cast("bigint")).withColumnsRenamed({"id": "item_idx", "features": "_if"})
     extras = [c for c in itf.columns if c not in ("item_idx", "_if")]
-    widest = model.itemFactors.select(F.max(_norm(F.col("features")))).scalar()
     todo = users.select(F.col(user_col).cast("int").alias(model.getUserCol())).distinct()
     done = []
     while True:
@@ -198,7 +206,7 @@ def top_k(
             F.max(F.when(F.col("rank") == k, F.col("_exact"))).alias("_kth"),
             F.first("_unorm").alias("_unorm"),
         )
-        bound = F.col("_floor") + F.lit(SINGLE_PRECISION_SLACK) * F.col("_unorm") * widest
+        bound = F.col("_floor") + F.lit(SINGLE_PRECISION_SLACK) * F.col("_unorm") * F.lit(widest)
         exact = (F.col("_returned") < width) | (F.col("_kth") > bound)
         flagged = per_user.filter(~exact).select("user_idx").checkpoint(eager=True)
         done.append(best.join(flagged, "user_idx", "left_anti"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.scores import match_percent
 from ..sources.models import from_factors
 from .dictionary import dictionary_from_store, index_to_id
-from .factors import top_k
+from .factors import item_statistics, top_k
 
 OK, UNKNOWN, COLD = "ok", "unknown_user", "cold_user"
 RESULT_COLUMNS = ("user_id", "status", "rank", "item_id", "score", "match_pct")
@@ -80,6 +80,7 @@ class Recommender:
             self.users = self.users.persist()
             self.items = self.items.persist()
         self.model = model or from_factors(spark, user_factors, candidates)
+        self.item_stats = item_statistics(self.model)
 
     def release(self) -> None:
         """Drop the persisted lookup tables."""
@@ -106,7 +107,9 @@ class Recommender:
         classified = self.classify(ids, user_col)
         ok_users = classified.filter(F.col("status") == OK).select(user_col, "user_idx")
         model_users = ok_users.select(F.col("user_idx").alias(self.model.getUserCol()))
-        ranked = top_k(self.model, model_users, self.k, user_col=self.model.getUserCol(), items=self.items)
+        ranked = top_k(
+            self.model, model_users, self.k, user_col=self.model.getUserCol(), items=self.items, item_stats=self.item_stats
+        )
         answered = ok_users.join(ranked, "user_idx", "inner").select(
             user_col,
             F.lit(OK).alias("status"),
