@@ -8,7 +8,13 @@ TABLES = ("reviews", "review_lines", "features", "user_factors", "item_factors",
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """A scale folder under TEST_DATA_DIR; the small 'odd' copy is optional and skipped when absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not os.path.isdir(path):
+        import pytest
+
+        pytest.skip("no 'odd' table folder beside the scale folders")
+    return path
 
 
 def duck(tables_dir: str):
