@@ -20,10 +20,6 @@ from ..config import ensure_checkpointing
 _PART, _MONO, _SIZE, _START = "_rank_part", "_rank_mono", "_rank_size", "_rank_start"
 
 
-def default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def index_in_order(
     df: DataFrame,
     order: list[Column],
@@ -33,13 +29,16 @@ def index_in_order(
     """Add ``index_col`` (bigint, 0-based) following ``order``.
 
     ``order`` must be a total order (end it with a unique column) so that
-    the numbering is fully determined by the data.
+    the numbering is fully determined by the data.  Without ``partitions``
+    the range shuffle uses the session's partition count and adaptive
+    execution may merge neighbouring ranges when they are small; merged
+    ranges stay contiguous and in order, so the numbering is unchanged.
     """
     spark = df.sparkSession
     ensure_checkpointing(spark)
-    n = partitions or default_partitions(df)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     numbered = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MONO))
         .checkpoint(eager=True)
