@@ -28,7 +28,9 @@ def jobs() -> dict:
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
                 returns = getattr(fn, "__annotations__", {}).get("return")
-                if code is not None and code.co_varnames[:2] == ("spark", "tables_dir") and returns == "DataFrame":
+                defaults = len(fn.__defaults__ or ())
+                takes_folder = code is not None and code.co_varnames[:2] == ("spark", "tables_dir")
+                if takes_folder and code.co_argcount - defaults == 2 and returns == "DataFrame":
                     found[name] = fn
     return found
 

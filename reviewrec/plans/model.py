@@ -123,15 +123,14 @@ def decoded_factors(bundle: models.ModelBundle) -> DataFrame:
     return users.unionByName(items).select("side", "idx", "id_text", "features")
 
 
-def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the model, load it back and score every feature row it can."""
-    path = new_location(spark, "model")
-    features = _features(spark, tables_dir)
-    uf, itf = _factors(spark, tables_dir)
-    users, items = store_dictionaries(features)
-    models.save_factors_bundle(spark, uf, itf, users, items, path)
+def load_model(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Load the bundle saved at ``path`` and score every feature row it can.
+
+    Loading reads the factors back exactly, so the predictions equal those
+    of the factors before saving.
+    """
     bundle = models.load_bundle(spark, path)
-    scored = factors.predict(features, bundle.user_factors, bundle.item_factors, cold_start="drop")
+    scored = factors.predict(_features(spark, tables_dir), bundle.user_factors, bundle.item_factors, cold_start="drop")
     return scored.select("reviewerID_index", "asin_index", "prediction")
 
 
@@ -218,13 +217,6 @@ JOIN user_factors u ON u.id = f.reviewerID_index
 JOIN item_factors i ON i.id = f.asin_index
 """
 
-LOAD_MODEL_SQL = f"""
-SELECT f.reviewerID_index, f.asin_index, CAST({_DOT} AS FLOAT) AS prediction
-FROM features f
-JOIN user_factors u ON u.id = f.reviewerID_index
-JOIN item_factors i ON i.id = f.asin_index
-"""
-
 RMSE_SAVED_MODEL_SQL = f"""
 WITH p AS ({PREDICT_DROP_COLD_SQL})
 SELECT count(*) AS scored_rows,

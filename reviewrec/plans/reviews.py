@@ -62,20 +62,18 @@ def write_review_store(spark: SparkSession, tables_dir: str, location: str | Non
 
 
 def write_sample(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Write the rating triples as gzip Parquet over an older sample; read back."""
+    """Write every review's rating triple as a gzip Parquet sample at ``location``; read it back.
+
+    Whatever sample was there before is replaced.
+    """
     path = location or new_location(spark, "sample")
-    ratings = columns.to_ratings(reviews(spark, tables_dir))
-    # An older sample at the same place, which the write must replace.
-    src.write_sample(ratings.limit(5), path)
-    src.write_sample(ratings, path)
+    src.write_sample(columns.to_ratings(reviews(spark, tables_dir)), path)
     return src.read_sample(spark, path)
 
 
-def read_sample(spark: SparkSession, tables_dir: str, location: str | None = None, parts: int = 4) -> DataFrame:
-    """Write the rating triples as several part files, then read the whole folder."""
-    path = location or new_location(spark, "sample")
-    src.write_sample(columns.to_ratings(reviews(spark, tables_dir)).repartition(parts), path)
-    return src.read_sample(spark, path)
+def read_sample(spark: SparkSession, location: str) -> DataFrame:
+    """A stored rating sample: every part file of its folder."""
+    return src.read_sample(spark, location).select(*RATING_COLUMNS)
 
 
 def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +160,6 @@ TO_RATINGS_SQL = "SELECT asin, reviewerID, overall FROM reviews"
 
 WRITE_SAMPLE_SQL = TO_RATINGS_SQL
 
-READ_SAMPLE_SQL = TO_RATINGS_SQL
-
 CAST_FEATURES_SQL = """
 SELECT asin, reviewerID,
        CASE WHEN isnan(overall) OR overall >= 2147483648 OR overall <= -2147483649 THEN NULL

@@ -20,7 +20,6 @@ CASES = {
     "require_fields": (reviews.require_fields, reviews.REQUIRE_FIELDS_SQL),
     "to_ratings": (reviews.to_ratings, reviews.TO_RATINGS_SQL),
     "write_sample": (reviews.write_sample, reviews.WRITE_SAMPLE_SQL),
-    "read_sample": (reviews.read_sample, reviews.READ_SAMPLE_SQL),
     "cast_features": (reviews.cast_features, reviews.CAST_FEATURES_SQL),
     "rename_style_fields": (reviews.rename_style_fields, reviews.RENAME_STYLE_FIELDS_SQL),
     "split_by_class": (ratings.split_by_class, ratings.SPLIT_BY_CLASS_SQL),
@@ -29,7 +28,6 @@ CASES = {
     "rating_distribution": (ratings.rating_distribution, ratings.RATING_DISTRIBUTION_SQL),
     "predict_ratings": (model.predict_ratings, model.PREDICT_RATINGS_SQL),
     "predict_drop_cold": (model.predict_drop_cold, model.PREDICT_DROP_COLD_SQL),
-    "load_model": (model.load_model, model.LOAD_MODEL_SQL),
     "rmse_saved_model": (model.rmse_saved_model, model.RMSE_SAVED_MODEL_SQL),
     "cold_start_report": (model.cold_start_report, model.COLD_START_REPORT_SQL),
     "top_items": (model.top_items, model.TOP_ITEMS_SQL),

@@ -50,8 +50,12 @@ def test_feature_store_refuses_to_overwrite(spark):
 def test_sample_write_replaces_older_output(spark):
     d = data_dir("sf0.001")
     loc = new_location(spark, "test-sample")
+    # An older sample at the same place, which the job must replace.
+    older = spark.createDataFrame([("OLD", "OLD", 1.0)], "asin string, reviewerID string, overall double")
+    src.write_sample(older, loc)
     got = reviews.write_sample(spark, d, location=loc)
     assert got.count() == spark.read.parquet(f"{d}/reviews.parquet").count()
+    assert got.filter(F.col("asin") == "OLD").count() == 0
     assert all(f.endswith(".gz.parquet") for f in os.listdir(loc.replace("file:", "")) if f.endswith(".parquet"))
 
 
@@ -86,3 +90,13 @@ def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i + 1: v for i, v in enumerate(lines)}
+
+
+def test_read_sample_reads_every_part(spark):
+    d = data_dir("sf0.001")
+    loc = new_location(spark, "test-parts")
+    triples = spark.read.parquet(f"{d}/reviews.parquet").select("asin", "reviewerID", "overall")
+    src.write_sample(triples.repartition(5), loc)
+    got = reviews.read_sample(spark, loc)
+    bag = lambda df: sorted(repr(tuple(r)) for r in df.collect())
+    assert bag(got) == bag(triples)
