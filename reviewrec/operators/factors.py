@@ -196,10 +196,12 @@ def top_k(
         )
         w = Window.partitionBy("user_idx").orderBy(F.col("_exact").desc(), F.col("item_idx").asc())
         ranked = scored.withColumn("rank", F.row_number().over(w))
-        best = ranked.filter(F.col("rank") <= k)
         if complete:
-            done.append(best)
+            done.append(ranked.filter(F.col("rank") <= k))
             break
+        # Both the check and the answer read the ranked candidates: keep them.
+        ranked = ranked.checkpoint(eager=True)
+        best = ranked.filter(F.col("rank") <= k)
         per_user = ranked.groupBy("user_idx").agg(
             F.count("*").alias("_returned"),
             F.min("_single").cast("double").alias("_floor"),
