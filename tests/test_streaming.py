@@ -96,3 +96,23 @@ def test_publish_responses_once_per_request(spark):
     sent = streams.publish_responses(spark, d)
     ids = [r["request_id"] for r in sent.collect()]
     assert len(ids) == len(set(ids)) > 0
+
+
+def test_folder_channel_streams_new_publishes_once(spark):
+    from reviewrec.streaming.channels import Channel, publish
+
+    channel = Channel(new_location(spark, "test-channel"))
+    # Made-up message values for the test.
+    msgs = spark.createDataFrame([('"U1"',), ('"U2"',)], "value string")
+    publish(msgs, channel)
+    out, ckpt = new_location(spark, "test-out"), new_location(spark, "test-ckpt")
+
+    def run():
+        stream = subscribe(spark, channel, starting="earliest")
+        jobs.run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(out))
+        return spark.read.parquet(out).count()
+
+    assert run() == 2
+    publish(msgs, channel, name="later")
+    assert run() == 4
+    assert run() == 4
