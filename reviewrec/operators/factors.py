@@ -49,8 +49,10 @@ def train(
     checkpoint folder, so a lost executor does not replay all iterations
     (and thirty iterations do not overflow the task stack).  The ratings are
     split into ``num_blocks`` user and item blocks; by default one block per
-    ``RATINGS_PER_BLOCK`` ratings, at most the shuffle partition count, so
-    small inputs do not pay for many tiny tasks and large ones use the cluster.
+    ``RATINGS_PER_BLOCK`` ratings, at most one per core of the cluster
+    (``defaultParallelism``), so small inputs do not pay for many tiny tasks
+    and large ones use every core without an all-to-all exchange between
+    far more blocks than cores.
     """
     spark = ratings.sparkSession
     ensure_checkpointing(spark)
@@ -60,7 +62,7 @@ def train(
         F.col(rating_col).cast("float").alias(rating_col),
     )
     if num_blocks is None:
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = spark.sparkContext.defaultParallelism
         num_blocks = max(1, min(most, math.ceil(data.count() / RATINGS_PER_BLOCK)))
     als = ALS(
         rank=rank,
