@@ -31,13 +31,17 @@ def candidate_items(item_factors: DataFrame, features: DataFrame) -> DataFrame:
     return item_factors.join(known, "id", "left_semi")
 
 
-def classify_users(users: DataFrame, features: DataFrame, user_factors: DataFrame, user_col: str = "user_id") -> DataFrame:
-    """Add user_idx and status to a table of ids."""
+def user_table(features: DataFrame, user_factors: DataFrame, user_col: str = "user_id") -> DataFrame:
+    """(user id, user_idx, _trained): each stored reviewer's index and whether the model has factors for it."""
     table = dictionary_from_store(features, "reviewerID", "reviewerID_index").select(
         F.col("reviewerID").alias(user_col), F.col("reviewerID_index").cast("bigint").alias("user_idx")
     )
     trained = user_factors.select(F.col("id").cast("bigint").alias("user_idx"), F.lit(True).alias("_trained"))
-    resolved = users.join(table, user_col, "left").join(trained, "user_idx", "left")
+    return table.join(trained, "user_idx", "left")
+
+
+def _with_status(ids: DataFrame, users: DataFrame, user_col: str) -> DataFrame:
+    resolved = ids.join(users, user_col, "left")
     status = (
         F.when(F.col("user_idx").isNull(), F.lit(UNKNOWN))
         .when(F.col("_trained").isNull(), F.lit(COLD))
@@ -46,6 +50,11 @@ def classify_users(users: DataFrame, features: DataFrame, user_factors: DataFram
     return resolved.withColumn("status", status).drop("_trained")
 
 
+def classify_users(users: DataFrame, features: DataFrame, user_factors: DataFrame, user_col: str = "user_id") -> DataFrame:
+    """Add user_idx and status (ok, unknown_user, cold_user) to a table of distinct ids."""
+    return _with_status(users, user_table(features, user_factors, user_col), user_col)
+
+
 class Recommender:
     """Lookup tables and model for answering recommendation requests.
 
@@ -66,11 +75,7 @@ class Recommender:
     ):
         spark = features.sparkSession
         self.k, self.scale = k, scale
-        table = dictionary_from_store(features, "reviewerID", "reviewerID_index").select(
-            F.col("reviewerID").alias("user_id"), F.col("reviewerID_index").cast("bigint").alias("user_idx")
-        )
-        trained = user_factors.select(F.col("id").cast("bigint").alias("user_idx"), F.lit(True).alias("_trained"))
-        self.users = table.join(trained, "user_idx", "left")
+        self.users = user_table(features, user_factors)
         self.names = index_to_id(features, "asin", "asin_index").select(
             F.col("asin_index").cast("bigint").alias("item_idx"), F.col("asin").alias("item_id")
         )
@@ -88,13 +93,8 @@ class Recommender:
         self.items.unpersist()
 
     def classify(self, ids: DataFrame, user_col: str = "user_id") -> DataFrame:
-        resolved = ids.join(self.users.withColumnRenamed("user_id", user_col), user_col, "left")
-        status = (
-            F.when(F.col("user_idx").isNull(), F.lit(UNKNOWN))
-            .when(F.col("_trained").isNull(), F.lit(COLD))
-            .otherwise(F.lit(OK))
-        )
-        return resolved.withColumn("status", status).drop("_trained")
+        """Add user_idx and status to a table of distinct ids."""
+        return _with_status(ids, self.users.withColumnRenamed("user_id", user_col), user_col)
 
     def recommend(self, users: DataFrame, user_col: str = "user_id") -> DataFrame:
         """(user_id, status, rank, item_id, score, match_pct) for each distinct id.
