@@ -52,6 +52,11 @@ def publish_requests(spark: SparkSession, tables_dir: str, channel: Channel | No
 
 
 def serve_requests_to(spark: SparkSession, tables_dir: str, channel: Channel | None = None) -> DataFrame:
+    """Serve the request topic once through; answers (and, given a channel, published responses).
+
+    The model and lookup tables are prepared once and released when the
+    stream ends; the answers are read back from their per-batch folders.
+    """
     out, ckpt = new_location(spark, "answers"), new_location(spark, "serve-checkpoint")
     recommender = Recommender(
         tables.read(spark, tables_dir, "features"),
