@@ -1,5 +1,8 @@
 """Hot-key joins equal plain joins; distributed numbering equals a sort."""
 
+import contextlib
+import io
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,3 +47,19 @@ def test_index_in_order_equals_sorted_numbering(spark, ids):
         freq[x] = freq.get(x, 0) + 1
     order = sorted(freq, key=lambda x: (-freq[x], x.encode("utf-8")))
     assert got == {x: i for i, x in enumerate(order)}
+
+
+def test_split_join_on_a_key_holding_a_third_of_rows(spark):
+    # Made-up skewed rows for the test: key 0 holds a third of all rows.
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 997 + 1).alias("k"), F.col("id").alias("v")
+    )
+    table = spark.range(0, 998).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    hot = joins.hot_keys(rows, "k", min_rows=5000, max_keys=10)
+    assert [r[0] for r in hot.collect()] == [0]
+    got = joins.split_join(rows, table, "k", "inner", hot)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain()
+    assert "BroadcastHashJoin" in buf.getvalue()
+    assert _bag(got.select("k", "v", "w")) == _bag(rows.join(table, "k").select("k", "v", "w"))
