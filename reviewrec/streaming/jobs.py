@@ -37,6 +37,17 @@ from .channels import Channel, publish
 LINE_KEYS = ("file_name", "line_no")
 
 
+def _triggered(writer, available_now: bool | str):
+    """``True``: process what is available, then stop; ``False``: run continuously,
+    one micro-batch after another; a string such as ``'10 seconds'``: run
+    continuously at that interval."""
+    if available_now is True:
+        return writer.trigger(availableNow=True)
+    if isinstance(available_now, str):
+        return writer.trigger(processingTime=available_now)
+    return writer
+
+
 def run_to_end(query) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -52,12 +63,12 @@ def read_lines_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_
     return reader.load(path)
 
 
-def ingest_stream(lines: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
+def ingest_stream(lines: DataFrame, store_path: str, checkpoint: str, available_now: bool | str = True):
     """Parse each distinct landed line once and append it to the review store."""
     unique = lines.dropDuplicates(list(LINE_KEYS))
     parsed = parse_reviews(unique, keep=LINE_KEYS)
     writer = parsed.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now)
     return writer.start(store_path)
 
 
@@ -89,7 +100,7 @@ def serve(
     out: str,
     checkpoint: str,
     channel: Channel | None = None,
-    available_now: bool = True,
+    available_now: bool | str = True,
 ):
     """Answer a stream of decoded requests; write answers under ``out`` and publish them.
 
@@ -110,7 +121,7 @@ def serve(
             publish(stored.select(value.alias("value")), channel, name=f"batch-{batch_id}")
 
     writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now)
     return writer.start()
 
 
@@ -118,7 +129,7 @@ def decoded_responses_stream(stream: DataFrame) -> DataFrame:
     return decode_responses(stream.select("topic_partition", "msg_offset", "ts", "value")).drop("value")
 
 
-def first_usable_stream(decoded: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def first_usable_stream(decoded: DataFrame, out: str, checkpoint: str, available_now: bool | str = True):
     """Running first usable response per user; each trigger's updated rows go to ``out``.
 
     The final answer per user is the earliest of its emitted rows (an
@@ -130,7 +141,7 @@ def first_usable_stream(decoded: DataFrame, out: str, checkpoint: str, available
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     writer = first.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _triggered(writer, available_now)
     return writer.start()
 
 
