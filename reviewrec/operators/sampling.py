@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import ensure_checkpointing
 from ..functions.random import DEFAULT_SEED, DRAW_BITS, draw, uniform
 from .joins import MIN_HOT_ROWS, hot_keys_from_counts, split_join
 from .ranking import index_in_order
@@ -98,7 +99,10 @@ def stratum_quotas(df: DataFrame, by: str, n: int, seed: int = DEFAULT_SEED) ->
     remainders, ties decided by a seeded hash of the stratum, then by the
     stratum itself.  Null strata are excluded.  Arithmetic is exact (decimal).
     """
-    counts = df.filter(F.col(by).isNotNull()).groupBy(by).agg(F.count("*").alias("rows"))
+    # One row per stratum; checkpointed because the total, the leftover and
+    # the ranking all read it, and recomputing it would rescan the data.
+    ensure_checkpointing(df.sparkSession)
+    counts = df.filter(F.col(by).isNotNull()).groupBy(by).agg(F.count("*").alias("rows")).checkpoint(eager=True)
     total = counts.agg(F.sum("rows")).first()[0] or 0
     take = min(max(int(n), 0), int(total))
     if total == 0:
