@@ -1,10 +1,12 @@
 """Loading the engine's tables from a folder of Parquet files.
 
 A folder holds one Parquet dataset per table, named ``<table>.parquet``.
-``read`` can attach a stable row identity taken from the file metadata (file
-name and row position).  It costs no shuffle and no data read, is the same
-however Spark splits the files into partitions, and tells apart rows that are
-exact copies, so seeded sampling draws each copy independently.
+``read`` can attach a stable row identity taken from the file metadata (a
+hash of the file's path and the row's position in the file).  It costs no
+shuffle and no data read, is the same however Spark splits the files into
+partitions, is unique even when files in different sub-folders share a name,
+and tells apart rows that are exact copies, so seeded sampling draws each
+copy independently.
 """
 
 from __future__ import annotations
@@ -37,13 +39,13 @@ def read(spark: SparkSession, tables_dir: str, name: str, row_id: bool = False)
 
 
 def with_file_row_id(df: DataFrame) -> DataFrame:
-    """Add ``_row_id`` = '<file name>:<row index>' to a file-backed DataFrame.
+    """Add ``_row_id`` = '<hash of file path>:<row index>' to a file-backed DataFrame.
 
     Must be applied to the scan itself, before any other projection.
     """
     return df.select(
         "*",
         F.concat_ws(
-            ":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string")
+            ":", F.hex(F.xxhash64(F.col("_metadata.file_path"))), F.col("_metadata.row_index").cast("string")
         ).alias(ROW_ID),
     )
