@@ -15,7 +15,8 @@ Every row gets a seeded 52-bit draw from its identity (see
 * Stratified sampling applies the same scheme per product, with exact
   largest-remainder quotas.  Products with many rows have their parameters
   broadcast (their number is bounded), so no task receives a whole hot
-  product; small products are ranked whole.
+  product; small products are ranked whole.  Only the narrow (product, row
+  id, draw) projection is shuffled; the chosen ids select the full rows.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ SPAN = 1 << DRAW_BITS
 _U = "_draw"
 # Width of the wait-list in standard deviations.
 Z = 10.0
+# Chosen row ids are broadcast to select full rows when they fit in this
+# many bytes (at a generous ID_BYTES per id); beyond it they are shuffled.
+ID_BYTES = 64
+BROADCAST_ID_BYTES = 512 * 1024 * 1024
 
 
 def sample_fraction(df: DataFrame, fraction: float, id_col: str, seed: int = DEFAULT_SEED, purpose: str = "fraction") -> DataFrame:
@@ -155,12 +160,18 @@ def sample_by_quota(
 
     ``quotas`` has columns (by, rows, quota).  Rows of strata absent from
     ``quotas`` or with quota 0 are never drawn.
+
+    The choice is made on a narrow projection (stratum, row id, draw), so
+    only that is shuffled by stratum; the chosen ids (exactly sum(quota) of
+    them) then select the full rows with a semi-join, broadcast when that
+    many ids fit in ``BROADCAST_ID_BYTES`` and shuffled by id otherwise.
     """
     hot = hot_keys_from_counts(quotas, by, "rows", hot_rows)
     lo_t, hi_t = _group_bounds(F.col("rows"), F.col("quota"))
     params = quotas.filter(F.col("quota") > 0).select(by, "quota", lo_t.alias("_lo"), hi_t.alias("_hi"))
+    narrow = df.select(by, id_col, draw(purpose, seed, id_col).alias(_U))
 
-    keyed = split_join(df.withColumn(_U, draw(purpose, seed, id_col)), params, by, "inner", hot)
+    keyed = split_join(narrow, params, by, "inner", hot)
     tally = keyed.groupBy(by).agg(
         F.count_if(F.col(_U) < F.col("_lo")).alias("_acc"),
         F.count_if((F.col(_U) >= F.col("_lo")) & (F.col(_U) < F.col("_hi"))).alias("_wait"),
@@ -177,20 +188,19 @@ def sample_by_quota(
             .withColumn("_hi", F.when(F.col("_full"), F.lit(SPAN)).otherwise(F.col("_hi")))
             .drop("_full")
         )
-        keyed = split_join(df.withColumn(_U, draw(purpose, seed, id_col)), params, by, "inner", hot)
+        keyed = split_join(narrow, params, by, "inner", hot)
         tally = keyed.groupBy(by).agg(F.count_if(F.col(_U) < F.col("_lo")).alias("_acc"))
 
-    accepted = keyed.filter(F.col(_U) < F.col("_lo"))
+    accepted = keyed.filter(F.col(_U) < F.col("_lo")).select(id_col)
     waiting = keyed.filter((F.col(_U) >= F.col("_lo")) & (F.col(_U) < F.col("_hi")))
     waiting = split_join(waiting, tally.select(by, "_acc"), by, "inner", hot)
     w = Window.partitionBy(by).orderBy(F.col(_U), F.col(id_col))
-    chosen = (
-        waiting.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") + F.col("_acc") <= F.col("quota"))
-        .drop("_rn", "_acc")
-    )
-    cols = df.columns
-    return accepted.select(*cols).unionByName(chosen.select(*cols))
+    ranked = waiting.withColumn("_rn", F.row_number().over(w))
+    chosen = accepted.unionByName(ranked.filter(F.col("_rn") + F.col("_acc") <= F.col("quota")).select(id_col))
+    count = quotas.agg(F.sum("quota")).first()[0] or 0
+    if count * ID_BYTES <= BROADCAST_ID_BYTES:
+        chosen = F.broadcast(chosen)
+    return df.join(chosen, id_col, "left_semi")
 
 
 def stratified_sample(

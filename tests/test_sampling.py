@@ -140,3 +140,12 @@ def test_spread_rows_keeps_content(spark):
     a = ratings.spread_rows(spark, d, partitions=7)
     assert a.rdd.getNumPartitions() == 7
     assert _bag(a) == _bag(tables.read(spark, d, "features"))
+
+
+def test_stratified_sample_same_when_ids_are_shuffled_not_broadcast(spark, monkeypatch):
+    df = _reviews(spark)
+    a = sampling.stratified_sample(df, "asin", 800, ROW_ID, seed=6)
+    monkeypatch.setattr(sampling, "BROADCAST_ID_BYTES", 0)
+    b = sampling.stratified_sample(df, "asin", 800, ROW_ID, seed=6)
+    assert a.count() == 800
+    assert _bag(a) == _bag(b)
