@@ -22,10 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import ensure_checkpointing
 from ..schema import REVIEW_COLUMNS, REVIEW_ID, REVIEW_SCHEMA
 from .store import Store, read, write
 
 _CORRUPT = "_corrupt_record"
+# Input splits whose line offsets are broadcast to the scan (about 100 bytes each).
+MAX_BROADCAST_SPLITS = 2_000_000
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -89,23 +92,36 @@ def read_review_lines(spark: SparkSession, path: str, partitions: int | None = N
     split's starting byte), a per-file running total of those counts gives
     each split its first line number, and a line's number is that plus its
     position in the split.  A gzip file cannot be split, so it is read by
-    one task; the lines are then spread over ``partitions`` (default: the
-    shuffle partition count) so parsing runs in parallel.
+    one task; when there are fewer files than cores, the lines are spread
+    over ``partitions`` (default: the shuffle partition count) so parsing
+    runs in parallel.  With at least as many files as cores the scan is
+    already parallel and the lines are not shuffled.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raw = spark.read.text(path).select(
+    text = spark.read.text(path)
+    spread = partitions or (
+        int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if len(text.inputFiles()) < spark.sparkContext.defaultParallelism
+        else None
+    )
+    raw = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value"),
     )
+    # One row per input split (no text): checkpointed, counted, and joined to
+    # the lines map-side while it is small, so the text itself never moves.
+    ensure_checkpointing(spark)
     splits = raw.groupBy("file_name", "_split").agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
     earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select(
         "file_name", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
-    )
+    ).checkpoint(eager=True)
+    if starts.count() <= MAX_BROADCAST_SPLITS:
+        starts = F.broadcast(starts)
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
-    return raw.join(starts, ["file_name", "_split"]).select("file_name", line_no.alias("line_no"), "value").repartition(n)
+    lines = raw.join(starts, ["file_name", "_split"]).select("file_name", line_no.alias("line_no"), "value")
+    return lines.repartition(spread) if spread else lines
 
 
 def read_reviews_json(spark: SparkSession, path: str, lenient_vote: bool = False) -> DataFrame:
