@@ -116,3 +116,34 @@ def test_folder_channel_streams_new_publishes_once(spark):
     publish(msgs, channel, name="later")
     assert run() == 4
     assert run() == 4
+
+
+def test_serve_restart_answers_each_request_once(spark):
+    from reviewrec import tables
+    from reviewrec.operators.recommend import Recommender
+    from reviewrec.streaming.channels import Channel
+
+    d = data_dir("odd")
+    log = spark.read.parquet(f"{d}/request_log.parquet")
+    landing = new_location(spark, "test-requests")
+    out, ckpt = new_location(spark, "test-answers"), new_location(spark, "test-serve-ckpt")
+    recommender = Recommender(
+        tables.read(spark, d, "features"), tables.read(spark, d, "user_factors"), tables.read(spark, d, "item_factors")
+    )
+
+    def run():
+        stream = jobs.decoded_requests(subscribe(spark, Channel(landing), starting="earliest"))
+        jobs.run_to_end(jobs.serve(stream, recommender, out, ckpt))
+
+    log.filter("msg_offset % 2 = 0").write.parquet(f"{landing}/first")
+    run()
+    # The rest lands, with copies of requests already answered.
+    log.filter("msg_offset % 2 = 1").unionByName(log.filter("msg_offset % 2 = 0").limit(30)).write.parquet(f"{landing}/second")
+    run()
+    run()
+    ids = [r["request_id"] for r in spark.read.parquet(out).select("request_id").collect()]
+    valid = serving.decode_requests(spark, d).filter(F.col("user_id").isNotNull()).select(
+        F.concat_ws("-", "topic_partition", "msg_offset").alias("request_id")
+    ).distinct()
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r[0] for r in valid.collect()}
