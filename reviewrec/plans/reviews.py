@@ -20,6 +20,7 @@ LINE_KEYS = ("file_name", "line_no")
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review store table as stored."""
     return tables.read(spark, tables_dir, "reviews")
 
 
