@@ -77,7 +77,8 @@ def sample_n(df: DataFrame, n: int, id_col: str, seed: int = DEFAULT_SEED, purpo
         return df.limit(0)
     u = draw(purpose, seed, id_col)
     keyed = df.withColumn(_U, u)
-    lo, hi = _bounds(n, total)
+    z = Z
+    lo, hi = _bounds(n, total, z)
     while True:
         got = keyed.agg(
             F.count_if(F.col(_U) < lo).alias("a"),
@@ -86,8 +87,10 @@ def sample_n(df: DataFrame, n: int, id_col: str, seed: int = DEFAULT_SEED, purpo
         accepted, waiting = got["a"], got["w"]
         if accepted <= n <= accepted + waiting:
             break
-        # The cut fell outside the wait-list (vanishingly rare): widen it.
-        lo, hi = (0, hi) if accepted > n else (lo, SPAN)
+        # The cut fell outside the wait-list (vanishingly rare): widen it
+        # step by step, so the wait-list stays as small as the data allows.
+        z = max(z * 4, 1.0)
+        lo, hi = _bounds(n, total, z) if z < 1e6 else (0, SPAN)
     head = keyed.filter(F.col(_U) < lo)
     cut = (
         keyed.filter((F.col(_U) >= lo) & (F.col(_U) < hi))
