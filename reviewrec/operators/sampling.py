@@ -171,28 +171,32 @@ def sample_by_quota(
     """
     hot = hot_keys_from_counts(quotas, by, "rows", hot_rows)
     lo_t, hi_t = _group_bounds(F.col("rows"), F.col("quota"))
-    params = quotas.filter(F.col("quota") > 0).select(by, "quota", lo_t.alias("_lo"), hi_t.alias("_hi"))
+    params = quotas.filter(F.col("quota") > 0).select(by, "rows", "quota", lo_t.alias("_lo"), hi_t.alias("_hi"))
     narrow = df.select(by, id_col, draw(purpose, seed, id_col).alias(_U))
 
-    keyed = split_join(narrow, params, by, "inner", hot)
-    tally = keyed.groupBy(by).agg(
-        F.count_if(F.col(_U) < F.col("_lo")).alias("_acc"),
-        F.count_if((F.col(_U) >= F.col("_lo")) & (F.col(_U) < F.col("_hi"))).alias("_wait"),
-        F.first("quota").alias("quota"),
-    )
-    bad = tally.filter((F.col("_acc") > F.col("quota")) | (F.col("_acc") + F.col("_wait") < F.col("quota")))
-    if bad.limit(1).count() > 0:
-        # A cut fell outside its wait-list (vanishingly rare): rank those
-        # strata whole by giving them the full range.
-        bad_keys = bad.select(by).withColumn("_full", F.lit(True))
+    z = Z
+    while True:
+        keyed = split_join(narrow, params, by, "inner", hot)
+        tally = keyed.groupBy(by).agg(
+            F.count_if(F.col(_U) < F.col("_lo")).alias("_acc"),
+            F.count_if((F.col(_U) >= F.col("_lo")) & (F.col(_U) < F.col("_hi"))).alias("_wait"),
+            F.first("quota").alias("quota"),
+        )
+        bad = tally.filter((F.col("_acc") > F.col("quota")) | (F.col("_acc") + F.col("_wait") < F.col("quota")))
+        if bad.limit(1).count() == 0:
+            break
+        # A cut fell outside its wait-list (vanishingly rare): widen the
+        # wait-lists of those strata step by step, to their full range at last.
+        z = max(z * 4, 1.0)
+        wide_lo, wide_hi = _group_bounds(F.col("rows"), F.col("quota"), z) if z < 1e6 else (F.lit(0), F.lit(SPAN))
+        flagged = F.col("_bad").isNotNull()
         params = (
-            params.join(bad_keys, by, "left")
-            .withColumn("_lo", F.when(F.col("_full"), F.lit(0)).otherwise(F.col("_lo")))
-            .withColumn("_hi", F.when(F.col("_full"), F.lit(SPAN)).otherwise(F.col("_hi")))
-            .drop("_full")
+            params.join(bad.select(by, F.lit(True).alias("_bad")), by, "left")
+            .withColumn("_lo", F.when(flagged, wide_lo).otherwise(F.col("_lo")).cast("bigint"))
+            .withColumn("_hi", F.when(flagged, wide_hi).otherwise(F.col("_hi")).cast("bigint"))
+            .drop("_bad")
+            .checkpoint(eager=True)
         )
-        keyed = split_join(narrow, params, by, "inner", hot)
-        tally = keyed.groupBy(by).agg(F.count_if(F.col(_U) < F.col("_lo")).alias("_acc"))
 
     accepted = keyed.filter(F.col(_U) < F.col("_lo")).select(id_col)
     waiting = keyed.filter((F.col(_U) >= F.col("_lo")) & (F.col(_U) < F.col("_hi")))

@@ -149,3 +149,13 @@ def test_stratified_sample_same_when_ids_are_shuffled_not_broadcast(spark, monke
     b = sampling.stratified_sample(df, "asin", 800, ROW_ID, seed=6)
     assert a.count() == 800
     assert _bag(a) == _bag(b)
+
+
+def test_stratified_sample_widening_is_exact(spark, monkeypatch):
+    # Zero-width wait-lists force every stratum through the widening path.
+    df = _reviews(spark)
+    want = sampling.stratified_sample(df, "asin", 700, ROW_ID, seed=8)
+    monkeypatch.setattr(sampling, "Z", 0.0)
+    got = sampling.stratified_sample(df, "asin", 700, ROW_ID, seed=8)
+    assert got.count() == 700
+    assert _bag(got) == _bag(want)
