@@ -44,6 +44,12 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/reviewrec/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``, on any file system that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 # Target bytes per task for scans and shuffles on a cluster.
 PARTITION_BYTES = 256 * 1024 * 1024
 

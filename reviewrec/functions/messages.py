@@ -26,8 +26,14 @@ def encode_request(user_id: Column) -> Column:
 
 
 def parsed(value: Column) -> Column:
-    """The message text parsed once as a variant (null when it is not JSON)."""
-    return F.try_parse_json(value)
+    """The message text parsed once as a variant (null unless it is one JSON value).
+
+    The parser ignores what follows the first value, so the text is parsed as
+    the first element of an array; its hash must come back as the second.
+    """
+    end = F.hex(F.xxhash64(value))
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), end, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == end, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def request_user(v: Column) -> Column:

@@ -46,9 +46,9 @@ def rename_style_fields(
 
     By default ``style`` becomes ``_style`` and the map key ``style name``
     becomes ``style_name``.  Every rename given is applied.  A column rename
-    onto an existing column raises at once; a map that would end up holding
-    one key twice makes the job fail when it runs (Spark's duplicate-map-key
-    check), so the job never returns a silently merged map.
+    onto an existing column raises at once; a map that holds both the old and
+    the new key makes the job fail when it runs, whatever Spark's own policy
+    for duplicate keys is.
     """
     columns = {"style": "_style"} if columns is None else dict(columns)
     map_keys = {"style name": "style_name"} if map_keys is None else dict(map_keys)
@@ -65,7 +65,12 @@ def rename_style_fields(
                 expr = F.when(k == F.lit(old), F.lit(new)).otherwise(expr)
             return expr
 
-        out = out.withColumn(map_col, F.transform_keys(F.col(map_col), rename_key))
+        both = F.lit(False)
+        for old, new in map_keys.items():
+            both = both | (F.map_contains_key(map_col, old) & F.map_contains_key(map_col, new))
+        clash = F.raise_error(F.lit(f"{map_col} holds a key and its new name: {map_keys}"))
+        renamed = F.transform_keys(F.col(map_col), rename_key)
+        out = out.withColumn(map_col, F.when(both, clash.cast("map<string,string>")).otherwise(renamed))
     return out.withColumnsRenamed(columns)
 
 

@@ -10,8 +10,6 @@ recommendation, which never materialises the user-by-item score table.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +19,9 @@ from ..functions.scores import dot
 from .joins import hot_keys, split_join
 
 USER, ITEM, RATING = "reviewerID_index", "asin_index", "overall"
-# Ratings per ALS block when the block count is chosen from the data.
-RATINGS_PER_BLOCK = 200_000
+# User and item blocks of a training run.  The factors depend on it, so it is
+# the same on every cluster; a block should hold at most a few million ratings.
+NUM_BLOCKS = 10
 # Bound on |single-precision score - exact score| per unit of |u|*|v|: five
 # products summed in float carry at most about 6 * 2**-24 relative error.
 SINGLE_PRECISION_SLACK = 1e-6
@@ -40,7 +39,7 @@ def train(
     rating_col: str = RATING,
     cold_start: str = "drop",
     checkpoint_interval: int = 10,
-    num_blocks: int | None = None,
+    num_blocks: int = NUM_BLOCKS,
 ) -> ALSModel:
     """Fit explicit-feedback ALS; indices must fit in 32 bits.
 
@@ -48,11 +47,9 @@ def train(
     iterations is cut every ``checkpoint_interval`` steps in the shared
     checkpoint folder, so a lost executor does not replay all iterations
     (and thirty iterations do not overflow the task stack).  The ratings are
-    split into ``num_blocks`` user and item blocks; by default one block per
-    ``RATINGS_PER_BLOCK`` ratings, at most one per core of the cluster
-    (``defaultParallelism``), so small inputs do not pay for many tiny tasks
-    and large ones use every core without an all-to-all exchange between
-    far more blocks than cores.
+    split into ``num_blocks`` user and item blocks; raise it with the data, to
+    about one block per million ratings.  The same ratings, seed and
+    ``num_blocks`` give the same factors on any cluster.
     """
     spark = ratings.sparkSession
     ensure_checkpointing(spark)
@@ -61,9 +58,6 @@ def train(
         F.col(item_col).cast("int").alias(item_col),
         F.col(rating_col).cast("float").alias(rating_col),
     )
-    if num_blocks is None:
-        most = spark.sparkContext.defaultParallelism
-        num_blocks = max(1, min(most, math.ceil(data.count() / RATINGS_PER_BLOCK)))
     als = ALS(
         rank=rank,
         maxIter=max_iter,

@@ -57,6 +57,16 @@ def sample_n(spark: SparkSession, tables_dir: str, n: int = 10_000_000, seed: in
     return sampling.sample_n(_reviews(spark, tables_dir), n, ROW_ID, seed).select(*REVIEW_COLUMNS)
 
 
+def sample_n_small(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly 1,000 reviews, uniformly, for a quick look at the store."""
+    return sample_n(spark, tables_dir, n=1_000)
+
+
+def stratified_sample_small(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly 1,000 reviews in which every product keeps its share."""
+    return stratified_sample(spark, tables_dir, n=1_000)
+
+
 def approx_sample_n(spark: SparkSession, tables_dir: str, n: int = 1_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """About n reviews in one pass (Bernoulli with p = min(1, n/rows))."""
     return sampling.approx_sample_n(_reviews(spark, tables_dir), n, ROW_ID, seed).select(*REVIEW_COLUMNS)

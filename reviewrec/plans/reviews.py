@@ -9,7 +9,7 @@ from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import columns
 from ..operators.sampling import sample_n as draw_n
-from ..schema import RATING_COLUMNS, REVIEW_ID
+from ..schema import RATING_COLUMNS, REVIEW_COLUMNS, REVIEW_ID
 from ..sources import reviews as src
 from ..sources.store import Store
 from ..sources.store import read as read_store
@@ -41,7 +41,8 @@ def read_reviews_with_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rename_style_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """style becomes _style; map key 'style name' becomes 'style_name'."""
-    return columns.rename_style_fields(columns.review_columns(reviews(spark, tables_dir)))
+    renamed = columns.rename_style_fields(reviews(spark, tables_dir))
+    return renamed.select(*("_style" if c == "style" else c for c in REVIEW_COLUMNS))
 
 
 def to_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import new_location
+from ..config import new_location, path_exists
 
 USER, ITEM = "reviewerID_index", "asin_index"
 
@@ -90,6 +90,13 @@ def from_factors(
     return ALSModel.load(path)
 
 
+def _free(spark: SparkSession, path: str, overwrite: bool) -> str:
+    """The write mode for a bundle's parts; raises if ``path`` is taken and may not be overwritten."""
+    if not overwrite and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; pass overwrite=True to replace the model there")
+    return "overwrite" if overwrite else "errorifexists"
+
+
 def save_bundle(
     bundle: ModelBundle,
     path: str,
@@ -98,7 +105,7 @@ def save_bundle(
     item_col: str = ITEM,
 ) -> None:
     """Save model and dictionaries; fails if ``path`` exists unless ``overwrite``."""
-    mode = "overwrite" if overwrite else "errorifexists"
+    mode = _free(bundle.model.userFactors.sparkSession, path, overwrite)
     writer = bundle.model.write()
     if overwrite:
         writer = writer.overwrite()
@@ -119,8 +126,8 @@ def save_factors_bundle(
     rank: int = 5,
     overwrite: bool = False,
 ) -> None:
-    """Save factor tables kept outside MLlib together with both dictionaries."""
-    mode = "overwrite" if overwrite else "errorifexists"
+    """Save factor tables kept outside MLlib together with both dictionaries; fails like ``save_bundle``."""
+    mode = _free(spark, path, overwrite)
     write_factors(spark, user_factors, item_factors, f"{path}/als", rank, mode=mode)
     user_dictionary.write.mode(mode).parquet(f"{path}/user_dictionary")
     item_dictionary.write.mode(mode).parquet(f"{path}/item_dictionary")

@@ -27,6 +27,7 @@ from ..schema import REVIEW_COLUMNS, REVIEW_ID, REVIEW_SCHEMA
 from .store import Store, read, write
 
 _CORRUPT = "_corrupt_record"
+_END = "_end"
 # Input splits whose line offsets are broadcast to the scan (about 100 bytes each).
 MAX_BROADCAST_SPLITS = 2_000_000
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -45,7 +46,8 @@ def _parse_schema() -> T.StructType:
     fields = [
         T.StructField(f.name, T.VariantType() if f.name == "vote" else f.dataType) for f in REVIEW_SCHEMA.fields
     ]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
+    objects = T.ArrayType(T.StructType(fields + [T.StructField(_END, T.StringType())]))
+    return T.StructType([T.StructField("objects", objects), T.StructField(_CORRUPT, T.StringType())])
 
 
 def _vote(v: Column, lenient: bool) -> tuple[Column, Column]:
@@ -59,7 +61,7 @@ def _vote(v: Column, lenient: bool) -> tuple[Column, Column]:
     if lenient:
         text = F.regexp_replace(F.try_variant_get(v, "$", "string"), ",", "")
         is_text = kind == F.lit("STRING")
-        numeric = text.rlike(r"^[+-]?[0-9]+$")
+        numeric = text.rlike(r"^[+-]?[0-9]+\z")
         value = F.when(is_text & numeric, text.try_cast("int")).otherwise(value)
         ok = ok | is_text
     return value, ok
@@ -75,11 +77,19 @@ def parse_reviews(
 
     Columns are ``keep`` (carried from the input, e.g. file name and line
     number) followed by the eleven review fields in store order.
+
+    The JSON parser stops at the end of the first value and ignores what
+    follows.  So the line is parsed as the first element of an array whose
+    second one holds the line's hash; the hash comes back in second place
+    only if the line is a single value.
     """
-    parsed = lines.select(*keep, F.col(value_col).alias("_line"), F.from_json(F.col(value_col), _parse_schema(), PARSE_OPTIONS).alias("_r"))
+    end = F.hex(F.xxhash64(value_col))
+    wrapped = F.concat(F.lit('{"objects":['), F.col(value_col), F.lit(f',{{"{_END}":"'), end, F.lit('"}]}'))
+    parsed = lines.select(*keep, end.alias(_END), F.from_json(wrapped, _parse_schema(), PARSE_OPTIONS).alias("_json"))
+    parsed = parsed.withColumn("_r", F.get("_json.objects", F.lit(0)))
     vote, vote_ok = _vote(F.col("_r.vote"), lenient_vote)
-    complete = F.col("_line").rlike(r"\}\s*$")
-    valid = F.col("_r").isNotNull() & F.col(f"_r.{_CORRUPT}").isNull() & complete & vote_ok
+    complete = F.get("_json.objects", F.lit(1))[_END] == F.col(_END)
+    valid = F.col("_r").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull() & complete & vote_ok
     cols = [F.col(f"_r.{c}").alias(c) if c != "vote" else vote.alias("vote") for c in REVIEW_COLUMNS]
     return parsed.filter(valid).select(*keep, *cols)
 

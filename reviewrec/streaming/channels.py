@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ..config import path_exists
 from ..schema import REQUEST_LOG_SCHEMA
 
 MESSAGE_COLUMNS = ("topic_partition", "msg_offset", "ts", "value")
@@ -76,13 +77,17 @@ def publish(values: DataFrame, channel: Channel, name: str | None = None) -> Non
 
     A folder channel numbers the new messages after the ones it holds, in
     partition 0, stamped with the current time, and writes them to the
-    sub-folder ``name`` (replacing an earlier publish of that name; a fresh
-    name by default).
+    sub-folder ``name`` (a fresh one by default).  A name that has already
+    been published in full is left as it is, so a replayed batch isn't
+    delivered twice.
     """
     if channel.is_kafka:
         values.select(F.col("value").cast("string").alias("value")).write.format("kafka").options(**channel.options).save()
         return
     spark = values.sparkSession
+    target = f"{channel.path}/{name or uuid.uuid4().hex}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
     try:
         start = replay(spark, channel).agg(F.max("msg_offset")).first()[0]
     except AnalysisException:
@@ -94,5 +99,4 @@ def publish(values: DataFrame, channel: Channel, name: str | None = None) -> Non
         F.current_timestamp().alias("ts"),
         F.col("value").cast("string").alias("value"),
     )
-    target = f"{channel.path}/{name or uuid.uuid4().hex}"
     numbered.write.format(channel.format).options(**channel.options).mode("overwrite").save(target)

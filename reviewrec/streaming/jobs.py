@@ -81,17 +81,21 @@ def decoded_requests(stream: DataFrame) -> DataFrame:
 
 
 def answer(requests: DataFrame, recommender: Recommender) -> DataFrame:
-    """(request_id, user_id, status, scores, asin_list) for each valid request."""
+    """(request_id, user_id, status, scores, asin_list) for each valid request.
+
+    A reviewer for whom no product can be named gets empty lists.
+    """
     valid = requests.filter(F.col("user_id").isNotNull())
     lists = as_lists(recommender.recommend(valid.select("user_id")))
-    lists = lists.withColumns(
+    joined = split_join(valid.select("request_id", "user_id"), lists, "user_id", "left", hot_keys(valid, "user_id"))
+    answers = joined.withColumns(
         {
+            "status": F.coalesce(F.col("status"), F.lit("ok")),
             "scores": F.coalesce(F.col("scores"), F.array().cast("array<double>")),
             "asin_list": F.coalesce(F.col("asin_list"), F.array().cast("array<string>")),
         }
     )
-    joined = split_join(valid.select("request_id", "user_id"), lists, "user_id", "inner", hot_keys(valid, "user_id"))
-    return joined.select("request_id", "user_id", "status", "scores", "asin_list")
+    return answers.select("request_id", "user_id", "status", "scores", "asin_list")
 
 
 def serve(
