@@ -103,19 +103,17 @@ class ToxicityModel:
         for start in range(0, len(words), GROUP):
             matrix = _matrix(words[start : start + GROUP])
             letters, sizes = _letters(matrix), np.count_nonzero(matrix, axis=1)
-            own = np.full(len(matrix), -1.0)
-            for i, mark in enumerate(_matrix(self.landmarks)):
-                mark = mark[None, : len(self.landmarks[i])]
+            for i, landmark in enumerate(self.landmarks):
+                mark = _matrix([landmark])[:, : len(landmark)]
                 shared = np.bitwise_count(letters & _letters(mark))
                 near = np.flatnonzero(
                     (shared >= OVERLAP * int(_letters(mark)[0]).bit_count()) & (sizes < 2 * mark.size) & (sizes >= SUBSEQUENCE)
                 )
-                if not len(near):
-                    continue
-                close = matrix[near, : 2 * mark.size]
-                new = own[near] < 0
-                own[near[new]] = subsequence_kernel(close[new], close[new])
-                found[start + near, i] = subsequence_kernel(close, mark) / np.sqrt(own[near] * subsequence_kernel(mark, mark))
+                # The whole word, and its beginning alone: landmarks are often stems.
+                for width in (2 * mark.size, mark.size) if len(near) else ():
+                    close = matrix[near, :width]
+                    own = subsequence_kernel(close, close) * subsequence_kernel(mark, mark)
+                    found[start + near, i] = np.maximum(found[start + near, i], subsequence_kernel(close, mark) / np.sqrt(own))
         return found
 
     def decide(self, kernels: np.ndarray) -> np.ndarray:
@@ -151,8 +149,8 @@ def _sentences(docs: DataFrame, sample_docs: int) -> DataFrame:
 def _landmarks(sentences: DataFrame, count: int) -> list[bytes]:
     """The words, or beginnings of words, that set toxic sentences apart most clearly.
 
-    A word counts once for each different word before it, so that many copies
-    of one text don't make its words look telling.
+    A word counts once for each different pair of words around it, so that
+    many copies of one text don't make its words look telling.
     """
 
     def words(batches):
@@ -160,12 +158,12 @@ def _landmarks(sentences: DataFrame, count: int) -> list[bytes]:
             rows = []
             for toxic, text in zip(batch.column("toxic").to_pylist(), text_bytes(batch.column("sentence"))):
                 found = [word.strip(EDGES) for word in split_words(text)]
-                rows += [(toxic, word, before) for before, word in zip([b"", *found], found)]
+                rows += [(toxic, word, before + b" " + after) for before, word, after in zip([b"", *found], found, [*found[1:], b""])]
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.bool_(), pa.binary(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, ["toxic", "word", "before"])
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", "word", "around"])
 
     counts = (
-        sentences.mapInArrow(words, "toxic boolean, word binary, before binary")
+        sentences.mapInArrow(words, "toxic boolean, word binary, around binary")
         .filter(F.octet_length("word") >= STEM)
         .distinct()
         .groupBy("word")
