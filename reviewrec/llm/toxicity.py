@@ -97,7 +97,8 @@ class ToxicityModel:
     def kernels(self, words: list[bytes]) -> np.ndarray:
         """Normalised kernel of each word with each landmark.
 
-        It is 0 where too few letters are shared or the word is twice as long.
+        It is 1 where the word begins with the landmark, and 0 where too few
+        letters are shared or the word is otherwise twice as long.
         """
         found = np.zeros((len(words), len(self.landmarks)))
         for start in range(0, len(words), GROUP):
@@ -109,11 +110,12 @@ class ToxicityModel:
                 near = np.flatnonzero(
                     (shared >= OVERLAP * int(_letters(mark)[0]).bit_count()) & (sizes < 2 * mark.size) & (sizes >= SUBSEQUENCE)
                 )
-                # The whole word, and its beginning alone: landmarks are often stems.
-                for width in (2 * mark.size, mark.size) if len(near) else ():
-                    close = matrix[near, :width]
+                if len(near):
+                    close = matrix[near, : 2 * mark.size]
                     own = subsequence_kernel(close, close) * subsequence_kernel(mark, mark)
-                    found[start + near, i] = np.maximum(found[start + near, i], subsequence_kernel(close, mark) / np.sqrt(own))
+                    found[start + near, i] = subsequence_kernel(close, mark) / np.sqrt(own)
+                # Landmarks are often stems: a word that begins with one counts as equal to it.
+                found[start + np.flatnonzero((matrix[:, : mark.size] == mark).all(1)), i] = 1
         return found
 
     def decide(self, kernels: np.ndarray) -> np.ndarray:
