@@ -106,10 +106,14 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFi
     and every text is then of unknown language.
     """
     labelled = docs.select("lang", "text").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
-    chosen = labelled.join(sizes, "lang").filter(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(1_000_003.0 * sample_docs) / F.col("docs")
-    )
+    sizes = {
+        row["lang"]: row["docs"]
+        for row in labelled.groupBy("lang").agg(F.count("*").alias("docs")).orderBy(F.desc("docs"), "lang").collect()
+    }
+    if not sizes:
+        return LanguageFilters.build({})
+    share = F.create_map(*(F.lit(x) for lang, docs in sizes.items() for x in (lang, sample_docs / docs)))[F.col("lang")]
+    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
 
     def count(batches):
         for batch in batches:
@@ -125,7 +129,7 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFi
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     # At most 1 / USUAL n-grams of a language can be usual.
     usual = counts.join(totals, "lang").filter(F.col("n") >= F.col("total") * USUAL)
-    grams: dict[str, list[int]] = {row["lang"]: [] for row in sizes.orderBy(F.desc("docs"), "lang").collect()}
+    grams: dict[str, list[int]] = {lang: [] for lang in sizes}
     for row in usual.select("lang", "gram").collect():
         grams[row["lang"]].append(row["gram"])
     return LanguageFilters.build({lang: np.array(found, np.int64).view(np.uint64) for lang, found in grams.items()})
