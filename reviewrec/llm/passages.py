@@ -1,10 +1,11 @@
 """Passages that several documents share, found by content-defined chunking.
 
-A rolling gear hash runs over the text, and a chunk ends wherever its low
-bits are zero.  The place depends on the last few bytes only, so text that is
-inserted or left out moves no boundary but those next to it, and a shared
-passage is cut into the same chunks everywhere.  Chunks are matched by
-digest; the first document that has a chunk keeps it.
+A rolling gear hash runs over the text, and a chunk ends wherever the hash is
+the lowest among its neighbours.  The place depends on a few bytes around it
+only, so text that is inserted or left out moves no boundary but those next to
+it, and a shared passage is cut into the same chunks everywhere.  Text that
+repeats one word is cut at each repeat.  Chunks are matched by digest; the
+first document that has a chunk keeps it.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from .common import stored, text_bytes
 
-# Bytes that the rolling hash depends on, and zero bits that end a chunk: 48 bytes on average.
+# Bytes that the rolling hash depends on.
 REACH = 16
-CUT = 1 / 48
-# Repeated chunks in a row must be this long to count as a passage.
-LEAST_BYTES = 160
+# Places on either side that a chunk's end is compared with, so chunks have twice that many bytes on average.
+NEIGHBOURS = 24
+# Repeated chunks in a row must be this long to count as a passage.  Up to a
+# chunk is lost at either end, so this finds passages of 50 words and more.
+LEAST_BYTES = 140
 
 GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 16, 256, dtype=np.uint16)
 
@@ -37,12 +40,22 @@ def chunk_ends(text: bytes) -> np.ndarray:
     rolled = np.zeros(len(values), np.uint16)
     for back in range(min(REACH, len(values))):
         rolled[back:] += values[: len(values) - back] << np.uint16(back)
-    ends = np.flatnonzero(rolled < int(CUT * (1 << 16))) + 1
+    # The lowest hash of ever wider windows, up to NEIGHBOURS on both sides.
+    edge = np.full(NEIGHBOURS, np.iinfo(np.uint16).max, np.uint16)
+    lowest, width, window = np.concatenate((edge, rolled, edge)), 1, 2 * NEIGHBOURS + 1
+    while width < window:
+        step = min(width, window - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    ends = np.flatnonzero(rolled == lowest) + 1
     return ends if len(ends) and ends[-1] == len(text) else np.append(ends, len(text))
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk of every document: doc_id, nth, start, size (bytes) and digest."""
+    """The chunks of every document: doc_id, nth, start, size (bytes) and digest.
+
+    Equal chunks that follow each other are one row with their size in all.
+    """
 
     def run(batches):
         for batch in batches:
@@ -51,13 +64,16 @@ def chunks(docs: DataFrame) -> DataFrame:
                     continue
                 ends = chunk_ends(text)
                 starts = np.concatenate(([0], ends[:-1]))
+                digests = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts, ends)), np.uint64, len(ends))
+                new = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
+                starts, digests = starts[new], digests[new]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(ends), doc_id, np.int64)),
-                        pa.array(np.arange(len(ends))),
+                        pa.array(np.full(len(starts), doc_id, np.int64)),
+                        pa.array(np.arange(len(starts))),
                         pa.array(starts),
-                        pa.array(ends - starts),
-                        pa.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts, ends)], pa.uint64()).view(pa.int64()),
+                        pa.array(np.diff(starts, append=len(text))),
+                        pa.array(digests.view(np.int64)),
                     ],
                     ["doc_id", "nth", "start", "size", "digest"],
                 )

@@ -102,3 +102,11 @@ def test_shared_passages(documents, odd_texts):
     # The very long text is repeated too; nothing else is.
     assert {r["doc_id"] for r in got} == {second, second + 7}
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_every_passage_of_fifty_words_is_found(documents):
+    passages = [prose(n, 50) for n in range(40)] + ["repeated " * 60, "so " * 200]
+    texts = [f"{prose(100 + n, 9)} {p} {prose(200 + n, 9)}" for n, p in enumerate(passages)]
+    texts += [f"{prose(300 + n, 30)} {p} {prose(400 + n, 30)}" for n, p in enumerate(passages)]
+    found = {(r["doc_id"], r["first_doc_id"]) for r in repeated_passages(documents(texts)).collect()}
+    assert found == {(len(passages) + n, n) for n in range(len(passages))}
