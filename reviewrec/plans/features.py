@@ -11,6 +11,7 @@ from ..functions.messages import decode_requests
 from ..functions.random import DEFAULT_SEED
 from ..operators import classes, dictionary, lookup
 from ..operators.columns import cast_features
+from ..operators.identity import with_content_id
 from ..schema import RATING_COLUMNS, REVIEW_ID
 from ..sources.features import read_features, write_features
 from ..sources.store import Store
@@ -90,7 +91,7 @@ def build_features_from(
 
 def build_features(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Reviews to encoded, five-star-balanced feature rows in a new feature store."""
-    reviews = tables.read(spark, tables_dir, "reviews", row_id=True)
+    reviews = with_content_id(usable_ratings(tables.read(spark, tables_dir, "reviews", row_id=True)))
     return build_features_from(spark, reviews, new_location(spark, "feature_store"), seed)
 
 

@@ -10,15 +10,16 @@ from .. import tables
 from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import factors, sampling, stats
+from ..operators.identity import with_content_id
 from ..schema import FEATURE_COLUMNS, REVIEW_ID
 from ..sources import models
 from ..tables import ROW_ID
-from .features import build_features_from
+from .features import build_features_from, usable_ratings
 
 
 def _features(spark: SparkSession, tables_dir: str, row_id: bool = False) -> DataFrame:
     df = tables.read(spark, tables_dir, "features", row_id=row_id)
-    return df.select(*FEATURE_COLUMNS, *([ROW_ID] if row_id else []))
+    return with_content_id(df.select(*FEATURE_COLUMNS, ROW_ID)) if row_id else df.select(*FEATURE_COLUMNS)
 
 
 def _factors(spark: SparkSession, tables_dir: str):
@@ -187,7 +188,7 @@ def split_rating_sides(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
 
 def retrain_from_store(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rebuild features from the review store, train and evaluate, save a new bundle."""
-    reviews = tables.read(spark, tables_dir, "reviews", row_id=True)
+    reviews = with_content_id(usable_ratings(tables.read(spark, tables_dir, "reviews", row_id=True)))
     location = new_location(spark, "retrain")
     build_features_from(spark, reviews, location, seed)
     stored = spark.read.parquet(f"{location}/features")

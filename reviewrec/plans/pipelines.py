@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import new_location
 from ..functions.random import DEFAULT_SEED
+from ..operators.identity import with_content_id
 from ..operators.recommend import Recommender
 from ..schema import REVIEW_ID
 from ..sources.models import load_bundle
@@ -28,7 +29,7 @@ def reviews_to_recommendations(
     """
     root = new_location(spark, "pipeline")
     store = Store(f"{root}/reviews")
-    ingest_lines(spark, review_lines(spark, tables_dir), store)
+    ingest_lines(spark, with_content_id(review_lines(spark, tables_dir)), store)
     sample = sample_store(spark, store, f"{root}/sample", n, seed)
     sampled = spark.read.parquet(f"{root}/sample")
     build_features_from(spark, sampled, f"{root}/features", seed, id_col=REVIEW_ID)

@@ -10,12 +10,14 @@ from .. import tables
 from ..functions.random import DEFAULT_SEED
 from ..operators import classes, sampling, stats
 from ..operators.columns import to_ratings
+from ..operators.identity import with_content_id
 from ..schema import FEATURE_COLUMNS, RATING_COLUMNS, REVIEW_COLUMNS
 from ..tables import ROW_ID
 
 
-def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read(spark, tables_dir, "reviews", row_id=True)
+def _reviews(spark: SparkSession, tables_dir: str, fields=REVIEW_COLUMNS) -> DataFrame:
+    """Reviews with the fields that a job needs, and an id for each row that depends on these only."""
+    return with_content_id(tables.read(spark, tables_dir, "reviews", row_id=True).select(*fields, ROW_ID))
 
 
 def split_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def imbalance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_ratings(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every minority rating plus about one in ``ratio`` five-star ratings."""
-    return classes.balance(_reviews(spark, tables_dir), ROW_ID, seed=seed).select(*RATING_COLUMNS)
+    return classes.balance(_reviews(spark, tables_dir, RATING_COLUMNS), ROW_ID, seed=seed).select(*RATING_COLUMNS)
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_report(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Counts per rating value before and after five-star undersampling."""
-    rated = _reviews(spark, tables_dir).filter(F.col("overall").isNotNull())
+    rated = _reviews(spark, tables_dir, RATING_COLUMNS).filter(F.col("overall").isNotNull())
     after = classes.balance(rated, ROW_ID, seed=seed)
     return stats.balance_report(rated, after)
 
@@ -94,7 +96,7 @@ def approx_stratified_sample(spark: SparkSession, tables_dir: str, n: int = 1_00
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read(spark, tables_dir, "features", row_id=True)
+    return with_content_id(tables.read(spark, tables_dir, "features", row_id=True).select(*FEATURE_COLUMNS, ROW_ID))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -8,6 +8,7 @@ from .. import tables
 from ..config import new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import columns
+from ..operators.identity import with_content_id
 from ..operators.sampling import sample_n as draw_n
 from ..schema import RATING_COLUMNS, REVIEW_COLUMNS, REVIEW_ID
 from ..sources import reviews as src
@@ -115,11 +116,13 @@ def sample_store(
     """Exactly min(n, eligible) ratings of stored reviews with a product id, as gzip Parquet.
 
     The asin filter reaches the store's scan; rows are identified by their
-    position in the stored files, so the draw does not depend on partitioning.
+    review id or else by their content, so the draw does not depend on how the
+    store is laid out.
     """
     stored = read_store(spark, store)
     if REVIEW_ID not in stored.columns:
-        stored = tables.with_file_row_id(stored).withColumnRenamed(ROW_ID, REVIEW_ID)
+        placed = columns.with_item(tables.with_file_row_id(stored)).select(*RATING_COLUMNS, ROW_ID)
+        stored = with_content_id(placed).withColumnRenamed(ROW_ID, REVIEW_ID)
     eligible = columns.with_item(stored)
     chosen = draw_n(eligible, n, REVIEW_ID, seed).select(*RATING_COLUMNS, REVIEW_ID)
     src.write_sample(chosen, out)
@@ -139,7 +142,7 @@ def ingest_and_sample(
 ) -> DataFrame:
     """Raw lines to a new review store and a fixed-size gzip Parquet rating sample."""
     store = Store(new_location(spark, "review_store"))
-    ingest_lines(spark, review_lines(spark, tables_dir), store)
+    ingest_lines(spark, with_content_id(review_lines(spark, tables_dir)), store)
     return sample_store(spark, store, new_location(spark, "sample"), n, seed)
 
 

@@ -5,8 +5,8 @@ A folder holds one Parquet dataset per table, named ``<table>.parquet``.
 hash of the file's path and the row's position in the file).  It costs no
 shuffle and no data read, is the same however Spark splits the files into
 partitions, is unique even when files in different sub-folders share a name,
-and tells apart rows that are exact copies, so seeded sampling draws each
-copy independently.
+and tells apart rows that are exact copies.  It changes when the table is
+copied; ``operators.identity`` turns it into an id that doesn't.
 """
 
 from __future__ import annotations
