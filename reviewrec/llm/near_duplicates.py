@@ -8,10 +8,11 @@ full shingle sets decide.
 Passages and families of copies that many documents share would make some
 lists very long.  Two similar documents share many retained values, so it is
 enough to list each document under its rarest ones.  A list that is still
-long belongs to a large family; its members are compared with the member most
-like all others and with one that differs from list to list, instead of all
-with all.  Pairs that the links found so far have already joined are not
-checked again.
+long belongs to a large family; its members are first compared with the member
+most like all others and with one that differs from list to list, which joins
+most of them.  Those that are still apart are then compared with the whole
+family, block by block, so no link is lost.  Pairs that the links found so far
+have already joined are not checked again.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,13 @@ SKETCH = 48
 # Retained values that two documents of similarity 0.8 share at least, but for
 # one pair in ten million.
 SHARED = 22
-# Lists up to this length are compared all with all.
+# Lists up to this length are compared all with all at once.
 SHORT_LIST = 16
+# Shingles in a block of a large family, about; a document counts as DOC_SHINGLES more.
+BLOCK_SHINGLES = 1 << 18
+DOC_SHINGLES = 128
+# Shingles that two blocks are compared on at a time.
+COLUMNS = 4096
 # An estimate may fall short of the true similarity by this many standard errors.
 ERRORS = 4.5
 
@@ -164,6 +171,76 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _families(listed: DataFrame) -> DataFrame:
+    """Documents that long lists bring together, directly or through others: doc and family."""
+    lists = listed.groupBy("value").agg(F.count("*").alias("members"), F.min("doc").alias("a")).filter(F.col("members") > SHORT_LIST)
+    together = connected(listed.join(lists, "value").select("a", F.col("doc").alias("b")).distinct())
+    return together.select(F.col("id").alias("doc"), F.col("component").alias("family"))
+
+
+def common_shingles(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``first`` shares with each one of ``second``."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets))), len(sets)) for sets in (first, second)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    found = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, len(shared), COLUMNS):
+        part, has = shared[start : start + COLUMNS], []
+        for values, owners, count in sides:
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            known = part[at] == values
+            has.append(np.zeros((count, len(part)), np.float32))
+            has[-1][owners[known], at[known]] = 1
+        found += has[0] @ has[1].T
+    return found.astype(np.int64)
+
+
+def _links_within(families: DataFrame, labels: DataFrame, classes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links (a, b) between members of one family that ``labels`` leave apart.
+
+    Of two such members at least one is outside the family's largest group, so
+    these are compared with all members.  Both sides are cut into blocks of
+    documents of about the same size; one link per document and group is
+    returned.
+    """
+    members = families.join(labels, F.col("doc") == F.col("id"), "left").select("doc", "family", F.coalesce("component", "doc").alias("label"))
+    groups = members.groupBy("family", "label").agg(F.count("*").alias("docs"))
+    largest = groups.groupBy("family").agg(F.max_by("label", F.struct("docs", "label")).alias("largest"), F.count("*").alias("groups"))
+    # Sizes of similar documents are at most one step apart.
+    step = F.floor(F.log(F.col("n")) / (0.001 - math.log(similarity))).alias("step")
+    members = stored(
+        members.join(largest.filter("groups > 1"), "family").join(classes.select("doc", "n"), "doc")
+        .select("doc", "family", "label", (F.col("label") != F.col("largest")).alias("outside"), "n", step)
+    )
+    blocks = members.groupBy("family", "step").agg(F.ceil(F.sum(F.col("n") + DOC_SHINGLES) / BLOCK_SHINGLES).alias("blocks"))
+    block = F.struct("step", F.pmod(F.xxhash64("doc"), F.col("blocks")).alias("nth")).alias("block")
+    members = members.join(blocks, ["family", "step"]).select("doc", "family", "label", "outside", block)
+    used = stored(members.groupBy("family", "block").agg(F.max("outside").alias("outside")))
+    tasks = used.filter("outside").select("family", F.col("block").alias("first")).join(
+        used.select("family", F.col("block").alias("second")), "family"
+    ).filter(F.abs(F.col("first.step") - F.col("second.step")) <= 1)
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(members, "doc")
+    sides = [
+        texts.filter(chosen).withColumnRenamed("block", side).join(tasks, ["family", side])
+        .select("family", "first", "second", F.lit(side == "first").alias("is_first"), "doc", "label", "text")
+        for side, chosen in (("first", F.col("outside")), ("second", F.lit(True)))
+    ]
+
+    def compare(table):
+        percent = round(similarity * 100)
+        sides = [table.filter(pc.equal(table["is_first"], side)) for side in (True, False)]
+        sets = [[shingles(text, size) for text in text_bytes(side["text"])] for side in sides]
+        docs, labels = ([side[name].to_numpy() for side in sides] for name in ("doc", "label"))
+        both = common_shingles(*sets)
+        sizes = [np.array(list(map(len, side))) for side in sets]
+        similar = 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
+        a, b = np.nonzero(similar & (labels[0][:, None] != labels[1]))
+        one = np.unique(np.stack((a, labels[1][b])), axis=1, return_index=True)[1]
+        return pa.table({"a": docs[0][a[one]], "b": docs[1][b[one]]})
+
+    return sides[0].unionByName(sides[1]).groupBy("family", "first", "second").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """Group documents that are linked by similar texts.
 
@@ -187,8 +264,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     side = {s: classes.select(F.col("doc").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}")) for s in "ab"}
     estimate = _estimate(F.col("sketch_a"), F.col("sketch_b"))
     floor = similarity - ERRORS * math.sqrt(similarity * (1 - similarity) / SKETCH)
+    listed = stored(_listed(classes, similarity))
     pairs = stored(
-        _candidates(_listed(classes, similarity)).join(side["a"], "a").join(side["b"], "b")
+        _candidates(listed).join(side["a"], "a").join(side["b"], "b")
         .filter(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * (similarity - 1e-9))
         .select("a", "b", estimate.alias("estimate"))
         .filter(F.col("estimate") >= floor)
@@ -204,8 +282,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, similarity: float = SI
     apart = pairs.join(label["a"], "a", "left").join(label["b"], "b", "left").filter(
         F.coalesce("label_a", "a") != F.coalesce("label_b", "b")
     )
-    links = links.unionByName(_verified(apart, texts, size, similarity))
+    links = stored(links.unionByName(_verified(apart, texts, size, similarity)))
     labels = connected(links)
+    further = stored(_links_within(_families(listed), labels, classes, docs, size, similarity))
+    if not further.isEmpty():
+        labels = connected(links.unionByName(further))
 
     groups = classes.join(labels, F.col("doc") == F.col("id"), "left").select("content", F.coalesce("component", "doc").alias("group"))
     component = F.coalesce("group", "doc_id")

@@ -73,6 +73,16 @@ def test_near_duplicates(documents, odd_texts):
     assert all(got[i]["kept"] == (components[i] == i) for i in range(len(texts)))
 
 
+def test_near_duplicates_made_of_shared_passages(documents):
+    # Every passage is in about half of the documents, and only few documents agree in nearly all passages.
+    draw = random.Random(5)
+    texts = [" ".join(prose(1000 + 2 * part + draw.randrange(2), 20) for part in range(12)) for _ in range(250)]
+    components, _ = expected_components(texts, 4)
+    assert 20 < sum(c != i for i, c in enumerate(components)) < 200
+    got = rows_by_id(near.near_duplicates(documents(texts), size=4))
+    assert [got[i]["component_id"] for i in range(len(texts))] == components
+
+
 def test_near_duplicates_of_nothing(documents):
     assert near.near_duplicates(documents([])).count() == 0
 
