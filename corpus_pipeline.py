@@ -4,7 +4,7 @@
 2. Of each group of near duplicates one document stays.
 3. Documents that quote a benchmark are dropped.
 4. Sources are mixed to their target weights; documents may repeat.
-5. What is left is encoded and written to token files.
+5. What is left is encoded and written to token files, in the order of the mix.
 
 Each stage takes (spark, docs, tables_dir) and works on all that the stage
 before it kept.  All but the last return documents with their columns
@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewrec import tables
 from reviewrec.config import new_location
@@ -48,9 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents' token ids to files and index them."""
+    """Write the documents' token ids to files, in the order that their Parquet files hold them, and index them."""
     path = new_location(spark, "training-tokens")
-    write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    file = F.col("_metadata.file_name")
+    # Names are no order: from the 100,000th part on, numbers have more digits.
+    order = F.struct(F.regexp_extract(file, r"part-(\d+)", 1).cast("bigint").alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, order=order)
     return read_token_files(spark, path)
 
 

@@ -1,6 +1,6 @@
 """Token ids of a corpus in compressed files that can be searched.
 
-Documents are sorted by id, encoded and packed into blocks; every row of the
+Documents are sorted, by id unless another order is given, encoded and packed into blocks; every row of the
 Parquet output is one block: the documents in it with their lengths, and the
 bit-planes of a wavelet matrix over their tokens.  A block can be read whole,
 or asked for single tokens, counts and places of occurrence (``wavelet``).
@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .pieces import PieceEncoder, tokenizer_json
@@ -25,12 +25,13 @@ BLOCK_TOKENS = 1 << 20
 BLOCK_SCHEMA = "part bigint, block bigint, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, planes array<binary>"
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0) -> None:
-    """Encode every document and write the ids, by ascending doc_id, to ``path``.
+def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0, order: Column | None = None) -> None:
+    """Encode every document and write the ids, by ascending ``order``, to ``path``.
 
     No special tokens are added but ``end_id`` after each document, so null
-    and empty texts have that one id.  Rows that repeat a doc_id stand next
-    to each other, ordered by text; rows without an id come first.
+    and empty texts have that one id.  ``order`` is doc_id if not given: rows
+    that repeat one then stand next to each other, ordered by text, and rows
+    without an id come first.
     """
     definition = tokenizer_json(tokenizer_path)
 
@@ -61,7 +62,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         {"part": pa.int64(), "block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
          "n_tokens": pa.int64(), "planes": pa.list_(pa.binary())}
     )
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    doc_id = F.col("doc_id").cast("bigint")
+    placed = docs.select(doc_id.alias("doc_id"), "text", (doc_id if order is None else order).alias("place"))
+    ordered = placed.repartitionByRange("place").sortWithinPartitions("place", "doc_id", "text").drop("place")
     ordered.mapInArrow(pack, BLOCK_SCHEMA).write.parquet(path)
 
 

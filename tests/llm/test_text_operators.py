@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from texts import prose, rows_by_id
@@ -133,6 +134,17 @@ def test_token_files(spark, documents, odd_texts, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_files_keep_the_training_order(spark, documents, tmp_path):
+    docs = documents([prose(i, 5 + i % 7) for i in range(60)], source=["a" if i % 3 else "b" for i in range(60)])
+    path = str(tmp_path / "mixed")
+    mixing.apply_mix(docs, mixing.mix(docs)).write.parquet(path)
+    parts = sorted(name for name in os.listdir(path) if name.startswith("part-"))
+    expected = [r["doc_id"] for name in parts for r in spark.read.parquet(f"{path}/{name}").coalesce(1).collect()]
+    assert expected != sorted(expected)
+    index = corpus_pipeline.write_tokens(spark, spark.read.parquet(path), "")
+    assert [r["doc_id"] for r in index.orderBy("start").collect()] == expected
+
+
 @pytest.mark.parametrize("length, top", [(0, 5), (1, 1), (513, 2), (1024, 9), (3000, 70_000), (600, 1)])
 def test_wavelet_matrix(length, top):
     tokens = np.random.default_rng(length).integers(0, top, length)
