@@ -78,11 +78,12 @@ def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS,
     ``repeats``), taken (copies times size) and positions, an array with the
     moment of each copy.  Unused documents come last.  A null source is a
     source of its own; empty and null texts have size 0 and are never taken.
-    Documents are only taken whole: a source's last pass stops at the document
-    nearest to its target, and one further document that best fills what is
-    still missing is added.  Reruns give the same mix.
+    Documents are only taken whole: those larger than what is still missing
+    are passed over and the line closes up behind them, until no document fits
+    any more.  One that overshoots is added at the end if that comes nearer to
+    the target.  Reruns give the same mix.
     """
-    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("row", F.monotonically_increasing_id()))
     blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
     order = draw("mix", seed, "doc_id")
     rows = rows.withColumn("order", order).withColumn("block", F.floor(F.col("order") * blocks / float(1 << 52)).cast("bigint"))
@@ -98,7 +99,7 @@ def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS,
         rows.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .alias("d")
         .join(starts.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "first", "last", "order",
+        .select("row", "doc_id", "d.source", "size", "source_size", "target", "first", "last", "order", "d.block",
                 (F.col("start") + F.col("block_start")).alias("start"))
     )
     # Copy k of a document ends at k source sizes plus its own end.
@@ -106,32 +107,21 @@ def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS,
     copies = F.when(F.col("size") == 0, 0).otherwise(F.greatest(F.lit(0), F.least(F.lit(repeats), passes))).cast("int")
     placed = stored(placed.withColumn("copies", copies))
 
-    gap = placed.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
-    candidates = placed.filter((F.col("size") > 0) & (F.col("copies") < repeats)).alias("d").join(
-        gap.alias("g"), F.col("d.source").eqNullSafe(F.col("g.source"))
-    )
-    miss = F.abs(F.col("size") - F.col("gap"))
-    extra = (
-        candidates.filter(miss < F.col("gap"))
-        .groupBy("d.source")
-        .agg(F.min(F.struct(miss.alias("miss"), F.col("order"), F.col("doc_id"))).alias("pick"))
-        .select(F.col("source").alias("extra_source"), F.col("pick.order").alias("extra_order"), F.col("pick.doc_id").alias("extra_id"))
-    )
-    chosen = placed.join(
-        extra,
-        F.col("source").eqNullSafe(F.col("extra_source"))
-        & (F.col("order") == F.col("extra_order"))
-        & F.col("doc_id").eqNullSafe(F.col("extra_id")),
-        "left",
-    ).withColumn("copies", F.col("copies") + F.when(F.col("extra_order").isNotNull(), 1).otherwise(0))
+    further = _fill(placed, repeats)
+    chosen = placed.join(further, "row", "left").withColumn(
+        "starts",
+        F.concat(
+            F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda copy: copy * F.col("source_size") + F.col("start")))
+            .otherwise(F.array().cast("array<bigint>")),
+            F.coalesce("further", F.array().cast("array<bigint>")),
+        ),
+    ).withColumn("copies", F.size("starts"))
 
     return (
         chosen.select(
             "doc_id", "source", "size", "source_size", "target", "copies",
             (F.col("copies") * F.col("size")).alias("taken"),
-            F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), _moment)).otherwise(
-                F.array().cast("array<double>")
-            ).alias("positions"),
+            F.transform("starts", _moment).alias("positions"),
         )
         .repartitionByRange(F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0)), F.col("doc_id"))
         .sortWithinPartitions(F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0)), F.col("doc_id"))
@@ -150,13 +140,64 @@ def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     )
 
 
-def _moment(copy: Column) -> Column:
-    """When cumulative demand reaches the start of the given copy.
+def _fill(placed: DataFrame, repeats: int) -> DataFrame:
+    """Further copies that fill what the whole passes leave of each target: row and ``further``, their starts.
+
+    Documents with fewer copies come first.  In each round the line holds only
+    documents that fit into what is missing, and is taken up to the first one
+    that no longer does; that one is too large for the next round.
+    """
+    same = F.col("source").eqNullSafe(F.col("s"))
+    gaps = stored(
+        placed.groupBy(F.col("source").alias("s"))
+        .agg(F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("filled"))
+    )
+    line = placed.filter((F.col("size") > 0) & (F.col("copies") < repeats)).select("row", "doc_id", "source", "size", "order", "block", "copies")
+    gap, taken = F.col("target") - F.col("filled"), []
+    while True:
+        # What is missing only shrinks, so larger documents never come into question again.
+        line = stored(line.join(gaps, same).filter(F.col("size") < 2 * gap))
+        fitting = line.filter(F.col("size") <= gap)
+        earlier = Window.partitionBy("source").orderBy("copies", "block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = fitting.groupBy("source", "copies", "block").agg(F.sum("size").alias("block_size"))
+        blocks = blocks.withColumn("ahead", F.coalesce(F.sum("block_size").over(earlier), F.lit(0))).select(
+            F.col("source").alias("b_source"), F.col("copies").alias("b_copies"), F.col("block").alias("b_block"), "ahead"
+        )
+        before = Window.partitionBy("source", "copies", "block").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
+        in_block = F.col("source").eqNullSafe(F.col("b_source")) & (F.col("copies") == F.col("b_copies")) & (F.col("block") == F.col("b_block"))
+        found = stored(
+            fitting.join(blocks, in_block).filter(F.col("ahead") < gap)
+            .withColumn("ahead", F.col("ahead") + F.coalesce(F.sum("size").over(before), F.lit(0)))
+            .filter(F.col("ahead") + F.col("size") <= gap)
+            .select("row", "source", "size", (F.col("filled") + F.col("ahead")).alias("at"))
+        )
+        if found.isEmpty():
+            break
+        taken.append(found.select("row", "at"))
+        added = found.groupBy(F.col("source").alias("a")).agg(F.sum("size").alias("added"))
+        gaps = stored(gaps.join(added, F.col("s").eqNullSafe(F.col("a")), "left").select("s", "target", (F.col("filled") + F.coalesce("added", F.lit(0))).alias("filled")))
+        line = (
+            line.join(found.select("row", F.lit(1).alias("more")), "row", "left")
+            .withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("more", *gaps.columns).filter(F.col("copies") < repeats)
+        )
+
+    # Nothing fits any more; the smallest document may still come nearer to the target.
+    last = (
+        line.groupBy("source").agg(F.min(F.struct("size", "copies", "order", "doc_id", "row", F.col("filled").alias("at"))).alias("pick"))
+        .select("pick.row", "pick.at")
+    )
+    for found in taken:
+        last = last.unionByName(found)
+    return last.groupBy("row").agg(F.array_sort(F.collect_list("at")).alias("further"))
+
+
+def _moment(start: Column) -> Column:
+    """When cumulative demand reaches the given start of a copy.
 
     With weights running evenly from a to b, the demand met by time t is
     a*t + (b - a)*t*t/2 out of (a + b)/2; this solves it for t.
     """
     a, b = F.col("first"), F.col("last")
-    reached = F.least(F.lit(1.0), (copy * F.col("source_size") + F.col("start")) / F.greatest(F.col("target"), F.lit(1.0)))
+    reached = F.least(F.lit(1.0), start / F.greatest(F.col("target"), F.lit(1.0)))
     met = reached * (a + b) / 2
     return F.when(a + b <= 0, reached).otherwise(F.least(F.lit(1.0), 2 * met / (a + F.sqrt(a * a + 2 * (b - a) * met))))

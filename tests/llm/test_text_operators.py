@@ -98,6 +98,17 @@ def test_mix(documents):
     assert mixing.mix(documents([])).count() == 0
 
 
+def test_mix_passes_over_documents_that_are_too_long(documents):
+    # In each source one document holds most of the words.
+    sizes = [[900 + 50 * s] + [3 + (s + i) % 9 for i in range(120)] for s in range(6)]
+    texts = ["word " * size for source in sizes for size in source]
+    got = mixing.mix(documents(texts, source=[f"s{s}" for s, source in enumerate(sizes) for _ in source])).collect()
+    for s in range(6):
+        rows = [r for r in got if r["source"] == f"s{s}"]
+        assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) <= 3
+        assert all(len(r["positions"]) == r["copies"] <= 3 for r in rows)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_the_whole_text(name, odd_texts):
     encoder = PieceEncoder(tokenizer_json(tokenizer(name)), max_words=50)
