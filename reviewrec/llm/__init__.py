@@ -8,6 +8,8 @@ folder named by ``spark.checkpoint.dir``.
 * ``languages``         language of every document
 * ``near_duplicates``   groups of documents that share most of their text
 * ``exact_duplicates``  groups of documents with equal text
+* ``embeddings``        groups of similar embedding vectors
+* ``filter_audit``      what quality filters remove, by their order
 * ``passages``          passages that several documents share
 * ``contamination``     documents that quote benchmark items
 * ``licences``          licence statements in documents

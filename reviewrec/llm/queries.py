@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from .. import tables
 from ..config import new_location
 from .contamination import benchmark_matches, words_hit
+from .embeddings import embedding_duplicates
 from .exact_duplicates import exact_duplicates
+from .filter_audit import audit_filters
 from .languages import fit_languages, identify_languages
 from .licences import licences
 from .mixing import mix
@@ -112,3 +114,13 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _fold(5) == 0
     filters = fit_languages(docs.filter(~held_out))
     return identify_languages(docs, filters).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of linked vectors in ``embeddings``, one row per vector."""
+    return embedding_duplicates(tables.read(spark, tables_dir, "embeddings"))
+
+
+def filter_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes from every source, for all orders of the filters."""
+    return audit_filters(_documents(spark, tables_dir), tables.read(spark, tables_dir, "labels"))
