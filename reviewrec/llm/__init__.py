@@ -9,6 +9,7 @@ folder named by ``spark.checkpoint.dir``.
 * ``near_duplicates``   groups of documents that share most of their text
 * ``exact_duplicates``  groups of documents with equal text
 * ``embeddings``        groups of similar embedding vectors
+* ``conversation_trie`` beginnings that conversations share
 * ``filter_audit``      what quality filters remove, by their order
 * ``passages``          passages that several documents share
 * ``contamination``     documents that quote benchmark items

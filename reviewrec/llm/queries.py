@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import tables
 from ..config import new_location
 from .contamination import benchmark_matches, words_hit
+from .conversation_trie import conversation_trie
 from .embeddings import embedding_duplicates
 from .exact_duplicates import exact_duplicates
 from .filter_audit import audit_filters
@@ -124,3 +125,8 @@ def embedding_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFram
 def filter_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each quality filter removes from every source, for all orders of the filters."""
     return audit_filters(_documents(spark, tables_dir), tables.read(spark, tables_dir, "labels"))
+
+
+def conversation_trie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of beginnings shared by all ``conversations``, one row per node."""
+    return conversation_trie(tables.read(spark, tables_dir, "conversations"))
