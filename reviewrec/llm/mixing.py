@@ -66,7 +66,9 @@ def source_targets(weighted: DataFrame, repeats: int = MAX_REPEATS) -> DataFrame
     return weighted.withColumn("target", F.least(F.col("weight") * F.lit(level), room))
 
 
-def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS, seed: int = DEFAULT_SEED) -> DataFrame:
+def mix(
+    docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS, seed: int = DEFAULT_SEED, key: str = "doc_id"
+) -> DataFrame:
     """Decide how often and when each document is trained on.
 
     ``schedule`` turns a table of sources (source, source_size in words) into
@@ -78,12 +80,15 @@ def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS,
     ``repeats``), taken (copies times size) and positions, an array with the
     moment of each copy.  Unused documents come last.  A null source is a
     source of its own; empty and null texts have size 0 and are never taken.
-    Documents are only taken whole: those larger than what is still missing
-    are passed over and the line closes up behind them, until no document fits
-    any more.  One that overshoots is added at the end if that comes nearer to
-    the target.  Reruns give the same mix.
+    Documents are only taken whole: what the line leaves of a target is filled
+    with documents that fit, and one that overshoots is added at the end if
+    that comes nearer to the target.  Reruns give the same mix.
+
+    Rows without a doc_id and rows that repeat one are documents like all
+    others.  ``key`` names a column that tells them apart; it is returned too.
     """
-    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("row", F.monotonically_increasing_id()))
+    carried = [key] if key != "doc_id" else []
+    rows = stored(docs.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size")).withColumn("row", F.monotonically_increasing_id()))
     blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
     order = draw("mix", seed, "doc_id")
     rows = rows.withColumn("order", order).withColumn("block", F.floor(F.col("order") * blocks / float(1 << 52)).cast("bigint"))
@@ -99,7 +104,7 @@ def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS,
         rows.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .alias("d")
         .join(starts.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block")))
-        .select("row", "doc_id", "d.source", "size", "source_size", "target", "first", "last", "order", "d.block",
+        .select("row", "doc_id", *carried, "d.source", "size", "source_size", "target", "first", "last", "order", "d.block",
                 (F.col("start") + F.col("block_start")).alias("start"))
     )
     # Copy k of a document ends at k source sizes plus its own end.
@@ -119,7 +124,7 @@ def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS,
 
     return (
         chosen.select(
-            "doc_id", "source", "size", "source_size", "target", "copies",
+            "doc_id", *carried, "source", "size", "source_size", "target", "copies",
             (F.col("copies") * F.col("size")).alias("taken"),
             F.transform("starts", _moment).alias("positions"),
         )
@@ -128,11 +133,14 @@ def mix(docs: DataFrame, schedule=default_schedule, repeats: int = MAX_REPEATS,
     )
 
 
-def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents, with all their columns, in training order and as often as the mix takes them."""
-    turns = mixed.select("doc_id", F.explode("positions").alias("_position"))
+def apply_mix(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents, with all their columns, in training order and as often as the mix takes them.
+
+    ``key`` is the column that tells the rows apart, as in ``mix``; rows without a key are left out.
+    """
+    turns = mixed.select(F.col(key).alias("_key"), F.explode("positions").alias("_position"))
     return (
-        docs.join(turns, "doc_id")
+        docs.join(turns, F.col(key) == F.col("_key"))
         .select(*(docs[c] for c in docs.columns), "_position")
         .repartitionByRange("_position")
         .sortWithinPartitions("_position")
@@ -143,52 +151,54 @@ def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 def _fill(placed: DataFrame, repeats: int) -> DataFrame:
     """Further copies that fill what the whole passes leave of each target: row and ``further``, their starts.
 
-    Documents with fewer copies come first.  In each round the line holds only
-    documents that fit into what is missing, and is taken up to the first one
-    that no longer does; that one is too large for the next round.
+    Which sizes fill a source's gap is decided from a table of how many copies
+    of each size are still free, from the largest that fits down.  In the end
+    the smallest free document is added if that comes nearer to the target.
+    Of the documents of a size, those with fewer copies come first.
     """
     same = F.col("source").eqNullSafe(F.col("s"))
-    gaps = stored(
-        placed.groupBy(F.col("source").alias("s"))
-        .agg(F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("filled"))
+    gaps = placed.groupBy(F.col("source").alias("s")).agg(
+        F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("filled")
     )
-    line = placed.filter((F.col("size") > 0) & (F.col("copies") < repeats)).select("row", "doc_id", "source", "size", "order", "block", "copies")
-    gap, taken = F.col("target") - F.col("filled"), []
-    while True:
-        # What is missing only shrinks, so larger documents never come into question again.
-        line = stored(line.join(gaps, same).filter(F.col("size") < 2 * gap))
-        fitting = line.filter(F.col("size") <= gap)
-        earlier = Window.partitionBy("source").orderBy("copies", "block").rowsBetween(Window.unboundedPreceding, -1)
-        blocks = fitting.groupBy("source", "copies", "block").agg(F.sum("size").alias("block_size"))
-        blocks = blocks.withColumn("ahead", F.coalesce(F.sum("block_size").over(earlier), F.lit(0))).select(
-            F.col("source").alias("b_source"), F.col("copies").alias("b_copies"), F.col("block").alias("b_block"), "ahead"
-        )
-        before = Window.partitionBy("source", "copies", "block").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
-        in_block = F.col("source").eqNullSafe(F.col("b_source")) & (F.col("copies") == F.col("b_copies")) & (F.col("block") == F.col("b_block"))
-        found = stored(
-            fitting.join(blocks, in_block).filter(F.col("ahead") < gap)
-            .withColumn("ahead", F.col("ahead") + F.coalesce(F.sum("size").over(before), F.lit(0)))
-            .filter(F.col("ahead") + F.col("size") <= gap)
-            .select("row", "source", "size", (F.col("filled") + F.col("ahead")).alias("at"))
+    free = placed.filter((F.col("size") > 0) & (F.col("copies") < repeats))
+    sizes = (
+        free.groupBy("source", "size").agg(F.sum(repeats - F.col("copies")).alias("free"))
+        .join(gaps, same).filter(F.col("size") < 2 * (F.col("target") - F.col("filled")))
+        .groupBy("source").agg(
+            F.first(F.col("target") - F.col("filled")).alias("gap"), F.first("filled").alias("filled"),
+            F.sort_array(F.collect_list(F.struct("size", "free")), asc=False).alias("sizes"),
         )
-        if found.isEmpty():
-            break
-        taken.append(found.select("row", "at"))
-        added = found.groupBy(F.col("source").alias("a")).agg(F.sum("size").alias("added"))
-        gaps = stored(gaps.join(added, F.col("s").eqNullSafe(F.col("a")), "left").select("s", "target", (F.col("filled") + F.coalesce("added", F.lit(0))).alias("filled")))
-        line = (
-            line.join(found.select("row", F.lit(1).alias("more")), "row", "left")
-            .withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("more", *gaps.columns).filter(F.col("copies") < repeats)
+    )
+
+    def take(state: Column, entry: Column) -> Column:
+        count = F.least(F.floor(state["gap"] / entry["size"]), entry["free"])
+        pick = F.array(F.struct(entry["size"].alias("size"), count.alias("count"), state["gap"].alias("gap")))
+        return F.struct(
+            (state["gap"] - count * entry["size"]).alias("gap"),
+            F.when(count < entry["free"], entry["size"]).otherwise(state["least"]).alias("least"),
+            F.when(count > 0, F.concat(state["picks"], pick)).otherwise(state["picks"]).alias("picks"),
         )
 
-    # Nothing fits any more; the smallest document may still come nearer to the target.
-    last = (
-        line.groupBy("source").agg(F.min(F.struct("size", "copies", "order", "doc_id", "row", F.col("filled").alias("at"))).alias("pick"))
-        .select("pick.row", "pick.at")
+    none = F.array().cast("array<struct<size:bigint,count:bigint,gap:double>>")
+    start = F.struct(F.col("gap").cast("double").alias("gap"), F.lit(None).cast("bigint").alias("least"), none.alias("picks"))
+    last = F.array(F.struct(F.col("end.least").alias("size"), F.lit(1).cast("bigint").alias("count"), F.col("end.gap").alias("gap")))
+    picks = stored(
+        sizes.select("source", "gap", "filled", F.aggregate("sizes", start, take).alias("end"))
+        .select("source", "gap", "filled", F.explode(F.when(F.col("end.least") < 2 * F.col("end.gap"), F.concat("end.picks", last)).otherwise(F.col("end.picks"))).alias("pick"))
+        .groupBy(F.col("source").alias("s"), F.col("pick.size").alias("of_size"))
+        .agg(F.sum("pick.count").alias("count"), F.min(F.col("filled") + F.col("gap") - F.col("pick.gap")).cast("bigint").alias("from"))
+    )
+    # One row per free copy of the sizes picked, numbered by size.
+    copies = free.join(picks, same & (F.col("size") == F.col("of_size"))).select(
+        "row", "source", "size", "order", "doc_id", "count", "from", F.explode(F.sequence(F.col("copies"), F.lit(repeats - 1))).alias("nth")
+    )
+    copies = index_in_order(copies, [F.col(c) for c in ("source", "size", "nth", "order", "doc_id", "row")], "at")
+    first = copies.groupBy(F.col("source").alias("s"), F.col("size").alias("of_size")).agg(F.min("at").alias("first"))
+    rank = F.col("at") - F.col("first")
+    return (
+        copies.join(first, same & (F.col("size") == F.col("of_size"))).filter(rank < F.col("count"))
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.col("from") + rank * F.col("size"))).alias("further"))
     )
-    for found in taken:
-        last = last.unionByName(found)
-    return last.groupBy("row").agg(F.array_sort(F.collect_list("at")).alias("further"))
 
 
 def _moment(start: Column) -> Column:

@@ -21,11 +21,14 @@ from .common import ASCII_LOWER, stored, text_bytes
 
 # Labelled documents of each class that the model is fitted on, about.
 SAMPLE_DOCS = 3_000
-LANDMARKS = 16
+# Landmarks at most, far above the insults that a corpus holds.
+LANDMARKS = 500
 # Weight of toxic documents in training; clean ones are far more common.
 TOXIC_SHARE = 0.3
 # Sentences that must hold a word before it can be a landmark.
 SUPPORT = 4
+# How clearly a landmark must set toxic sentences apart; six of them and no clean one are enough.
+CONTRAST = 4.0
 # Fewest bytes of a landmark.
 STEM = 4
 SUBSEQUENCE = 3
@@ -138,18 +141,22 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(ASCII_LOWER).split()
 
 
-def _sentences(docs: DataFrame, sample_docs: int) -> DataFrame:
-    """Sentences of a bounded sample of labelled documents: doc, toxic, sentence."""
-    sizes = {row["toxic"]: row["n"] for row in docs.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+def _sentences(docs: DataFrame, labels: DataFrame, sample_docs: int) -> DataFrame:
+    """Sentences of a bounded sample of labelled documents: doc (a hash of the whole text), toxic, sentence.
+
+    The sample is drawn from the labels, so only its documents are looked up.
+    """
+    marks = labels.filter("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic")).distinct()
+    sizes = {row["toxic"]: row["n"] for row in marks.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("toxic"), sample_docs / max(sizes.get(True, 0), 1)).otherwise(sample_docs / max(sizes.get(False, 0), 1))
-    doc = F.xxhash64("text")
-    chosen = docs.filter(F.pmod(doc, F.lit(1_000_003)) < share * 1_000_003)
+    chosen = marks.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     sentence = F.explode(F.split("text", r"[.!?]\s+|\n+")).alias("sentence")
-    return stored(chosen.select(doc.alias("doc"), "toxic", sentence).filter("sentence != ''"))
+    found = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    return stored(found.select(F.xxhash64("text").alias("doc"), "toxic", sentence).filter("sentence != ''"))
 
 
 def _landmarks(sentences: DataFrame, count: int) -> list[bytes]:
-    """The words, or beginnings of words, that set toxic sentences apart most clearly.
+    """The words, or beginnings of words, that clearly set toxic sentences apart.
 
     A word counts once for each different pair of words around it, so that
     many copies of one text don't make its words look telling.
@@ -179,7 +186,7 @@ def _landmarks(sentences: DataFrame, count: int) -> list[bytes]:
         .filter(F.col("toxic") >= SUPPORT)
     )
     apart = F.log((F.col("toxic") + 0.1) / (F.col("clean") + 1)) * F.sqrt("toxic")
-    best = stems.filter(apart > 0).orderBy(apart.desc(), F.octet_length("stem").desc(), "stem").limit(count * WIDTH).collect()
+    best = stems.filter(apart >= CONTRAST).orderBy(apart.desc(), F.octet_length("stem").desc(), "stem").limit(count * WIDTH).collect()
     chosen: list[bytes] = []
     for stem in (bytes(row["stem"]) for row in best):
         if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
@@ -187,19 +194,18 @@ def _landmarks(sentences: DataFrame, count: int) -> list[bytes]:
     return chosen[:count]
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, landmarks: int = LANDMARKS) -> ToxicityModel:
-    """Fit on documents with ``text`` and ``toxic`` (0 or 1; rows with a null are left out).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, landmarks: int = LANDMARKS) -> ToxicityModel:
+    """Fit on the documents (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks.
 
-    About ``sample_docs`` documents of each class are used.  A document's
-    label says little about most of its sentences, so the machine is trained
-    on the one that comes nearest to a landmark.
+    About ``sample_docs`` documents of each class are used; rows with a null
+    are left out.  A document's label says little about most of its sentences,
+    so the machine is trained on the one that comes nearest to a landmark.
     """
-    docs = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", (F.col("toxic") == 1).alias("toxic"))
-    sentences = _sentences(docs, sample_docs)
+    sentences = _sentences(docs, labels, sample_docs)
     model = ToxicityModel.with_landmarks(_landmarks(sentences, landmarks))
     if not model.landmarks:
         return model
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def nearest(batches):
         nothing = [0.0] * len(shared.value.landmarks)

@@ -186,15 +186,28 @@ def test_toxicity(spark, documents, odd_texts):
     # Invented sentences with mild insults.
     texts = [f"{prose(i)}. You {('idiot', 'moron')[i // 4 % 2]} {prose(i + 900, 3)}." if i % 4 == 0 else prose(i) for i in range(240)]
     rows = [(text, int(i % 4 == 0)) for i, text in enumerate(texts)] + [(None, 1), ("x", None), ("", 0)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(rows)] + [(None, 1)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(documents([text for text, _ in rows]), labels)
     new = [*odd_texts, f"{prose(501)} idiot, {prose(502)}", f"{prose(503)} MORRON {prose(504)}", prose(505)]
     scores = {i: r["score"] for i, r in rows_by_id(toxicity.score_toxicity(documents(new), model)).items()}
     n = len(odd_texts)
     assert scores[n] >= 0.7 and scores[n + 1] > max(scores[i] for i in (*range(n), n + 2)) and scores[n + 2] < 0.5
-    untrained = toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    untrained = toxicity.fit_toxicity(documents([]), labels.limit(0))
     assert toxicity.score_toxicity(documents(["x"]), untrained).first()["score"] < 0.5
 
 
+def test_toxicity_learns_a_large_vocabulary(spark, documents):
+    # Made-up insults, thirty of them.
+    draw = np.random.default_rng(3)
+    insults = ["".join(draw.choice(list("bcdfgklmnprtvz")) + draw.choice(list("aeiou")) for _ in range(4)) for _ in range(30)]
+    texts = [f"{prose(i, 20)} {insults[i % 30]} {prose(i + 5000, 3)}" for i in range(450)] + [prose(i + 9000, 20) for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i < 450)) for i in range(len(texts))], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(documents(texts), labels)
+    new = [f"{prose(i + 20_000)} {insult}" for i, insult in enumerate(insults)] + [prose(i + 30_000) for i in range(30)]
+    scores = rows_by_id(toxicity.score_toxicity(documents(new), model))
+    assert [scores[i]["score"] >= 0.7 for i in range(60)] == [True] * 30 + [False] * 30
+
+
 def test_languages(documents, odd_texts):
     german, english = "der große Fluß trägt Schiffe über Land", "the wide river carries ships across land"
     docs = documents([german, english] * 20 + ["x"], lang=["de", "en"] * 20 + [None])
