@@ -6,8 +6,8 @@
 4. Sources are mixed to their target weights; documents may repeat.
 5. What is left is encoded and written to token files, in the order of the mix.
 
-Each stage takes (spark, docs, tables_dir) and works on all that the stage
-before it kept.  All but the last return documents with their columns
+Each stage takes (spark, docs, tables_dir), where docs is read from Parquet, and
+works on all that the stage before it kept.  All but the last return documents with their columns
 unchanged; the last returns where each document stands in the token files.
 """
 
@@ -45,7 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Order the documents for training and repeat them as their source's weight asks."""
-    return apply_mix(docs, mix(docs))
+    rows = tables.with_file_row_id(docs)
+    key = tables.ROW_ID
+    return apply_mix(rows, mix(rows, key=key), key).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
