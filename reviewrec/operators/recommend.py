@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scores import match_percent
-from ..sources.models import from_factors
+from ..sources.models import ModelBundle, from_factors
 from .dictionary import dictionary_from_store, index_to_id
 from .factors import item_statistics, top_k
 
@@ -61,6 +61,10 @@ class Recommender:
     The reviewer table (id, index, trained flag), the product names and the
     model are prepared once and persisted, so a stream of request batches
     reuses them instead of rescanning the feature store per batch.
+
+    ``features`` names reviewers and products.  With ``products`` (asin,
+    asin_index) given, it need only name reviewers, so a saved model's two
+    dictionaries do as well (see ``from_bundle``).
     """
 
     def __init__(
@@ -72,14 +76,16 @@ class Recommender:
         model: ALSModel | None = None,
         scale: float = 10.0,
         persist: bool = False,
+        products: DataFrame | None = None,
     ):
         spark = features.sparkSession
+        products = features if products is None else products
         self.k, self.scale = k, scale
         self.users = user_table(features, user_factors)
-        self.names = index_to_id(features, "asin", "asin_index").select(
+        self.names = index_to_id(products, "asin", "asin_index").select(
             F.col("asin_index").cast("bigint").alias("item_idx"), F.col("asin").alias("item_id")
         )
-        candidates = candidate_items(item_factors, features)
+        candidates = candidate_items(item_factors, products)
         self.items = candidates.join(self.names.withColumnRenamed("item_idx", "id"), "id")
         if persist:
             self.users = self.users.persist()
@@ -87,6 +93,18 @@ class Recommender:
         self.model = model or from_factors(spark, user_factors, candidates)
         self.item_stats = item_statistics(self.model)
 
+    @classmethod
+    def from_bundle(cls, bundle: ModelBundle, k: int = 3, scale: float = 10.0, persist: bool = False) -> Recommender:
+        """A recommender that reads nothing but a saved model and its dictionaries.
+
+        The saved factors are used in place, unless some belong to products
+        that the dictionary can't name and that must not be recommended.
+        """
+        items = bundle.item_factors
+        unnamed = items.join(bundle.item_dictionary.select(F.col("asin_index").alias("id")), "id", "left_anti")
+        model = bundle.model if unnamed.isEmpty() else None
+        return cls(bundle.user_dictionary, bundle.user_factors, items, k, model, scale, persist, bundle.item_dictionary)
+
     def release(self) -> None:
         """Drop the persisted lookup tables."""
         self.users.unpersist()

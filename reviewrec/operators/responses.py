@@ -52,3 +52,28 @@ def show_slots(first: DataFrame, k: int = 3, scale: float = 10.0) -> DataFrame:
     """(user_id, slot, item_id, score, match_pct) from first usable responses."""
     laid = slots(first, k)
     return laid.select("user_id", "slot", "item_id", "score", match_percent(F.col("score"), scale).alias("match_pct"))
+
+
+def match_requests(requests: DataFrame, responses: DataFrame, patience: float) -> DataFrame:
+    """One row per valid request with the responses that name it.
+
+    ``requests`` (topic_partition, msg_offset, ts, user_id) and ``responses``
+    (the same coordinates and request_id) may hold redelivered copies; each
+    message counts once.  Returns request_id, user_id, responses,
+    wait_seconds (from the request to the earliest response, null without one)
+    and outcome: 'unanswered', 'late' after more than ``patience`` seconds, or
+    'in_time'.
+    """
+    message = ["topic_partition", "msg_offset"]
+    asked = requests.filter(F.col("user_id").isNotNull()).dropDuplicates(message)
+    asked = asked.select(F.concat_ws("-", *message).alias("request_id"), "user_id", F.col("ts").alias("_asked"))
+    # Responses are counted per request first, so requests answered very often cost nothing extra.
+    answers = (
+        responses.filter(F.col("request_id").isNotNull()).dropDuplicates(message)
+        .groupBy("request_id").agg(F.count("*").alias("_answers"), F.min("ts").alias("_first"))
+    )
+    wait = (F.unix_micros("_first") - F.unix_micros("_asked")) / F.lit(1e6)
+    outcome = F.when(F.col("responses") == 0, "unanswered").when(F.col("wait_seconds") > patience, "late").otherwise("in_time")
+    return asked.join(answers, "request_id", "left").select(
+        "request_id", "user_id", F.coalesce("_answers", F.lit(0)).alias("responses"), wait.alias("wait_seconds")
+    ).withColumn("outcome", outcome)

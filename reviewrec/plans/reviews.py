@@ -11,6 +11,7 @@ from ..operators import columns
 from ..operators.identity import with_content_id
 from ..operators.sampling import sample_n as draw_n
 from ..schema import RATING_COLUMNS, REVIEW_COLUMNS, REVIEW_ID
+from ..sources import landings
 from ..sources import reviews as src
 from ..sources.store import Store
 from ..sources.store import read as read_store
@@ -146,6 +147,11 @@ def ingest_and_sample(
     return sample_store(spark, store, new_location(spark, "sample"), n, seed)
 
 
+def load_landed_files(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Load the review files that have landed since the last run into the store at ``path``; returns the ledger."""
+    return landings.load_landings(tables.read(spark, tables_dir, "landed_lines"), path or new_location(spark, "landed-reviews"))
+
+
 # SQL (DuckDB, with the tables as views by name) stating exactly what the
 # jobs above return; the tests compare the jobs with it.
 _REVIEW_FIELDS = "asin, reviewerID, reviewerName, reviewText, summary, overall, unixReviewTime, verified, vote, image, style"

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
+from ..config import new_location
 from ..functions.messages import decode_requests as decode_request_columns
 from ..functions.messages import decode_responses as decode_response_columns
 from ..functions.messages import encode_request, encode_response
 from ..functions.scores import match_percent as percent
 from ..operators import recommend as rec
 from ..operators import responses
+from ..operators.dictionary import dictionary_from_store, index_to_id
+from ..sources.models import load_bundle, save_factors_bundle
+from .features import requested_users
 
+# The results page waits so long before it shows what has arrived.
+PATIENCE_SECONDS = 300.0
 COORDS = ("topic_partition", "msg_offset", "ts")
 
 
@@ -36,6 +42,45 @@ def recommend_users(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
     return rec.recommend(review_users(spark, tables_dir), features, uf, itf, k)
 
 
+def save_serving_model(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Save the factor tables at ``path`` with one index per reviewer and one name per product.
+
+    Where the feature store holds several, the smallest one counts.
+    """
+    features, uf, itf = _model_tables(spark, tables_dir)
+    users = dictionary_from_store(features, "reviewerID", "reviewerID_index")
+    save_factors_bundle(spark, uf, itf, users, index_to_id(features, "asin", "asin_index"), path)
+
+
+def recommend_from_bundle(users: DataFrame, path: str, k: int = 3) -> DataFrame:
+    """Status and top-k products for the ids in ``users`` (user_id), from the model saved at ``path`` alone."""
+    return rec.Recommender.from_bundle(load_bundle(users.sparkSession, path), k).recommend(users)
+
+
+def recommend_from_saved_model(
+    spark: SparkSession, tables_dir: str, path: str | None = None, k: int = 3, user_ids: list[str] | None = None
+) -> DataFrame:
+    """Status and top-k products for everyone who asked (or for ``user_ids``), without the feature store.
+
+    Without a ``path``, a model is saved from the tables first.  From then on
+    only the saved model and its dictionaries are read.
+    """
+    if path is None:
+        path = new_location(spark, "serving-model")
+        save_serving_model(spark, tables_dir, path)
+    if user_ids is None:
+        users = requested_users(spark, tables_dir)
+    else:
+        users = spark.createDataFrame([(user_id,) for user_id in user_ids], "user_id string")
+    return recommend_from_bundle(users, path, k)
+
+
+def audit_responses(spark: SparkSession, tables_dir: str, patience: float = PATIENCE_SECONDS) -> DataFrame:
+    """For every valid request, how many responses it got, and whether the first came within ``patience`` seconds."""
+    requests = decode_request_columns(tables.read(spark, tables_dir, "request_log").select(*COORDS, "value"))
+    return responses.match_requests(requests, decoded_responses(spark, tables_dir), patience)
+
+
 def busiest_reviewer(features: DataFrame) -> DataFrame:
     """The reviewer with the most feature rows (ties: the smallest id), as one row."""
     counts = features.groupBy("reviewerID").agg(F.count("*").alias("_n"))
@@ -193,3 +238,20 @@ RECOMMEND_ONE_USER_SQL = RECOMMEND_USERS_SQL.replace(
     "users AS (SELECT DISTINCT reviewerID AS user_id FROM reviews WHERE reviewerID IS NOT NULL)",
     "users AS (SELECT reviewerID AS user_id FROM features GROUP BY reviewerID ORDER BY count(*) DESC, reviewerID LIMIT 1)",
 )
+
+_REQUESTED = f"users AS (SELECT DISTINCT {_REQUEST_USER} AS user_id FROM request_log WHERE {_REQUEST_USER} IS NOT NULL)"
+RECOMMEND_FROM_SAVED_MODEL_SQL = RECOMMEND_USERS_SQL.replace(
+    "users AS (SELECT DISTINCT reviewerID AS user_id FROM reviews WHERE reviewerID IS NOT NULL)", _REQUESTED
+)
+
+AUDIT_RESPONSES_SQL = f"""
+WITH req AS (SELECT DISTINCT topic_partition || '-' || msg_offset AS request_id, ts, {_REQUEST_USER} AS user_id FROM request_log),
+     res AS (SELECT DISTINCT topic_partition, msg_offset, ts,
+                    CASE WHEN json_valid({_TRIMMED}) AND json_type({_TRIMMED}) = 'OBJECT' AND json_type({_TRIMMED}, '$.request_id') = 'VARCHAR'
+                         THEN json_extract_string({_TRIMMED}, '$.request_id') END AS request_id
+             FROM response_log),
+     j AS (SELECT req.request_id, user_id, count(res.msg_offset) AS responses,
+                  (epoch_us(min(res.ts)) - epoch_us(any_value(req.ts))) / 1e6 AS wait_seconds
+           FROM req LEFT JOIN res USING (request_id) WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN responses = 0 THEN 'unanswered' WHEN wait_seconds > 300 THEN 'late' ELSE 'in_time' END AS outcome FROM j
+"""

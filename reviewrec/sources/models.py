@@ -59,12 +59,18 @@ def write_factors(
     user_factors: DataFrame,
     item_factors: DataFrame,
     path: str,
-    rank: int = 5,
+    rank: int | None = None,
     user_col: str = USER,
     item_col: str = ITEM,
     mode: str = "errorifexists",
 ) -> None:
-    """Write factor tables (id, features) as an MLlib ALS model at ``path``."""
+    """Write factor tables (id, features) as an MLlib ALS model at ``path``.
+
+    Without a ``rank`` it is the length of the stored factors.
+    """
+    if rank is None:
+        first = item_factors.select(F.size("features")).first()
+        rank = first[0] if first else 1
     def norm(df):
         return df.select(F.col("id").cast("int").alias("id"), F.col("features").cast("array<float>").alias("features"))
 
@@ -79,7 +85,7 @@ def from_factors(
     spark: SparkSession,
     user_factors: DataFrame,
     item_factors: DataFrame,
-    rank: int = 5,
+    rank: int | None = None,
     user_col: str = USER,
     item_col: str = ITEM,
     path: str | None = None,
@@ -123,7 +129,7 @@ def save_factors_bundle(
     user_dictionary: DataFrame,
     item_dictionary: DataFrame,
     path: str,
-    rank: int = 5,
+    rank: int | None = None,
     overwrite: bool = False,
 ) -> None:
     """Save factor tables kept outside MLlib together with both dictionaries; fails like ``save_bundle``."""
@@ -134,7 +140,10 @@ def save_factors_bundle(
 
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
-    """Restore a bundle saved by ``save_bundle`` or ``save_factors_bundle``."""
+    """Restore a bundle saved by ``save_bundle`` or ``save_factors_bundle``; fails if a part is missing."""
+    for part in ("als", "user_dictionary", "item_dictionary"):
+        if not path_exists(spark, f"{path}/{part}"):
+            raise FileNotFoundError(f"the model at {path} has no {part}")
     model = ALSModel.load(f"{path}/als")
     users = spark.read.parquet(f"{path}/user_dictionary")
     items = spark.read.parquet(f"{path}/item_dictionary")

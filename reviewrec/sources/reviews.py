@@ -28,6 +28,7 @@ from .store import Store, read, write
 
 _CORRUPT = "_corrupt_record"
 _END = "_end"
+VALID = "_valid"
 # Input splits whose line offsets are broadcast to the scan (about 100 bytes each).
 MAX_BROADCAST_SPLITS = 2_000_000
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -77,6 +78,17 @@ def parse_reviews(
 
     Columns are ``keep`` (carried from the input, e.g. file name and line
     number) followed by the eleven review fields in store order.
+    """
+    return parse_all(lines, value_col, lenient_vote, keep).filter(VALID).drop(VALID)
+
+
+def parse_all(
+    lines: DataFrame,
+    value_col: str = "value",
+    lenient_vote: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """``parse_reviews`` with a row for every line, and whether it is ``VALID``.
 
     The JSON parser stops at the end of the first value and ignores what
     follows.  So the line is parsed as the first element of an array whose
@@ -91,7 +103,7 @@ def parse_reviews(
     complete = F.get("_json.objects", F.lit(1))[_END] == F.col(_END)
     valid = F.col("_r").isNotNull() & F.col(f"_json.{_CORRUPT}").isNull() & complete & vote_ok
     cols = [F.col(f"_r.{c}").alias(c) if c != "vote" else vote.alias("vote") for c in REVIEW_COLUMNS]
-    return parsed.filter(valid).select(*keep, *cols)
+    return parsed.select(*keep, *cols, F.coalesce(valid, F.lit(False)).alias(VALID))
 
 
 def read_review_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
