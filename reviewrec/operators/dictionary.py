@@ -25,6 +25,22 @@ def fit_dictionary(df: DataFrame, col: str, id_name: str, idx_name: str, rows_na
     )
 
 
+def extend_dictionary(known: DataFrame, df: DataFrame, col: str, id_name: str, idx_name: str) -> DataFrame:
+    """The ids of ``df[col]`` with their indices: known ones keep theirs, new ones follow after the largest.
+
+    ``known`` has the columns ``col`` and ``idx_name``, one row per id.  New ids
+    are numbered as ``fit_dictionary`` does, most frequent first.  Returns
+    id_name, rows (in ``df``), idx_name (bigint) and whether the id is ``new``.
+    """
+    counts = df.groupBy(col).agg(F.count("*").alias("rows")).join(known.select(col, idx_name), col, "left")
+    last = known.agg(F.coalesce(F.max(idx_name), F.lit(-1))).first()[0]
+    fresh = index_in_order(counts.filter(F.col(idx_name).isNull()).select(col, "rows"), [F.col("rows").desc(), F.col(col).asc()], "_nth")
+    return (
+        counts.filter(F.col(idx_name).isNotNull()).select(F.col(col).alias(id_name), "rows", F.col(idx_name).cast("bigint").alias(idx_name), F.lit(False).alias("new"))
+        .unionByName(fresh.select(F.col(col).alias(id_name), "rows", (F.col("_nth") + last + 1).alias(idx_name), F.lit(True).alias("new")))
+    )
+
+
 def encode(
     df: DataFrame,
     col: str,

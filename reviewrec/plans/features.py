@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..config import new_location
+from ..config import ensure_checkpointing, new_location
 from ..functions.messages import decode_requests
 from ..functions.random import DEFAULT_SEED
 from ..operators import classes, dictionary, lookup
 from ..operators.columns import cast_features
 from ..operators.identity import with_content_id
-from ..schema import RATING_COLUMNS, REVIEW_ID
+from ..schema import FEATURE_COLUMNS, RATING_COLUMNS, REVIEW_ID
 from ..sources.features import read_features, write_features
-from ..sources.store import Store
+from ..sources.store import Store, read
 from ..tables import ROW_ID
 
 
@@ -95,6 +95,55 @@ def build_features(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
     return build_features_from(spark, reviews, new_location(spark, "feature_store"), seed)
 
 
+def copy_feature_store(spark: SparkSession, tables_dir: str, location: str) -> None:
+    """The feature table as a store with dictionaries under ``location``, laid out as ``build_features_from`` does."""
+    features = tables.read(spark, tables_dir, "features")
+    write_features(features, Store(f"{location}/features"))
+    for name, ids, indices in (("user_dictionary", "reviewerID", "reviewerID_index"), ("item_dictionary", "asin", "asin_index")):
+        dictionary.dictionary_from_store(features, ids, indices).write.parquet(f"{location}/{name}")
+
+
+def add_reviews(spark: SparkSession, reviews: DataFrame, location: str, seed: int = DEFAULT_SEED, id_col: str = ROW_ID) -> DataFrame:
+    """Encode newly arrived reviews and append them to the feature store under ``location``.
+
+    Ids that the store's dictionaries know keep their index, new ones are
+    numbered after the largest; a saved model therefore stays usable.  Of the
+    five-star reviews only a share is kept, but all their ids get an index.
+    Everything is appended, so nothing that is stored changes: first the new
+    ids, then the rows, so that a run that failed before the rows can be
+    repeated.  Returns the rows appended.
+    """
+    ensure_checkpointing(spark)
+    ratings = cast_features(usable_ratings(reviews, keep_nan=False, id_col=id_col))
+    dictionaries = []
+    for name, ids, indices, id_name, idx_name in (
+        ("user_dictionary", "reviewerID", "reviewerID_index", "user_id", "user_idx"),
+        ("item_dictionary", "asin", "asin_index", "item_id", "item_idx"),
+    ):
+        known = spark.read.parquet(f"{location}/{name}").withColumnRenamed(indices, idx_name)
+        # Computed before anything is appended to what it reads.
+        extended = dictionary.extend_dictionary(known, ratings, ids, id_name, idx_name).checkpoint(eager=True)
+        extended.filter("new").select(F.col(id_name).alias(ids), F.col(idx_name).alias(indices)).write.mode("append").parquet(f"{location}/{name}")
+        dictionaries.append(extended)
+    added = encode_ratings(classes.balance(ratings, id_col, majority=5, seed=seed), *dictionaries).withColumnRenamed(id_col, REVIEW_ID)
+    added = added.select(*FEATURE_COLUMNS, REVIEW_ID).checkpoint(eager=True)
+    stored = read(spark, Store(f"{location}/features")).columns
+    write_features(added if REVIEW_ID in stored else added.drop(REVIEW_ID), Store(f"{location}/features"), mode="append")
+    return added.select(*FEATURE_COLUMNS)
+
+
+def add_new_reviews(spark: SparkSession, tables_dir: str, location: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the batch in ``reviews`` to the feature store at ``location``; returns the rows appended.
+
+    Without a location, a new store is made from the ``features`` table first.
+    """
+    if location is None:
+        location = new_location(spark, "feature_store")
+        copy_feature_store(spark, tables_dir, location)
+    reviews = with_content_id(usable_ratings(tables.read(spark, tables_dir, "reviews", row_id=True)))
+    return add_reviews(spark, reviews, location, seed)
+
+
 def write_feature_store(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Store the five feature columns in a new store and read them back."""
     store = Store(location or new_location(spark, "feature_store"))

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..config import new_location
+from ..config import ensure_checkpointing, new_location
 from ..functions.random import DEFAULT_SEED
 from ..operators import factors, sampling, stats
+from ..operators.dictionary import index_to_id
+from ..operators.fold_in import fold_in
 from ..operators.identity import with_content_id
+from ..operators.similar import similar_items
 from ..schema import FEATURE_COLUMNS, REVIEW_ID
 from ..sources import models
 from ..tables import ROW_ID
@@ -109,6 +112,33 @@ def save_model(spark: SparkSession, tables_dir: str, path: str | None = None) ->
     return decoded_factors(bundle)
 
 
+def fold_in_reviewers(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Factors for the reviewers whom the saved model lacks, and a model at ``path`` that has them as well.
+
+    The factors that the model has already stay as they are.
+    """
+    features = _features(spark, tables_dir)
+    uf, itf = _factors(spark, tables_dir)
+    untrained = features.join(uf.select(F.col("id").alias("reviewerID_index")), "reviewerID_index", "left_anti")
+    ensure_checkpointing(spark)
+    added = fold_in(untrained, itf).checkpoint(eager=True)
+    both = uf.select("id", "features").unionByName(
+        added.select(F.col("user_idx").alias("id"), F.col("features").cast("array<float>").alias("features"))
+    )
+    models.save_factors_bundle(spark, both, itf, *store_dictionaries(features), path or new_location(spark, "model"))
+    return added
+
+
+def similar_products(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most similar products of every product of the saved model, with their ids."""
+    _, itf = _factors(spark, tables_dir)
+    names = index_to_id(_features(spark, tables_dir), "asin", "asin_index")
+    own = names.select(F.col("asin_index").alias("item_idx"), F.col("asin").alias("item_id"))
+    other = names.select(F.col("asin_index").alias("similar_idx"), F.col("asin").alias("similar_id"))
+    found = similar_items(itf, k).join(own, "item_idx", "left").join(other, "similar_idx", "left")
+    return found.select("item_idx", "rank", "item_id", "similar_idx", "similar_id", "similarity")
+
+
 def decoded_factors(bundle: models.ModelBundle) -> DataFrame:
     """(side, idx, id_text, features) for every factor row of a bundle."""
     users = bundle.user_factors.select(F.lit("user").alias("side"), F.col("id").cast("bigint").alias("idx"), "features").join(
@@ -273,3 +303,15 @@ WITH t AS ({TOP_ITEMS_SQL})
 SELECT user_idx, list(item_idx ORDER BY rank) AS item_idxs, list(score ORDER BY rank) AS scores
 FROM t GROUP BY user_idx
 """
+
+SIMILAR_PRODUCTS_SQL = """
+WITH v AS (SELECT id, features, sqrt(list_sum(list_transform(features, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS norm FROM item_factors),
+     s AS (SELECT a.id AS item_idx, b.id AS similar_idx,
+                  round(list_sum(list_transform(list_zip(a.features, b.features), lambda p: CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE))) / a.norm / b.norm, 6) AS similarity
+           FROM v a JOIN v b ON a.id <> b.id WHERE a.norm > 0 AND b.norm > 0),
+     r AS (SELECT *, row_number() OVER (PARTITION BY item_idx ORDER BY similarity DESC, similar_idx) AS rank FROM s),
+     names AS (SELECT asin_index, min(asin) AS asin FROM features GROUP BY asin_index)
+SELECT item_idx, CAST(rank AS INTEGER) AS rank, own.asin AS item_id, similar_idx, other.asin AS similar_id, similarity
+FROM r LEFT JOIN names own ON own.asin_index = item_idx LEFT JOIN names other ON other.asin_index = similar_idx
+WHERE rank <= 3
+"""
