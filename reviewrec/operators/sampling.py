@@ -227,12 +227,17 @@ def approx_stratified_sample(df: DataFrame, by: str, n: int, id_col: str, seed:
     return approx_sample_n(eligible, n, id_col, seed)
 
 
-def split(df: DataFrame, id_col: str, weights=(0.8, 0.2), seed: int = DEFAULT_SEED, names=("train", "test"), side: str = "side") -> DataFrame:
-    """Tag each row with the side its draw falls in; sides are disjoint and cover all rows."""
+def split(
+    df: DataFrame, id_col: str, weights=(0.8, 0.2), seed: int = DEFAULT_SEED, names=("train", "test"), side: str = "side", purpose: str = "split"
+) -> DataFrame:
+    """Tag each row with the side its draw falls in; sides are disjoint and cover all rows.
+
+    To split a side further, name another ``purpose``: its draws are independent of the first ones.
+    """
     if len(weights) != len(names):
         raise ValueError("one name per weight")
     total = float(sum(weights))
-    u = uniform("split", seed, id_col)
+    u = uniform(purpose, seed, id_col)
     expr = F.lit(names[-1])
     edge = 0.0
     cases = []

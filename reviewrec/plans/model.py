@@ -20,7 +20,8 @@ from ..tables import ROW_ID
 from .features import build_features_from, usable_ratings
 
 
-def _features(spark: SparkSession, tables_dir: str, row_id: bool = False) -> DataFrame:
+def stored_features(spark: SparkSession, tables_dir: str, row_id: bool = False) -> DataFrame:
+    """The feature rows; with ``row_id``, each has an id for seeded draws."""
     df = tables.read(spark, tables_dir, "features", row_id=row_id)
     return with_content_id(df.select(*FEATURE_COLUMNS, ROW_ID)) if row_id else df.select(*FEATURE_COLUMNS)
 
@@ -42,25 +43,25 @@ def store_dictionaries(features: DataFrame):
 
 def train_als(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank-5 non-negative factors for every reviewer and product in the feature store."""
-    model = factors.train(_features(spark, tables_dir), seed=seed)
+    model = factors.train(stored_features(spark, tables_dir), seed=seed)
     return factors.factor_rows(model)
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature row scored by the saved model; NaN where a factor is missing."""
     uf, itf = _factors(spark, tables_dir)
-    return factors.predict(_features(spark, tables_dir), uf, itf, cold_start="nan")
+    return factors.predict(stored_features(spark, tables_dir), uf, itf, cold_start="nan")
 
 
 def predict_drop_cold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows scored by the saved model; rows it cannot score are removed."""
     uf, itf = _factors(spark, tables_dir)
-    return factors.predict(_features(spark, tables_dir), uf, itf, cold_start="drop")
+    return factors.predict(stored_features(spark, tables_dir), uf, itf, cold_start="drop")
 
 
 def rmse_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """scored_rows, dropped_rows and rmse of the saved model over the feature store."""
-    features = _features(spark, tables_dir)
+    features = stored_features(spark, tables_dir)
     uf, itf = _factors(spark, tables_dir)
     scored = factors.rmse(factors.predict(features, uf, itf, cold_start="drop"))
     total = features.select(F.count("*")).scalar()
@@ -74,7 +75,7 @@ def rmse_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the feature store the saved model cannot score."""
     uf, itf = _factors(spark, tables_dir)
-    return stats.cold_start_report(_features(spark, tables_dir), uf, itf)
+    return stats.cold_start_report(stored_features(spark, tables_dir), uf, itf)
 
 
 def model_over_factors(spark: SparkSession, tables_dir: str):
@@ -85,7 +86,7 @@ def model_over_factors(spark: SparkSession, tables_dir: str):
 def top_items(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k best products for each trained reviewer index of the feature store."""
     model = model_over_factors(spark, tables_dir)
-    users = _features(spark, tables_dir).select("reviewerID_index").distinct()
+    users = stored_features(spark, tables_dir).select("reviewerID_index").distinct()
     return factors.top_k(model, users, k)
 
 
@@ -104,7 +105,7 @@ def unzip_recommendations(spark: SparkSession, tables_dir: str, k: int = 3) -> D
 def save_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Save the factor tables with both dictionaries as a bundle; read it back decoded."""
     path = path or new_location(spark, "model")
-    features = _features(spark, tables_dir)
+    features = stored_features(spark, tables_dir)
     uf, itf = _factors(spark, tables_dir)
     users, items = store_dictionaries(features)
     models.save_factors_bundle(spark, uf, itf, users, items, path)
@@ -117,7 +118,7 @@ def fold_in_reviewers(spark: SparkSession, tables_dir: str, path: str | None = N
 
     The factors that the model has already stay as they are.
     """
-    features = _features(spark, tables_dir)
+    features = stored_features(spark, tables_dir)
     uf, itf = _factors(spark, tables_dir)
     untrained = features.join(uf.select(F.col("id").alias("reviewerID_index")), "reviewerID_index", "left_anti")
     ensure_checkpointing(spark)
@@ -132,7 +133,7 @@ def fold_in_reviewers(spark: SparkSession, tables_dir: str, path: str | None = N
 def similar_products(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most similar products of every product of the saved model, with their ids."""
     _, itf = _factors(spark, tables_dir)
-    names = index_to_id(_features(spark, tables_dir), "asin", "asin_index")
+    names = index_to_id(stored_features(spark, tables_dir), "asin", "asin_index")
     own = names.select(F.col("asin_index").alias("item_idx"), F.col("asin").alias("item_id"))
     other = names.select(F.col("asin_index").alias("similar_idx"), F.col("asin").alias("similar_id"))
     found = similar_items(itf, k).join(own, "item_idx", "left").join(other, "similar_idx", "left")
@@ -161,7 +162,7 @@ def load_model(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     of the factors before saving.
     """
     bundle = models.load_bundle(spark, path)
-    scored = factors.predict(_features(spark, tables_dir), bundle.user_factors, bundle.item_factors, cold_start="drop")
+    scored = factors.predict(stored_features(spark, tables_dir), bundle.user_factors, bundle.item_factors, cold_start="drop")
     return scored.select("reviewerID_index", "asin_index", "prediction")
 
 
@@ -205,14 +206,14 @@ def evaluate_split(
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the feature store 80/20, train, save the bundle and report held-out RMSE."""
-    features = _features(spark, tables_dir, row_id=True)
+    features = stored_features(spark, tables_dir, row_id=True)
     users, items = store_dictionaries(features)
     return evaluate_split(spark, features, new_location(spark, "model"), users, items, seed)
 
 
 def split_rating_sides(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How the train and test sides of the 80/20 split differ in rows, users and products."""
-    sides = sampling.split(_features(spark, tables_dir, row_id=True), ROW_ID, (0.8, 0.2), seed)
+    sides = sampling.split(stored_features(spark, tables_dir, row_id=True), ROW_ID, (0.8, 0.2), seed)
     return stats.split_sides(sides)
 
 
