@@ -16,6 +16,9 @@ from ..config import new_location
 from ..tables import ROW_ID
 from .ranking import index_in_order
 
+# Second and later copies whose numbers are broadcast (about 100 bytes each); with more of them, whole rows are shuffled.
+MAX_BROADCAST_COPIES = 5_000_000
+
 _CONTENT, _NTH, _FIRST, _COPY = "_content", "_nth", "_first", "_copy"
 
 
@@ -34,8 +37,8 @@ def with_content_id(df: DataFrame, id_col: str = ROW_ID) -> DataFrame:
 
     Select the columns that the job returns first: only they are read.  Just
     digests and positions are shuffled.  The numbers of second and later
-    copies are written to the shared folder, so that Spark knows their size
-    and broadcasts them only if they are few.
+    copies are written to the shared folder and broadcast up to
+    ``MAX_BROADCAST_COPIES``, so the rows themselves stay where they are.
     """
     spark = df.sparkSession
     rows = df.withColumn(_CONTENT, content_digest(df, [c for c in df.columns if c != id_col]))
@@ -45,9 +48,12 @@ def with_content_id(df: DataFrame, id_col: str = ROW_ID) -> DataFrame:
     first = numbered.groupBy(_CONTENT).agg(F.min(_NTH).alias(_FIRST))
     path = new_location(spark, "repeated-rows")
     numbered.join(first, _CONTENT).select(id_col, (F.col(_NTH) - F.col(_FIRST)).alias(_COPY)).filter(F.col(_COPY) > 0).write.parquet(path)
+    copies = spark.read.parquet(path)
+    if copies.count() <= MAX_BROADCAST_COPIES:
+        copies = F.broadcast(copies)
     copy = F.coalesce(F.col(_COPY), F.lit(0)).cast("string")
     return (
-        rows.join(spark.read.parquet(path), id_col, "left")
+        rows.join(copies, id_col, "left")
         .withColumn(id_col, F.concat_ws(":", _CONTENT, copy))
         .select(*df.columns)
     )

@@ -37,8 +37,10 @@ _U = "_draw"
 # Width of the wait-list in standard deviations.
 Z = 10.0
 # Chosen row ids are broadcast to select full rows when they fit in this
-# many bytes (at a generous ID_BYTES per id); beyond it they are shuffled.
+# many bytes (at a generous ID_BYTES per id).  Beyond it their hashes are, which
+# leaves little more than the chosen rows to shuffle, as long as these fit.
 ID_BYTES = 64
+HASH_BYTES = 16
 BROADCAST_ID_BYTES = 512 * 1024 * 1024
 
 
@@ -167,7 +169,7 @@ def sample_by_quota(
     The choice is made on a narrow projection (stratum, row id, draw), so
     only that is shuffled by stratum; the chosen ids (exactly sum(quota) of
     them) then select the full rows with a semi-join, broadcast when that
-    many ids fit in ``BROADCAST_ID_BYTES`` and shuffled by id otherwise.
+    many ids, or at least their hashes, fit in ``BROADCAST_ID_BYTES``.
     """
     hot = hot_keys_from_counts(quotas, by, "rows", hot_rows)
     lo_t, hi_t = _group_bounds(F.col("rows"), F.col("quota"))
@@ -207,6 +209,10 @@ def sample_by_quota(
     count = quotas.agg(F.sum("quota")).first()[0] or 0
     if count * ID_BYTES <= BROADCAST_ID_BYTES:
         chosen = F.broadcast(chosen)
+    elif count * HASH_BYTES <= BROADCAST_ID_BYTES:
+        chosen = chosen.checkpoint(eager=True)
+        hashes = chosen.select(F.xxhash64(id_col).alias(_U))
+        df = df.join(F.broadcast(hashes), F.xxhash64(id_col) == F.col(_U), "left_semi")
     return df.join(chosen, id_col, "left_semi")
 
 

@@ -20,6 +20,12 @@ def _reviews(spark: SparkSession, tables_dir: str, fields=REVIEW_COLUMNS) -> Dat
     return with_content_id(tables.read(spark, tables_dir, "reviews", row_id=True).select(*fields, ROW_ID))
 
 
+def _covered(spark: SparkSession, tables_dir: str, n: int, condition: str = "true") -> DataFrame | None:
+    """All reviews that meet the condition, if a sample of n holds them all; no row needs an id then."""
+    eligible = tables.read(spark, tables_dir, "reviews").filter(condition)
+    return eligible.select(*REVIEW_COLUMNS) if n >= eligible.count() else None
+
+
 def split_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows tagged 'majority' (five stars) or 'minority'; null ratings dropped."""
     labelled = classes.label_by_class(to_ratings(tables.read(spark, tables_dir, "reviews")))
@@ -56,6 +62,8 @@ def balance_report(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 
 def sample_n(spark: SparkSession, tables_dir: str, n: int = 10_000_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, rows) reviews, uniformly, reproducible for a seed."""
+    if (whole := _covered(spark, tables_dir, n)) is not None:
+        return whole
     return sampling.sample_n(_reviews(spark, tables_dir), n, ROW_ID, seed).select(*REVIEW_COLUMNS)
 
 
@@ -87,6 +95,8 @@ def stratum_quotas(spark: SparkSession, tables_dir: str, n: int = 1_000, seed: i
 
 def stratified_sample(spark: SparkSession, tables_dir: str, n: int = 10_000_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, rows) reviews with exact per-product quotas."""
+    if (whole := _covered(spark, tables_dir, n, "asin is not null")) is not None:
+        return whole
     return sampling.stratified_sample(_reviews(spark, tables_dir), "asin", n, ROW_ID, seed).select(*REVIEW_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """Sampling, balancing and splitting: exact sizes, bounds and reproducibility."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from support import data_dir
 from reviewrec import tables
 from reviewrec.operators import classes, sampling
 from reviewrec.plans import ratings
+from reviewrec.schema import REVIEW_COLUMNS
 from reviewrec.tables import ROW_ID
 
 
@@ -142,10 +144,11 @@ def test_spread_rows_keeps_content(spark):
     assert _bag(a) == _bag(tables.read(spark, d, "features"))
 
 
-def test_stratified_sample_same_when_ids_are_shuffled_not_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [0, 800 * sampling.HASH_BYTES])
+def test_stratified_sample_same_when_ids_are_not_broadcast(spark, monkeypatch, limit):
     df = _reviews(spark)
     a = sampling.stratified_sample(df, "asin", 800, ROW_ID, seed=6)
-    monkeypatch.setattr(sampling, "BROADCAST_ID_BYTES", 0)
+    monkeypatch.setattr(sampling, "BROADCAST_ID_BYTES", limit)
     b = sampling.stratified_sample(df, "asin", 800, ROW_ID, seed=6)
     assert a.count() == 800
     assert _bag(a) == _bag(b)
@@ -159,3 +162,48 @@ def test_stratified_sample_widening_is_exact(spark, monkeypatch):
     got = sampling.stratified_sample(df, "asin", 700, ROW_ID, seed=8)
     assert got.count() == 700
     assert _bag(got) == _bag(want)
+
+
+def _shuffled_columns(df):
+    """What every shuffle in the plan carries."""
+    execution = df._jdf.queryExecution()
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", execution.explainString(mode))
+
+
+@pytest.mark.parametrize("job", [
+    lambda spark, d: ratings.sample_fraction(spark, d),
+    lambda spark, d: ratings.sample_n(spark, d, 100),
+    lambda spark, d: ratings.stratified_sample(spark, d, 100),
+    lambda spark, d: ratings.approx_sample_n(spark, d, 100),
+])
+def test_samples_do_not_shuffle_review_text(spark, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not [columns for columns in _shuffled_columns(job(spark, data_dir("sf0.01"))) if "reviewText" in columns]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_approximate_samples(spark):
+    d = data_dir("sf0.01")
+    reviews = tables.read(spark, d, "reviews").select(*REVIEW_COLUMNS)
+    total, named = reviews.count(), reviews.filter("asin is not null").count()
+    for job, eligible in ((ratings.approx_sample_n, total), (ratings.approx_stratified_sample, named)):
+        got = job(spark, d, n=500)
+        assert _within(got.count(), 500, 500 * (1 - 500 / eligible))
+        assert not set(_bag(got)) - set(_bag(reviews))
+        assert job(spark, d, n=10 * total).count() == eligible
+    assert ratings.approx_stratified_sample(spark, d, n=500).filter("asin is null").count() == 0
+
+
+def test_balance_report_counts_both_tables(spark):
+    d = data_dir("sf0.01")
+    report = {r[0]: r for r in ratings.balance_report(spark, d).collect()}
+    rated = tables.read(spark, d, "reviews").filter("overall is not null")
+    before = {r["overall"]: r["count"] for r in rated.groupBy("overall").count().collect()}
+    after = {r["overall"]: r["count"] for r in ratings.balance_ratings(spark, d).groupBy("overall").count().collect()}
+    key = lambda counts: {str(rating): count for rating, count in counts.items()}
+    assert key({rating: r[1] for rating, r in report.items()}) == key(before)
+    assert key({rating: r[2] for rating, r in report.items()}) == key(after)
