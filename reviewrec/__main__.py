@@ -14,9 +14,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from .plans import features, model, pipelines, ratings, reviews, selection, serving, streams
+from .plans import features, model, pipelines, ratings, reviews, selection, serving, streams, upkeep
 
-MODULES = (reviews, ratings, features, model, selection, serving, streams, pipelines)
+MODULES = (reviews, ratings, features, model, selection, serving, streams, upkeep, pipelines)
 
 
 def jobs() -> dict:

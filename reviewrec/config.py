@@ -44,6 +44,13 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/reviewrec/{name}-{uuid.uuid4().hex}"
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in the folder ``path``; none if it doesn't exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(target)] if files.exists(target) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder stands at ``path``, on any file system that Spark can reach."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -67,7 +74,8 @@ def cluster_settings(shuffle_bytes: int | None = None) -> dict[str, str]:
     gives about 256 MB per partition before adaptive merging (between 200 and
     65,536); scans read about 256 MB per task; streaming state lives in
     RocksDB so de-duplication state can exceed executor memory; Kryo
-    serialises MLlib's ALS blocks.  Apply with
+    serialises MLlib's ALS blocks; checkpoints are deleted once nothing refers
+    to them, so that a service that runs for months doesn't pile them up.  Apply with
     ``SparkSession.builder.config(map=cluster_settings(...))``.
     """
     wanted = math.ceil(shuffle_bytes / PARTITION_BYTES) if shuffle_bytes else 200
@@ -82,5 +90,6 @@ def cluster_settings(shuffle_bytes: int | None = None) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     }

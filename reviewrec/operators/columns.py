@@ -81,3 +81,23 @@ def cast_features(df: DataFrame, cols=("overall",)) -> DataFrame:
     give null, and the job never fails on a value.
     """
     return df.withColumns({c: F.col(c).try_cast("int") for c in cols})
+
+
+# Review times from here on are milliseconds; as seconds they would lie in the year 5138.
+MILLISECONDS_FROM = 100_000_000_000
+
+
+def latest_ratings(reviews: DataFrame) -> DataFrame:
+    """One row per product and reviewer: the latest overall, its time in seconds, and whether there were different ones.
+
+    Of ratings at the same time the highest counts; one without a time is the
+    earliest.  Rows without a product, a reviewer or a rating are left out.
+    """
+    time = F.col("unixReviewTime")
+    seconds = F.when(time >= MILLISECONDS_FROM, F.expr("unixReviewTime div 1000")).otherwise(time)
+    rated = reviews.filter("asin is not null and reviewerID is not null and overall is not null and not isnan(overall)")
+    # Structs are ordered field by field, nulls first.
+    latest = F.max(F.struct(seconds.alias("unixReviewTime"), "overall")).alias("latest")
+    return rated.groupBy("asin", "reviewerID").agg(latest, (F.min("overall") != F.max("overall")).alias("changed")).select(
+        "asin", "reviewerID", "latest.overall", "latest.unixReviewTime", "changed"
+    )

@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.scores import dot
+from .joins import hot_keys, split_join
+
 # Products in a block.
 BLOCK_ROWS = 100_000
 # Similarities held at a time.
@@ -74,3 +77,21 @@ def similar_items(item_factors: DataFrame, k: int = 3, block_rows: int = BLOCK_R
     return best.withColumn("rank", rank).filter(F.col("rank") <= k).select(
         F.col("id").alias("item_idx"), "rank", F.col("similar").alias("similar_idx"), (F.col("units") / F.lit(float(UNIT))).alias("similarity")
     )
+
+
+def closest_rated(recommended: DataFrame, rated: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """Per recommendation (user_idx, rank, item_idx) the most similar other product that the reviewer has rated.
+
+    ``rated`` (user_idx, because_idx) holds each pair once.  Returns user_idx,
+    rank, because_idx and similarity as in ``similar_items``; recommendations
+    without any such product give no row.
+    """
+    norm = F.sqrt(dot(F.col("features"), F.col("features")))
+    vectors = item_factors.select(F.col("id").cast("bigint").alias("id"), "features", norm.alias("norm")).filter("norm > 0")
+    wanted = recommended.join(vectors.toDF("item_idx", "_v", "_n"), "item_idx")
+    known = split_join(rated, vectors.toDF("because_idx", "_w", "_m"), "because_idx", "inner", hot_keys(rated, "because_idx"))
+    similarity = F.round(dot(F.col("_v"), F.col("_w")) / F.col("_n") / F.col("_m"), 6)
+    best = wanted.join(known, "user_idx").filter("item_idx != because_idx").groupBy("user_idx", "rank").agg(
+        F.min(F.struct((-similarity).alias("distance"), "because_idx")).alias("best")
+    )
+    return best.select("user_idx", "rank", "best.because_idx", (F.lit(0.0) - F.col("best.distance")).alias("similarity"))

@@ -13,7 +13,7 @@ from ..operators import classes, dictionary, lookup
 from ..operators.columns import cast_features
 from ..operators.identity import with_content_id
 from ..schema import FEATURE_COLUMNS, RATING_COLUMNS, REVIEW_ID
-from ..sources.features import read_features, write_features
+from ..sources.features import read_documents, read_features, write_documents, write_features
 from ..sources.store import Store, read
 from ..tables import ROW_ID
 
@@ -95,6 +95,21 @@ def build_features(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
     return build_features_from(spark, reviews, new_location(spark, "feature_store"), seed)
 
 
+def store_feature_documents(
+    spark: SparkSession, tables_dir: str, format: str = "json", path: str | None = None, options: dict | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``build_features`` with the rows kept as documents in a store of any Spark format; returns them read back.
+
+    Fails if the store holds documents already.  The dictionaries are saved
+    beside the feature rows, in a new folder.
+    """
+    location = new_location(spark, "feature_documents")
+    store = Store(path or f"{location}/documents", format, options or {})
+    reviews = with_content_id(usable_ratings(tables.read(spark, tables_dir, "reviews", row_id=True)))
+    write_documents(build_features_from(spark, reviews, location, seed), store)
+    return read_documents(spark, store)
+
+
 def copy_feature_store(spark: SparkSession, tables_dir: str, location: str) -> None:
     """The feature table as a store with dictionaries under ``location``, laid out as ``build_features_from`` does."""
     features = tables.read(spark, tables_dir, "features")

@@ -13,7 +13,7 @@ from ..operators import factors, sampling, stats
 from ..operators.dictionary import index_to_id
 from ..operators.fold_in import fold_in
 from ..operators.identity import with_content_id
-from ..operators.similar import similar_items
+from ..operators.similar import closest_rated, similar_items
 from ..schema import FEATURE_COLUMNS, REVIEW_ID
 from ..sources import models
 from ..tables import ROW_ID
@@ -41,9 +41,12 @@ def store_dictionaries(features: DataFrame):
     return users, items
 
 
-def train_als(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Rank-5 non-negative factors for every reviewer and product in the feature store."""
-    model = factors.train(stored_features(spark, tables_dir), seed=seed)
+def train_als(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, num_blocks: int = factors.NUM_BLOCKS) -> DataFrame:
+    """Rank-5 non-negative factors for every reviewer and product in the feature store.
+
+    ``num_blocks`` should grow with the ratings, as ``operators.factors.train`` says; this holds for all jobs that train.
+    """
+    model = factors.train(stored_features(spark, tables_dir), seed=seed, num_blocks=num_blocks)
     return factors.factor_rows(model)
 
 
@@ -140,6 +143,31 @@ def similar_products(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     return found.select("item_idx", "rank", "item_id", "similar_idx", "similar_id", "similarity")
 
 
+def recommendation_reach(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """How many reviewers get each product of the saved model among their ``k`` best, or as the best."""
+    features, (_, itf) = stored_features(spark, tables_dir), _factors(spark, tables_dir)
+    reached = top_items_all_users(spark, tables_dir, k).groupBy("item_idx").agg(
+        F.count("*").alias("reviewers"), F.count_if(F.col("rank") == 1).alias("first_place")
+    )
+    known = features.groupBy(F.col("asin_index").alias("item_idx")).agg(F.min("asin").alias("item_id"), F.count("*").alias("ratings"))
+    every = itf.select(F.col("id").cast("bigint").alias("item_idx")).join(reached, "item_idx", "left").join(known, "item_idx", "left")
+    return every.select("item_idx", "item_id", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("reviewers", "first_place", "ratings")))
+
+
+def explain_recommendations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For each recommendation, the product among those the reviewer has rated that it resembles most."""
+    features, (_, itf) = stored_features(spark, tables_dir), _factors(spark, tables_dir)
+    ensure_checkpointing(spark)
+    recommended = top_items(spark, tables_dir, k).select("user_idx", "rank", "item_idx").checkpoint(eager=True)
+    names = index_to_id(features, "asin", "asin_index")
+    own = names.select(F.col("asin_index").alias("item_idx"), F.col("asin").alias("item_id"))
+    because = names.select(F.col("asin_index").alias("because_idx"), F.col("asin").alias("because_id"))
+    rated = features.select(F.col("reviewerID_index").alias("user_idx"), F.col("asin_index").alias("because_idx")).distinct()
+    reasons = closest_rated(recommended, rated, itf)
+    found = recommended.join(reasons, ["user_idx", "rank"], "left").join(own, "item_idx", "left").join(because, "because_idx", "left")
+    return found.select("user_idx", "rank", "item_idx", "item_id", "because_idx", "because_id", "similarity")
+
+
 def decoded_factors(bundle: models.ModelBundle) -> DataFrame:
     """(side, idx, id_text, features) for every factor row of a bundle."""
     users = bundle.user_factors.select(F.lit("user").alias("side"), F.col("id").cast("bigint").alias("idx"), "features").join(
@@ -174,6 +202,7 @@ def evaluate_split(
     item_dict: DataFrame,
     seed: int = DEFAULT_SEED,
     id_col: str = ROW_ID,
+    num_blocks: int = factors.NUM_BLOCKS,
 ) -> DataFrame:
     """Split 80/20, train on train, save the bundle, score test with the saved model.
 
@@ -183,7 +212,7 @@ def evaluate_split(
     sides = sampling.split(features, id_col, (0.8, 0.2), seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = sides.filter(F.col("side") == "train")
     test = sides.filter(F.col("side") == "test")
-    model = factors.train(train, seed=seed)
+    model = factors.train(train, seed=seed, num_blocks=num_blocks)
     models.save_bundle(models.ModelBundle(model, user_dict, item_dict), model_path)
     saved = models.load_bundle(spark, model_path)
     scored = factors.rmse(factors.predict(test, saved.user_factors, saved.item_factors, cold_start="drop"))
@@ -204,11 +233,13 @@ def evaluate_split(
     return spark.createDataFrame([row], report.schema)
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, num_blocks: int = factors.NUM_BLOCKS
+) -> DataFrame:
     """Split the feature store 80/20, train, save the bundle and report held-out RMSE."""
     features = stored_features(spark, tables_dir, row_id=True)
     users, items = store_dictionaries(features)
-    return evaluate_split(spark, features, new_location(spark, "model"), users, items, seed)
+    return evaluate_split(spark, features, new_location(spark, "model"), users, items, seed, num_blocks=num_blocks)
 
 
 def split_rating_sides(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -217,7 +248,9 @@ def split_rating_sides(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
     return stats.split_sides(sides)
 
 
-def retrain_from_store(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def retrain_from_store(
+    spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, num_blocks: int = factors.NUM_BLOCKS
+) -> DataFrame:
     """Rebuild features from the review store, train and evaluate, save a new bundle."""
     reviews = with_content_id(usable_ratings(tables.read(spark, tables_dir, "reviews", row_id=True)))
     location = new_location(spark, "retrain")
@@ -225,7 +258,7 @@ def retrain_from_store(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
     stored = spark.read.parquet(f"{location}/features")
     users = spark.read.parquet(f"{location}/user_dictionary")
     items = spark.read.parquet(f"{location}/item_dictionary")
-    out = evaluate_split(spark, stored, f"{location}/model", users, items, seed, id_col=REVIEW_ID)
+    out = evaluate_split(spark, stored, f"{location}/model", users, items, seed, id_col=REVIEW_ID, num_blocks=num_blocks)
     feature_rows = stored.select(F.count("*")).scalar()
     return out.select(feature_rows.alias("feature_rows"), *out.columns)
 
@@ -316,3 +349,26 @@ SELECT item_idx, CAST(rank AS INTEGER) AS rank, own.asin AS item_id, similar_idx
 FROM r LEFT JOIN names own ON own.asin_index = item_idx LEFT JOIN names other ON other.asin_index = similar_idx
 WHERE rank <= 3
 """
+
+RECOMMENDATION_REACH_SQL = f"""
+WITH t AS ({TOP_ITEMS_ALL_USERS_SQL}),
+     r AS (SELECT item_idx, count(*) AS reviewers, count(*) FILTER (rank = 1) AS first_place FROM t WHERE rank <= 3 GROUP BY item_idx),
+     f AS (SELECT asin_index, min(asin) AS item_id, count(*) AS ratings FROM features GROUP BY asin_index)
+SELECT i.id AS item_idx, item_id, coalesce(reviewers, 0) AS reviewers, coalesce(first_place, 0) AS first_place, coalesce(ratings, 0) AS ratings
+FROM item_factors i LEFT JOIN r ON r.item_idx = i.id LEFT JOIN f ON f.asin_index = i.id
+"""
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH t AS ({TOP_ITEMS_SQL}),
+     v AS (SELECT id, features, sqrt(list_sum(list_transform(features, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS norm FROM item_factors),
+     rated AS (SELECT DISTINCT reviewerID_index, asin_index FROM features),
+     s AS (SELECT t.user_idx, t.rank, u.id AS because_idx,
+                  round(list_sum(list_transform(list_zip(i.features, u.features), lambda p: CAST(p[1] AS DOUBLE) * CAST(p[2] AS DOUBLE))) / i.norm / u.norm, 6) AS similarity
+           FROM t JOIN v i ON i.id = t.item_idx JOIN rated ON rated.reviewerID_index = t.user_idx AND rated.asin_index <> t.item_idx
+           JOIN v u ON u.id = rated.asin_index WHERE i.norm > 0 AND u.norm > 0),
+     best AS (SELECT *, row_number() OVER (PARTITION BY user_idx, rank ORDER BY similarity DESC, because_idx) AS nth FROM s),
+     names AS (SELECT asin_index, min(asin) AS asin FROM features GROUP BY asin_index)
+SELECT t.user_idx, t.rank, t.item_idx, own.asin AS item_id, because_idx, why.asin AS because_id, similarity
+FROM t LEFT JOIN best ON best.user_idx = t.user_idx AND best.rank = t.rank AND nth = 1
+LEFT JOIN names own ON own.asin_index = t.item_idx LEFT JOIN names why ON why.asin_index = because_idx
+"""

@@ -152,6 +152,18 @@ def load_landed_files(spark: SparkSession, tables_dir: str, path: str | None = N
     return landings.load_landings(tables.read(spark, tables_dir, "landed_lines"), path or new_location(spark, "landed-reviews"))
 
 
+def live_product_ratings(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Load what has landed into the store at ``path``, and return every product's reviews and mean rating up to now."""
+    path = path or new_location(spark, "landed-reviews")
+    landings.load_landings(tables.read(spark, tables_dir, "landed_lines"), path)
+    return landings.read_product_ratings(spark, path)
+
+
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reviewer's latest rating of each product."""
+    return columns.latest_ratings(reviews(spark, tables_dir))
+
+
 # SQL (DuckDB, with the tables as views by name) stating exactly what the
 # jobs above return; the tests compare the jobs with it.
 _REVIEW_FIELDS = "asin, reviewerID, reviewerName, reviewText, summary, overall, unixReviewTime, verified, vote, image, style"
@@ -184,3 +196,12 @@ SELECT asin, reviewerID, reviewerName, reviewText, summary, overall, unixReviewT
             lambda e: {'key': CASE WHEN e.key = 'style name' THEN 'style_name' ELSE e.key END, 'value': e.value})) END AS _style
 FROM reviews
 """
+
+CURRENT_RATINGS_SQL = """
+WITH r AS (SELECT asin, reviewerID, overall,
+                  CASE WHEN unixReviewTime >= 100000000000 THEN unixReviewTime // 1000 ELSE unixReviewTime END AS unixReviewTime
+           FROM reviews WHERE asin IS NOT NULL AND reviewerID IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)),
+     n AS (SELECT *, row_number() OVER (PARTITION BY asin, reviewerID ORDER BY unixReviewTime DESC NULLS LAST, overall DESC) AS nth,
+                  min(overall) OVER (PARTITION BY asin, reviewerID) <> max(overall) OVER (PARTITION BY asin, reviewerID) AS changed FROM r)
+SELECT asin, reviewerID, overall, unixReviewTime, changed FROM n WHERE nth = 1
+"""

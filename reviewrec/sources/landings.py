@@ -1,8 +1,9 @@
 """Loading review files as they land, each source line once.
 
-A load keeps three tables side by side::
+A load keeps these tables side by side::
 
     <path>/reviews/    the review store: the eleven fields, and where each review comes from
+    <path>/products/   per product the number of reviews and the sum of their ratings
     <path>/rejected/   lines that are no valid review, with their place and text
     <path>/ledger/     per landed file how many lines it brought, and what became of them
 
@@ -66,6 +67,14 @@ def read_rejected(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, path, "rejected").select("landing_id", *SOURCE_LINE, "value")
 
 
+def read_product_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Every product's number of rated reviews and their mean rating, from the sums that each step left."""
+    if read_ledger(spark, path).isEmpty():
+        return spark.createDataFrame([], "asin string, reviews bigint, average_rating double")
+    sums = _table(spark, path, "products").groupBy("asin").agg(F.sum("reviews").alias("reviews"), F.sum("total").alias("total"))
+    return sums.select("asin", "reviews", (F.col("total") / F.col("reviews")).alias("average_rating"))
+
+
 def load_landings(lines: DataFrame, path: str, step_files: int = STEP_FILES, steps: int | None = None) -> DataFrame:
     """Load the files in ``lines`` that landed after those in the ledger; returns the whole ledger.
 
@@ -97,10 +106,12 @@ def _load_step(lines: DataFrame, path: str, first: int, repeats_possible: bool)
     if repeats_possible:
         known = _table(spark, path, "reviews").select(*SOURCE_LINE).unionByName(_table(spark, path, "rejected").select(*SOURCE_LINE))
         captures = captures.join(known.withColumn("_known", F.lit(True)), list(SOURCE_LINE), "left").withColumn("_new", F.col("_new") & F.col("_known").isNull())
-    # Kept for three writes; a lost executor's share is worked out again from the files.
+    # Kept for the four writes; a lost executor's share is worked out again from the files.
     parsed = parse_all(captures, keep=("landing_id", *SOURCE_LINE, "value", "_new")).persist(StorageLevel.MEMORY_AND_DISK)
     valid = F.col(VALID)
     parsed.filter(F.col("_new") & valid).select(*REVIEW_COLUMNS, "landing_id", *SOURCE_LINE).write.parquet(f"{path}/reviews/{part}")
+    rated = parsed.filter(F.col("_new") & valid & F.col("asin").isNotNull() & F.col("overall").isNotNull() & ~F.isnan("overall"))
+    rated.groupBy("asin").agg(F.count("*").alias("reviews"), F.sum("overall").alias("total")).write.parquet(f"{path}/products/{part}")
     parsed.filter(F.col("_new") & ~valid).select("landing_id", *SOURCE_LINE, "value").write.parquet(f"{path}/rejected/{part}")
     parsed.groupBy("landing_id").agg(
         F.count("*").alias("lines"), F.count_if(~F.col("_new")).alias("repeated"),

@@ -23,7 +23,7 @@ cluster, run these with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.messages import decode_requests, decode_responses, encode_response
@@ -98,6 +98,11 @@ def answer(requests: DataFrame, recommender: Recommender) -> DataFrame:
     return answers.select("request_id", "user_id", "status", "scores", "asin_list")
 
 
+def response_value() -> Column:
+    """The message for a row of ``answer``."""
+    return encode_response(F.col("scores"), F.col("asin_list"), F.col("request_id"), F.col("user_id"), F.col("status"))
+
+
 def serve(
     requests: DataFrame,
     recommender: Recommender,
@@ -119,10 +124,7 @@ def serve(
         answers.write.mode("overwrite").parquet(target)
         if channel is not None:
             stored = batch.sparkSession.read.parquet(target)
-            value = encode_response(
-                F.col("scores"), F.col("asin_list"), F.col("request_id"), F.col("user_id"), F.col("status")
-            )
-            publish(stored.select(value.alias("value")), channel, name=f"batch-{batch_id}")
+            publish(stored.select(response_value().alias("value")), channel, name=f"batch-{batch_id}")
 
     writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = _triggered(writer, available_now)

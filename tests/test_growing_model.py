@@ -5,8 +5,7 @@ import math
 from itertools import combinations
 
 import numpy as np
-import pytest
-from support import data_dir, duck, duck_rows, same_bag, spark_rows
+from support import data_dir, duck
 
 from reviewrec.operators.fold_in import fold_in
 from reviewrec.operators.similar import similar_items
@@ -17,14 +16,6 @@ RATINGS = "asin string, reviewerID string, overall double, _row_id string"
 FEATURES = "asin string, reviewerID string, overall int, asin_index bigint, reviewerID_index bigint"
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_similar_products_match_result_sql(spark, scale):
-    df = model.similar_products(spark, data_dir(scale))
-    cols, expected = duck_rows(duck(data_dir(scale)), model.SIMILAR_PRODUCTS_SQL)
-    assert df.columns == cols
-    assert same_bag(spark_rows(df), expected)
-
-
 def test_similar_items_in_blocks(spark):
     draw = np.random.default_rng(2)
     rows = [(int(i), np.float32(draw.integers(0, 4, 3)).tolist()) for i in draw.permutation(200)]  # few directions, so many ties

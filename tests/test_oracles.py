@@ -3,7 +3,7 @@
 import pytest
 
 from support import data_dir, duck, duck_rows, same_bag, spark_rows
-from reviewrec.plans import features, model, ratings, reviews, serving
+from reviewrec.plans import features, model, ratings, reviews, serving, upkeep
 
 CASES = {
     "fit_user_dictionary": (features.fit_user_dictionary, features.FIT_USER_DICTIONARY_SQL),
@@ -38,6 +38,13 @@ CASES = {
     "decode_requests": (serving.decode_requests, serving.DECODE_REQUESTS_SQL),
     "recommend_users": (serving.recommend_users, serving.RECOMMEND_USERS_SQL),
     "request_status_counts": (serving.request_status_counts, serving.REQUEST_STATUS_COUNTS_SQL),
+    "recommend_from_saved_model": (serving.recommend_from_saved_model, serving.RECOMMEND_FROM_SAVED_MODEL_SQL),
+    "audit_responses": (serving.audit_responses, serving.AUDIT_RESPONSES_SQL),
+    "similar_products": (model.similar_products, model.SIMILAR_PRODUCTS_SQL),
+    "recommendation_reach": (model.recommendation_reach, model.RECOMMENDATION_REACH_SQL),
+    "explain_recommendations": (model.explain_recommendations, model.EXPLAIN_RECOMMENDATIONS_SQL),
+    "erase_reviewers": (upkeep.erase_reviewers, upkeep.ERASE_REVIEWERS_SQL),
+    "current_ratings": (reviews.current_ratings, reviews.CURRENT_RATINGS_SQL),
     "match_percent": (serving.match_percent, serving.MATCH_PERCENT_SQL),
 }
 

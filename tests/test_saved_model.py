@@ -5,25 +5,11 @@ import os
 import shutil
 
 import pytest
-from support import data_dir, duck, duck_rows, same_bag, spark_rows
 
 from reviewrec.operators.responses import match_requests
 from reviewrec.plans import serving
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job, sql", [
-    (serving.recommend_from_saved_model, serving.RECOMMEND_FROM_SAVED_MODEL_SQL),
-    (serving.audit_responses, serving.AUDIT_RESPONSES_SQL),
-])
-def test_job_matches_result_sql(spark, job, sql, scale):
-    d = data_dir(scale)
-    df = job(spark, d)
-    cols, expected = duck_rows(duck(d), sql)
-    assert df.columns == cols
-    assert same_bag(spark_rows(df), expected)
-
-
 def small_tables(spark, folder):
     """Two trained reviewers, an untrained one, and products of which one has no name."""
     tables = {

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from support import data_dir
@@ -147,3 +149,43 @@ def test_serve_restart_answers_each_request_once(spark):
     ).distinct()
     assert len(ids) == len(set(ids))
     assert set(ids) == {r[0] for r in valid.collect()}
+
+
+def test_folder_channel_numbers_on_without_reading_old_messages(spark, monkeypatch):
+    from reviewrec.streaming import channels
+
+    channel = channels.Channel(new_location(spark, "test-channel"))
+    # Made-up message values for the test.
+    msgs = spark.createDataFrame([(f'"U{i}"',) for i in range(5)], "value string")
+    channels.publish(msgs, channel, name="one")
+    # Put there by hand: no note says which offset follows.
+    by_hand = spark.createDataFrame([(0, 10**12, None, '"V"')], "topic_partition int, msg_offset bigint, ts timestamp, value string")
+    by_hand.write.parquet(f"{channel.path}/two")
+    channels.publish(msgs, channel, name="three")
+    noted, read = channels._note_next, []
+    monkeypatch.setattr(channels, "_note_next", lambda spark, channel, names, base: read.extend(names) or noted(spark, channel, names, base))
+    channels.publish(msgs, channel, name="four")
+    assert read == ["four"]
+    got = channels.replay(spark, channel).collect()
+    assert len(got) == 16 and len({r["msg_offset"] for r in got}) == 16
+    assert sum(r["msg_offset"] > 10**12 for r in got) == 10
+
+
+def test_folder_channel_refuses_to_start_at_the_latest_message(spark):
+    from reviewrec.streaming.channels import Channel
+
+    with pytest.raises(ValueError, match="latest"):
+        subscribe(spark, Channel("/nowhere"), starting="latest")
+
+
+def test_missed_requests_are_answered_once(spark):
+    from reviewrec.streaming.channels import Channel
+
+    d, channel = data_dir("odd"), Channel(new_location(spark, "test-responses"))
+    missed = {r["request_id"]: r["user_id"] for r in serving.audit_responses(spark, d).filter("outcome = 'unanswered'").collect()}
+    answered = {r["request_id"]: r for r in streams.answer_missed_requests(spark, d, channel).collect()}
+    served = {r["request_id"]: r for r in streams.serve_requests(spark, d).collect()}
+    assert missed and {i: r["user_id"] for i, r in answered.items()} == missed
+    assert all(answered[i] == served[i] for i in answered)
+    assert streams.published_answers(spark, channel).count() == len(missed)
+    assert streams.answer_missed_requests(spark, d, channel).collect() == []
