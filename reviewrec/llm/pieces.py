@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 # Words remembered by a worker; when there are more, it starts afresh.
-MAX_WORDS = 700_000
+MAX_WORDS = 300_000
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
 
