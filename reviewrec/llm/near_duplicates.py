@@ -38,7 +38,7 @@ SHARED = 22
 SHORT_LIST = 16
 # Shingles in a block of a large family, about; a document counts as DOC_SHINGLES more.
 BLOCK_SHINGLES = 1 << 18
-DOC_SHINGLES = 256
+DOC_SHINGLES = 128
 # Shingles that two blocks are compared on at a time.
 COLUMNS = 2048
 # An estimate may fall short of the true similarity by this many standard errors.
