@@ -5,12 +5,14 @@
 The session takes its master and settings from the environment
 (``spark-defaults.conf``, ``PYSPARK_SUBMIT_ARGS``).  The job reads the tables
 folder and its result is written as Parquet to the output path (failing if
-it exists, unless --mode says otherwise).
+it exists, unless --mode says otherwise).  ``--set NAME=VALUE`` gives a
+parameter of the job; the value is read as Python or else taken as text.
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 
 from pyspark.sql import SparkSession
 
@@ -35,15 +37,27 @@ def jobs() -> dict:
     return found
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """'name=value' as a pair."""
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    try:
+        return name, ast.literal_eval(value)
+    except (ValueError, SyntaxError):
+        return name, value
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="reviewrec", description="Run a reviewrec job over a tables folder.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("tables_dir")
     parser.add_argument("output")
     parser.add_argument("--mode", default="errorifexists", help="Spark save mode for the output")
+    parser.add_argument("--set", dest="parameters", metavar="NAME=VALUE", type=parameter, action="append", default=[], help="a parameter of the job")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"reviewrec-{args.job}").getOrCreate()
-    jobs()[args.job](spark, args.tables_dir).write.mode(args.mode).parquet(args.output)
+    jobs()[args.job](spark, args.tables_dir, **dict(args.parameters)).write.mode(args.mode).parquet(args.output)
 
 
 if __name__ == "__main__":

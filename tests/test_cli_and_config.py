@@ -1,7 +1,7 @@
 """The command-line runner and the cluster settings helper."""
 
 from support import data_dir
-from reviewrec.__main__ import jobs, main
+from reviewrec.__main__ import jobs, main, parameter
 from reviewrec.config import cluster_settings, new_location
 
 
@@ -13,6 +13,13 @@ def test_cli_runs_a_job_to_parquet(spark):
     assert sorted(r["item_idx"] for r in got.collect()) == list(range(got.count()))
 
 
+def test_cli_passes_parameters(spark):
+    out = new_location(spark, "test-cli")
+    main(["sample_n", data_dir("sf0.001"), out, "--set", "n=7", "--set", "seed=3"])
+    assert spark.read.parquet(out).count() == 7
+    assert parameter("path=/models/7") == ("path", "/models/7") and parameter("ids=['a=b']") == ("ids", ["a=b"])
+
+
 def test_cli_lists_only_jobs_over_a_tables_folder():
     names = set(jobs())
     assert {"recommend_users", "build_features", "parse_reviews", "serve_requests"} <= names
