@@ -68,20 +68,20 @@ class BenchmarkBlock:
         self.longest = int(sizes.max(initial=0))
         self.shortest = int(self.lengths.min(initial=window))
 
-    def search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Look every suffix up in ``codes``.
 
-        Returns the sorted suffix starts, for each benchmark suffix the part
-        of them that begins with its window, and its longest match in words.
+        Returns the sorted suffix starts, and for each benchmark suffix the
+        part of them that begins with its window.
         """
         array = suffix_array(codes, self.longest)
         count = len(self.starts)
         low, high = np.zeros(count, np.int64), np.full(count, len(array), np.int64)
-        first, last, matched = low.copy(), low.copy(), np.zeros(count, np.int64)
+        first, last = low.copy(), low.copy()
         padded = np.concatenate((codes, np.zeros(self.longest + 1, codes.dtype)))
         active = np.arange(count)
-        for depth in range(self.longest):
-            active = active[self.sizes[active] > depth]
+        for depth in range(int(self.lengths.max(initial=0))):
+            active = active[self.lengths[active] > depth]
             if not len(active):
                 break
             wanted = self.codes[self.starts[active] + depth]
@@ -90,10 +90,22 @@ class BenchmarkBlock:
                 _bisect(array, following, wanted + right, low[active], high[active]) for right in (0, 1)
             )
             active = active[high[active] > low[active]]
-            matched[active] = depth + 1
             whole = active[self.lengths[active] == depth + 1]
             first[whole], last[whole] = low[whole], high[whole]
-        return array, first, last, matched
+        return array, first, last
+
+    def match_lengths(self, codes: np.ndarray, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """How many words each suffix in ``rows`` shares with ``codes`` from the given place on, its window at least.
+
+        The words of each text must be followed by a 0 in ``codes``.
+        """
+        lengths, active = self.lengths[rows], np.arange(len(rows))
+        while len(active):
+            active = active[lengths[active] < self.sizes[rows[active]]]
+            ahead = lengths[active]
+            active = active[codes[places[active] + ahead] == self.codes[self.starts[rows[active]] + ahead]]
+            lengths[active] += 1
+        return lengths
 
 
 def _bisect(array, following, wanted, low, high):
@@ -125,7 +137,7 @@ def _search_shard(texts: list[list[bytes]], block: BenchmarkBlock):
     starts, stops = starts[long_enough], stops[long_enough]
     places = _ranges(starts, stops - starts + 1)
     places = places[places < len(codes)]
-    array, first, last, matched = block.search(codes[places])
+    array, first, last = block.search(codes[places])
 
     found = np.flatnonzero(last > first)
     rows = np.repeat(found, (last - first)[found])
@@ -136,7 +148,7 @@ def _search_shard(texts: list[list[bytes]], block: BenchmarkBlock):
     spans: list[list[list[int]]] = [[] for _ in texts]
     items: list[set] = [set() for _ in texts]
     longest = np.zeros(len(texts), np.int64)
-    np.maximum.at(longest, docs, matched[rows])
+    np.maximum.at(longest, docs, block.match_lengths(codes, hits, rows))
     for i in np.lexsort((begin, docs)):
         doc, start, end = docs[i], int(begin[i]), int(begin[i] + block.lengths[rows[i]])
         if spans[doc] and start <= spans[doc][-1][1]:

@@ -73,6 +73,14 @@ def test_contamination(spark, documents, odd_texts):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in got if not got[i]["n_hit"]}
 
 
+def test_longest_match_is_each_documents_own(spark, documents):
+    item = prose(1, 60).split()
+    texts = [" ".join(["x", *item[:12], "y"]), " ".join(item[5:45]), " ".join(item), prose(2), " ".join([*item[:11], "z", *item[20:50]])]
+    benchmark = spark.createDataFrame([("one", " ".join(item)), ("two", " ".join(item[:3]))], "item_id string, text string")
+    got = rows_by_id(contamination.benchmark_matches(documents(texts), benchmark))
+    assert [got[i]["longest_match"] for i in range(5)] == [12, 40, 60, 0, 30]
+
+
 def test_mix(documents):
     texts = [prose(i, 5 + i % 50) for i in range(400)] + ["", None]
     sources = [("a" if i % 3 else "b") if i % 20 else None for i in range(400)]
