@@ -27,8 +27,10 @@ LANDMARKS = 500
 TOXIC_SHARE = 0.3
 # Sentences that must hold a word before it can be a landmark.
 SUPPORT = 4
-# How clearly a landmark must set toxic sentences apart; six of them and no clean one are enough.
+# How clearly a landmark must set toxic sentences apart: six of them and no clean one are the least,
+# and a tenth of what the clearest one reaches; among very many words some always stand out by chance.
 CONTRAST = 4.0
+CONTRAST_SHARE = 0.1
 # Fewest bytes of a landmark.
 STEM = 4
 SUBSEQUENCE = 3
@@ -186,7 +188,9 @@ def _landmarks(sentences: DataFrame, count: int) -> list[bytes]:
         .filter(F.col("toxic") >= SUPPORT)
     )
     apart = F.log((F.col("toxic") + 0.1) / (F.col("clean") + 1)) * F.sqrt("toxic")
-    best = stems.filter(apart >= CONTRAST).orderBy(apart.desc(), F.octet_length("stem").desc(), "stem").limit(count * WIDTH).collect()
+    stems = stems.withColumn("apart", apart).filter(F.col("apart") >= CONTRAST)
+    best = stems.orderBy(F.desc("apart"), F.octet_length("stem").desc(), "stem").limit(count * WIDTH).collect()
+    best = [row for row in best if row["apart"] >= CONTRAST_SHARE * best[0]["apart"]]
     chosen: list[bytes] = []
     for stem in (bytes(row["stem"]) for row in best):
         if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
@@ -209,7 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
 
     def nearest(batches):
         nothing = [0.0] * len(shared.value.landmarks)
-        known = WordScores(lambda words: shared.value.kernels(words).tolist(), nothing)
+        known = WordScores(lambda words: [tuple(row.tolist()) if row.any() else None for row in shared.value.kernels(words)])
         for batch in batches:
             texts = [split_words(text) for text in text_bytes(batch.column("sentence"))]
             known.of([word for words in texts for word in words])
@@ -231,10 +235,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
 
 
 class WordScores:
-    """Values of words, each worked out once; words whose value is ``nothing`` are passed over."""
+    """Values of words, each worked out once; words whose value is None are passed over."""
 
-    def __init__(self, score, nothing):
-        self.score, self.nothing = score, nothing
+    def __init__(self, score):
+        self.score = score
         self.known: dict[bytes, object] = {}
 
     def of(self, words: list[bytes]) -> list:
@@ -243,8 +247,9 @@ class WordScores:
             if len(self.known) > MAX_WORDS:
                 self.known = {}
                 new = list(set(words))
-            values = self.score([word.strip(EDGES)[:WIDTH] for word in new])
-            self.known.update(zip(new, (None if value == self.nothing else value for value in values)))
+            for start in range(0, len(new), GROUP):
+                group = new[start : start + GROUP]
+                self.known.update(zip(group, self.score([word.strip(EDGES)[:WIDTH] for word in group])))
         return [value for value in map(self.known.__getitem__, words) if value is not None]
 
 
@@ -258,7 +263,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches):
         model = shared.value
-        known = WordScores(lambda words: model.decide(model.kernels(words)).tolist(), model.bias)
+        known = WordScores(lambda words: [None if value == model.bias else value for value in model.decide(model.kernels(words)).tolist()])
         for batch in batches:
             found = []
             for start in range(0, batch.num_rows, 500):
