@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.random import DEFAULT_SEED, draw
+from ..functions.random import DEFAULT_SEED, DRAW_SPAN, draw
 from ..operators.ranking import index_in_order
 from .common import stored
 
@@ -91,7 +91,7 @@ def mix(
     rows = stored(docs.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size")).withColumn("row", F.monotonically_increasing_id()))
     blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
     order = draw("mix", seed, "doc_id")
-    rows = rows.withColumn("order", order).withColumn("block", F.floor(F.col("order") * blocks / float(1 << 52)).cast("bigint"))
+    rows = rows.withColumn("order", order).withColumn("block", _block(order, blocks))
     block_sizes = rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     sources = block_sizes.groupBy("source").agg(F.sum("block_size").alias("source_size"))
     plan = stored(source_targets(schedule(sources), repeats))
@@ -148,6 +148,12 @@ def apply_mix(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFra
     )
 
 
+def _block(order: Column, blocks: int) -> Column:
+    """Which of ``blocks`` equal ranges of draws a draw is in."""
+    # The share comes first: a whole draw times the number of blocks would not fit in 64 bits from 2,048 blocks on.
+    return F.floor(order / F.lit(DRAW_SPAN) * F.lit(blocks)).cast("bigint")
+
+
 def _fill(placed: DataFrame, repeats: int) -> DataFrame:
     """Further copies that fill what the whole passes leave of each target: row and ``further``, their starts.
 

@@ -106,6 +106,14 @@ def test_mix(documents):
     assert mixing.mix(documents([])).count() == 0
 
 
+def test_mix_of_very_many_blocks(documents, monkeypatch):
+    # As many blocks as millions of documents have.
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 1)
+    texts = ["word " * (1 + i % 7) for i in range(6000)]
+    got = mixing.mix(documents(texts)).collect()
+    assert len(got) == len(texts) and sum(r["taken"] for r in got) == sum(r["size"] for r in got)
+
+
 def test_mix_passes_over_documents_that_are_too_long(documents):
     # In each source one document holds most of the words.
     sizes = [[900 + 50 * s] + [3 + (s + i) % 9 for i in range(120)] for s in range(6)]
