@@ -114,6 +114,15 @@ def test_mix_of_very_many_blocks(documents, monkeypatch):
     assert len(got) == len(texts) and sum(r["taken"] for r in got) == sum(r["size"] for r in got)
 
 
+def test_pipeline_mixes_very_many_blocks(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 1)
+    path = str(tmp_path / "documents")
+    documents(["word " * (1 + i % 7) for i in range(6000)]).write.parquet(path)
+    docs = spark.read.parquet(path)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert sorted(mixed.collect()) == sorted(docs.collect())
+
+
 def test_mix_passes_over_documents_that_are_too_long(documents):
     # In each source one document holds most of the words.
     sizes = [[900 + 50 * s] + [3 + (s + i) % 9 for i in range(120)] for s in range(6)]
