@@ -1,13 +1,15 @@
 """The products most like each product, by the angle between their factors.
 
-Every product is compared with all others, block by block: a task holds two
-blocks, works out their similarities a few rows at a time and returns only
-the best ones per product.
+Products are put in blocks of similar directions.  The best ones of its own
+block tell how far away a product's best ones can be at most, and only the
+blocks that reach that near are searched further.  A task holds one block,
+works out similarities a few rows at a time and returns only the best ones.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,13 @@ from pyspark.sql import functions as F
 
 from ..functions.scores import dot
 from .joins import hot_keys, split_join
+from .ranking import index_in_order
 
-# Products in a block.
-BLOCK_ROWS = 100_000
+# Products in a block, and blocks at most; with more products, blocks are larger.
+BLOCK_ROWS = 4_000
+MAX_BLOCKS = 5_000
+# Products that ask one block in the same task.
+ASKING_ROWS = 100_000
 # Similarities held at a time.
 TILE = 4_000_000
 # Similarities are compared in units of the sixth decimal.
@@ -28,8 +34,8 @@ UNIT = 1_000_000
 NEVER = -(1 << 62)
 
 
-def _unit_rows(table: pa.Table) -> np.ndarray:
-    vectors = np.array(table["features"].to_pylist(), np.float64).reshape(len(table), -1)
+def _unit_rows(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    vectors = np.array(table["features"].to_pylist(), np.float64).reshape(table.num_rows, -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -57,6 +63,44 @@ def _best(k: int):
     return run
 
 
+def _along_curve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the place on a curve that keeps similar directions together (Z-order)."""
+    for batch in batches:
+        units = _unit_rows(batch)[:, :20]
+        bits = 60 // max(1, units.shape[1])
+        steps = np.clip((units + 1) / 2 * (1 << bits), 0, (1 << bits) - 1).astype(np.int64)
+        curve = np.zeros(len(units), np.int64)
+        for bit in reversed(range(bits)):
+            for axis in steps.T:
+                curve = curve * 2 + (axis >> bit & 1)
+        yield batch.append_column("curve", pa.array(curve))
+
+
+def _box(table: pa.Table) -> pa.Table:
+    """The smallest and largest value of a block's directions along every axis."""
+    units = _unit_rows(table)
+    return pa.table({"block": table["block"][:1], "low": [units.min(0).tolist()], "high": [units.max(0).tolist()]})
+
+
+def _within_reach(keys: np.ndarray, low: np.ndarray, high: np.ndarray):
+    """One row per product and other block that may hold one as similar as ``least`` units."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = max(1, TILE // len(keys))
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                gap = np.zeros((part.num_rows, len(keys)))
+                for axis, smallest, largest in zip(_unit_rows(part).T, low.T, high.T):
+                    gap += np.maximum(0, np.maximum(smallest - axis[:, None], axis[:, None] - largest)) ** 2
+                # The squared distance of two directions is 2 - 2 * cosine; half a unit is lost in rounding.
+                reach = 2 - 2 * (part["least"].to_numpy() - 0.501) / UNIT
+                row, block = np.nonzero((gap <= reach[:, None]) & (keys != part["block"].to_numpy()[:, None]))
+                yield part.select(["id", "features"]).take(pa.array(row)).append_column("block", pa.array(keys[block]))
+
+    return run
+
+
 def similar_items(item_factors: DataFrame, k: int = 3, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` most similar other products of each: item_idx, rank, similar_idx and similarity.
 
@@ -65,16 +109,30 @@ def similar_items(item_factors: DataFrame, k: int = 3, block_rows: int = BLOCK_R
     all 0 have no direction and are left out.
     """
     items = item_factors.select(F.col("id").cast("bigint").alias("id"), "features").filter(F.exists("features", lambda x: x != 0))
-    blocks = max(1, math.ceil(items.count() / block_rows))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    sides = items.select("id", "features", F.lit(True).alias("asks"), own.alias("asking"), every.alias("other")).unionByName(
-        items.select("id", "features", F.lit(False).alias("asks"), every.alias("asking"), own.alias("other"))
-    )
-    best = sides.groupBy("asking", "other").applyInArrow(_best(k), "id bigint, similar bigint, units bigint")
+    vector = f"id bigint, features {items.schema['features'].dataType.simpleString()}"
+    placed = index_in_order(items.mapInArrow(_along_curve, f"{vector}, curve bigint"), [F.col("curve"), F.col("id")], "place")
+    size = max(block_rows, math.ceil(placed.count() / MAX_BLOCKS))
+    items = placed.select("id", "features", F.floor(F.col("place") / size).cast("bigint").alias("block")).checkpoint(eager=True)
+
+    def search(asking: DataFrame) -> DataFrame:
+        """The best ones in the blocks that ``asking`` (id, features, block) names."""
+        parts = asking.groupBy("block").agg(F.ceil(F.count("*") / ASKING_ROWS).alias("parts"))
+        asked = asking.join(parts, "block").select("id", "features", "block", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(True).alias("asks"))
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+        others = items.join(parts, "block").select("id", "features", "block", every, F.lit(False).alias("asks"))
+        return asked.unionByName(others).groupBy("block", "part").applyInArrow(_best(k), "id bigint, similar bigint, units bigint").checkpoint(eager=True)
+
+    near = search(items)
+    boxes = items.groupBy("block").applyInArrow(_box, "block bigint, low array<double>, high array<double>").collect()
+    if len(boxes) > 1:
+        keys, low, high = (np.array([box[name] for box in boxes]) for name in ("block", "low", "high"))
+        # Without k products in the own block, all others are within reach.
+        least = near.groupBy("id").agg(F.when(F.count("*") >= k, F.min("units")).alias("least"))
+        asking = items.join(least, "id", "left").withColumn("least", F.coalesce("least", F.lit(-2 * UNIT)))
+        near = near.unionByName(search(asking.mapInArrow(_within_reach(keys, low, high), f"{vector}, block bigint").checkpoint(eager=True)))
     # At most k rows per product and block.
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.col("units").desc(), "similar"))
-    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+    return near.withColumn("rank", rank).filter(F.col("rank") <= k).select(
         F.col("id").alias("item_idx"), "rank", F.col("similar").alias("similar_idx"), (F.col("units") / F.lit(float(UNIT))).alias("similarity")
     )
 

@@ -5,8 +5,10 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from support import data_dir, duck
 
+from reviewrec.operators import similar
 from reviewrec.operators.fold_in import fold_in
 from reviewrec.operators.similar import similar_items
 from reviewrec.plans import features, model
@@ -32,6 +34,14 @@ def test_similar_items_in_blocks(spark):
     assert similar_items(spark.createDataFrame([(1, [1.0]), (2, [3.0])], items.schema)).count() == 2
 
 
+def test_similar_items_are_sought_in_near_blocks_only():
+    # Three blocks of directions: around the first axis, next to it, and around the second axis.
+    low, high = np.array([[0.9, 0.0], [0.8, 0.3], [0.0, 0.9]]), np.array([[1.0, 0.3], [0.9, 0.6], [0.3, 1.0]])
+    asking = pa.RecordBatch.from_pydict({"id": [1, 2], "features": [[2.0, 0.5], [2.0, 0.5]], "block": [0, 0], "least": [980_000, -2_000_000]})
+    found = [row for batch in similar._within_reach(np.arange(3), low, high)(iter([asking])) for row in batch.to_pylist()]
+    assert [(row["id"], row["block"]) for row in found] == [(1, 1), (2, 1), (2, 2)]
+
+
 def best_factors(vectors, ratings, reg=0.5):
     """The minimum by trying every set of factors that may differ from 0."""
     rank, best = vectors.shape[1], (np.inf, None)
