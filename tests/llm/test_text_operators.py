@@ -144,6 +144,13 @@ def test_pieces_give_the_ids_of_the_whole_text(name, odd_texts):
         assert ids.tolist() == whole and count == len(whole)
 
 
+def test_encoder_forgets_rare_words_first():
+    encoder = PieceEncoder(tokenizer_json(tokenizer("byte_bpe_50k.json")), max_words=50)
+    for i in range(20):
+        list(encoder.encode([f"the usual words {' '.join(f'rare{i}x{j}' for j in range(10))} the usual words"]))
+    assert {"the", "usual", "words"} <= set(encoder.index) and len(encoder.index) <= 80
+
+
 def test_token_counts_use_the_cache(spark, documents, odd_texts, tmp_path, monkeypatch):
     path, cache = tokenizer("word_bpe_49k.json"), str(tmp_path / "counts")
     docs = documents([*odd_texts, *odd_texts, prose(5)])
