@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # Words remembered by a worker; when there are more, it forgets the rare ones.
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 # New words encoded at a time, and how many of them the tokenizer gets as one text.
 NEW_WORDS, JOINED_WORDS = 2_000, 50
 # Texts are encoded in groups of about this many characters.
@@ -149,6 +149,8 @@ class PieceEncoder:
                 group, size = [], 0
         if group:
             yield group
+        # The worker may wait long for its next texts, beside others that need the memory.
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: list[str | None]):
         """The token ids of each text; none for null and empty texts."""

@@ -3,9 +3,11 @@
 import os
 import re
 import zlib
+from types import SimpleNamespace
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import prose, rows_by_id
 
@@ -151,6 +153,13 @@ def test_encoder_forgets_rare_words_first():
     assert {"the", "usual", "words"} <= set(encoder.index) and len(encoder.index) <= 80
 
 
+def test_encoder_gives_unused_memory_back(monkeypatch):
+    encoder, released = PieceEncoder(tokenizer_json(tokenizer("byte_bpe_50k.json"))), []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    assert len(list(encoder.encode([prose(1), None]))) == len(encoder.counts([prose(1), None])) == 2
+    assert len(released) == 2
+
+
 def test_token_counts_use_the_cache(spark, documents, odd_texts, tmp_path, monkeypatch):
     path, cache = tokenizer("word_bpe_49k.json"), str(tmp_path / "counts")
     docs = documents([*odd_texts, *odd_texts, prose(5)])
