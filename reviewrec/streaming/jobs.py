@@ -23,6 +23,7 @@ cluster, run these with the RocksDB state store provider.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,9 +120,13 @@ def serve(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answers = answer(batch, recommender)
         target = f"{out}/batch={batch_id}"
-        answers.write.mode("overwrite").parquet(target)
+        # Answering reads the requests several times; they are kept so that copies are dropped only once.
+        kept = batch.select("request_id", "user_id").persist(StorageLevel.DISK_ONLY)
+        try:
+            answer(kept, recommender).write.mode("overwrite").parquet(target)
+        finally:
+            kept.unpersist()
         if channel is not None:
             stored = batch.sparkSession.read.parquet(target)
             publish(stored.select(response_value().alias("value")), channel, name=f"batch-{batch_id}")

@@ -189,3 +189,59 @@ def test_missed_requests_are_answered_once(spark):
     assert all(answered[i] == served[i] for i in answered)
     assert streams.published_answers(spark, channel).count() == len(missed)
     assert streams.answer_missed_requests(spark, d, channel).collect() == []
+
+
+# Made-up requests: served, unknown and untrained reviewers, a request delivered twice, and values that are no JSON string.
+REQUESTS = [(0, 0, '"U0"'), (0, 0, '"U0"'), (0, 1, ' "U0" '), (0, 2, '"nobody"'), (0, 3, '"U1"'), (0, 4, None), (0, 5, ""), (0, 6, "U0"), (1, 0, '"U2"'), (1, 1, '""')]
+ANSWERS = {
+    "0-0": ("U0", "ok", [3.0, 2.0], ["P1", "P0"]),
+    "0-1": ("U0", "ok", [3.0, 2.0], ["P1", "P0"]),
+    "0-2": ("nobody", "unknown_user", [], []),
+    "0-3": ("U1", "cold_user", [], []),
+    "1-0": ("U2", "ok", [4.0, 1.0], ["P0", "P1"]),
+    "1-1": ("", "unknown_user", [], []),
+}
+
+
+def _small_recommender(spark):
+    from reviewrec.operators.recommend import Recommender
+
+    features = spark.createDataFrame(
+        [("P0", "U0", 5, 0, 0), ("P1", "U1", 4, 1, 1), ("P1", "U2", 4, 1, 2), ("P1", "U2", 4, 1, 2)],
+        "asin string, reviewerID string, overall int, asin_index bigint, reviewerID_index bigint",
+    )
+    factors = "id bigint, features array<float>"
+    users = spark.createDataFrame([(0, [1.0, 1.0]), (2, [2.0, 0.0])], factors)
+    # No product has the last index, so it can't be recommended.
+    items = spark.createDataFrame([(0, [2.0, 0.0]), (1, [0.5, 2.5]), (2, [9.0, 9.0])], factors)
+    return Recommender(features, users, items)
+
+
+def _request_log(spark):
+    return spark.createDataFrame(REQUESTS, "topic_partition int, msg_offset bigint, value string").withColumn("ts", F.current_timestamp())
+
+
+def _by_request(answers):
+    rows = answers.select("request_id", "user_id", "status", "scores", "asin_list").collect()
+    found = {row[0]: tuple(row)[1:] for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def test_serving_drops_copies_of_requests_once_per_batch(spark):
+    from reviewrec.streaming.channels import Channel
+
+    landing, out, progress = (new_location(spark, name) for name in ("test-requests", "test-answers", "test-progress"))
+    _request_log(spark).write.parquet(f"{landing}/first")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(user_id):
+        read.add(1)
+        return user_id
+
+    requests = jobs.decoded_requests(subscribe(spark, Channel(landing), starting="earliest"))
+    requests = requests.withColumn("user_id", counted("user_id"))
+    jobs.run_to_end(jobs.serve(requests, _small_recommender(spark), out, progress))
+    assert _by_request(spark.read.parquet(out)) == ANSWERS
+    assert read.value == len({request[:2] for request in REQUESTS})
