publish_responses: published messages are parsed once, not for every use

Symptom: Naming the request of each published message was the slowest stage of the job.
Evidence: The plan parsed the JSON text six times for each message, because decoding was one nested expression; that stage took 3 s of JVM CPU on 77,676 messages.
Fix: The messages are decoded with decode_responses, which parses the text in a step of its own and gives the same fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 951 -> 840 s, shuffle 0.42 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.35 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 236 -> 135 MB; at 6 GB of input CPU 1917 -> 1311 s, shuffle 2.48 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.06 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 172 -> 164 MB; with hot keys, at 1 GB of input CPU 925 -> 814 s, shuffle 0.41 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 236 -> 135 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..config import ensure_checkpointing, new_location, path_exists
-from ..functions.messages import decode_request, decode_requests, decode_response, decode_responses, encode_request
+from ..functions.messages import decode_request, decode_requests, decode_responses, encode_request
 from ..operators.recommend import Recommender
 from ..operators.responses import match_requests
 from ..streaming import jobs
@@ -118,8 +118,7 @@ def publish_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the request topic and publish one JSON response per answered request."""
     channel = Channel(new_location(spark, "response-channel"))
     serve_requests_to(spark, tables_dir, channel)
-    sent = replay(spark, channel)
-    return sent.select(decode_response(F.col("value")).getField("request_id").alias("request_id"), "value")
+    return decode_responses(replay(spark, channel)).select("request_id", "value")
 
 
 def ingest_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams end equal to the batch jobs, and restarts neither lose nor repeat rows."""
 
+import json
 import os
 
 import pytest
@@ -203,9 +204,7 @@ ANSWERS = {
 }
 
 
-def _small_recommender(spark):
-    from reviewrec.operators.recommend import Recommender
-
+def _small_tables(spark):
     features = spark.createDataFrame(
         [("P0", "U0", 5, 0, 0), ("P1", "U1", 4, 1, 1), ("P1", "U2", 4, 1, 2), ("P1", "U2", 4, 1, 2)],
         "asin string, reviewerID string, overall int, asin_index bigint, reviewerID_index bigint",
@@ -214,11 +213,15 @@ def _small_recommender(spark):
     users = spark.createDataFrame([(0, [1.0, 1.0]), (2, [2.0, 0.0])], factors)
     # No product has the last index, so it can't be recommended.
     items = spark.createDataFrame([(0, [2.0, 0.0]), (1, [0.5, 2.5]), (2, [9.0, 9.0])], factors)
-    return Recommender(features, users, items)
+    requests = spark.createDataFrame(REQUESTS, "topic_partition int, msg_offset bigint, value string").withColumn("ts", F.current_timestamp())
+    return {"features": features, "user_factors": users, "item_factors": items, "request_log": requests}
+
 
+def _small_recommender(spark):
+    from reviewrec.operators.recommend import Recommender
 
-def _request_log(spark):
-    return spark.createDataFrame(REQUESTS, "topic_partition int, msg_offset bigint, value string").withColumn("ts", F.current_timestamp())
+    tables = _small_tables(spark)
+    return Recommender(tables["features"], tables["user_factors"], tables["item_factors"])
 
 
 def _by_request(answers):
@@ -232,7 +235,7 @@ def test_serving_drops_copies_of_requests_once_per_batch(spark):
     from reviewrec.streaming.channels import Channel
 
     landing, out, progress = (new_location(spark, name) for name in ("test-requests", "test-answers", "test-progress"))
-    _request_log(spark).write.parquet(f"{landing}/first")
+    _small_tables(spark)["request_log"].write.parquet(f"{landing}/first")
     read = spark.sparkContext.accumulator(0)
 
     @F.udf("string")
@@ -245,3 +248,16 @@ def test_serving_drops_copies_of_requests_once_per_batch(spark):
     jobs.run_to_end(jobs.serve(requests, _small_recommender(spark), out, progress))
     assert _by_request(spark.read.parquet(out)) == ANSWERS
     assert read.value == len({request[:2] for request in REQUESTS})
+
+
+def test_published_responses_are_not_parsed_again_for_each_use(spark):
+    folder = new_location(spark, "test-tables")
+    for name, table in _small_tables(spark).items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    sent = streams.publish_responses(spark, folder)
+    names = ("user_id", "status", "scores", "asin_list")
+    messages = {row["request_id"]: json.loads(row["value"]) for row in sent.collect()}
+    assert {i: tuple(message[name] for name in names) for i, message in messages.items()} == ANSWERS
+    assert all(message["request_id"] == i for i, message in messages.items())
+    # Once for the check that it is one JSON value, and once for that value.
+    assert sent._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 2
