@@ -261,3 +261,20 @@ def test_published_responses_are_not_parsed_again_for_each_use(spark):
     assert all(message["request_id"] == i for i, message in messages.items())
     # Once for the check that it is one JSON value, and once for that value.
     assert sent._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 2
+
+
+def test_answers_work_out_reviewers_and_lists_once(spark):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    recommender = _small_recommender(spark)
+    requests = jobs.decoded_requests(_small_tables(spark)["request_log"])
+    answers = jobs.answer(requests, recommender)
+    assert _by_request(answers) == ANSWERS
+    assert "collect_list" not in plan(answers)
+    # A reviewer who asks twice and a null id: one status each, none for the null.
+    asked = spark.createDataFrame([("U0",), ("U0",), ("U1",), ("nobody",), (None,)], "user_id string")
+    found = recommender.recommend(asked)
+    assert sorted(tuple(row) for row in found.select("user_id", "status").distinct().collect()) == [("U0", "ok"), ("U1", "cold_user"), ("nobody", "unknown_user")]
+    assert "_trained" not in plan(found)
+    assert _by_request(jobs.answer(requests.limit(0), recommender)) == {}
